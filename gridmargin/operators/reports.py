@@ -44,10 +44,13 @@ def _scored_mtus(scores: DataFrame, threshold: float, buckets: dict[str, Column]
     wanted = zone_list(zones)
     if wanted is not None:
         valid = valid.where(F.col(zone_col).isin(wanted))
-    per_mtu = valid.groupBy(zone_col, datetime_col).agg(
+    if buckets:
+        valid = valid.withColumns(buckets)
+    # Buckets are functions of the (zone, MTU) row, so adding them to the
+    # keys keeps one row per (zone, MTU) and the existing partitioning.
+    return valid.groupBy(zone_col, datetime_col, *buckets.keys()).agg(
         F.bool_or(compliance_flag(ratio, threshold)).alias("_ok")
     )
-    return per_mtu.withColumns(buckets) if buckets else per_mtu
 
 
 def compliance_rate(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD, zones=None,

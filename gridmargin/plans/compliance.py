@@ -24,6 +24,7 @@ from gridmargin.operators.reports import (
     compliance_rate,
     day_of,
     month_of,
+    percentage,
     threshold_sensitivity,
 )
 from gridmargin.operators.scope import (
@@ -422,14 +423,15 @@ def compliance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """ACER compliance and mean worst ratio by UTC hour of day."""
     scores = acer_scores(spark, data_dir)
-    rate = compliance_rate(scores, by={"hour": F.hour("dateTimeUtc")})
     finite = F.when(~F.col("ratio").isin(float("inf"), float("-inf")), F.col("ratio"))
-    means = scores.groupBy("biddingZoneFrom", F.hour("dateTimeUtc").alias("hour")).agg(
-        F.avg(finite).alias("mean_ratio")
+    counts = scores.groupBy("biddingZoneFrom", F.hour("dateTimeUtc").alias("hour")).agg(
+        F.count("*").alias("total_mtus"),
+        F.count_if(F.col("ratio") >= F.lit(0.7)).alias("compliant_mtus"),
+        F.avg(finite).alias("mean_ratio"),
     )
-    return rate.join(means, ["biddingZoneFrom", "hour"]).select(
+    return counts.select(
         "biddingZoneFrom", F.col("hour").cast("int").alias("hour"), "total_mtus",
-        "compliant_mtus", "pct", "mean_ratio",
+        "compliant_mtus", percentage("compliant_mtus", "total_mtus").alias("pct"), "mean_ratio",
     )
 
 
