@@ -43,13 +43,14 @@ def worst_constraint_scores(rows: DataFrame, zones=None, tie_breakers: Sequence[
     """
     require_columns(rows, [datetime_col, zone_col, cnec_col, ratio_col, *tie_breakers, *carry])
     zone = trim_zone(zone_col) if trim else F.col(zone_col)
+    base = (datetime_col, zone_col, cnec_col, ratio_col)
+    extra = [c for c in dict.fromkeys([*tie_breakers, *carry]) if c not in base]
     prepared = rows.select(
         F.col(datetime_col).alias(datetime_col),
         zone.alias(zone_col),
         F.col(cnec_col).alias(cnec_col),
         nan_to_null(ratio_col).alias(ratio_col),
-        *[F.col(c) for c in tie_breakers if c not in (cnec_col,)],
-        *[F.col(c) for c in carry],
+        *[F.col(c) for c in extra],
     )
     wanted = zone_list(zones)
     cond = (

@@ -19,8 +19,9 @@ from gridmargin.operators.methods import worst_constraint_scores
 from gridmargin.operators.reports import compliance_rate, day_of
 from gridmargin.operators.scope import DEFAULT_ZONES, study_scope
 from gridmargin.plans.compliance import DAILY_COMPLIANCE_SQL, load_domain
-from gridmargin.session import checkpoint_dir, fresh_table_path, use_utc
+from gridmargin.session import fresh_table_path, use_utc
 from gridmargin.sources.files import read_table, scan_domain, table_path, write_table
+from gridmargin.sources.sinks import merge_partitions
 
 NATURAL_KEY = ("dateTimeUtc", "tso", "cnecName", "contName", "direction")
 
@@ -150,28 +151,13 @@ def latest_versions(rows: DataFrame, key: Sequence[str] = NATURAL_KEY) -> DataFr
 def merge_latest(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     """Merge a batch into the day-partitioned current-version table at ``path``.
 
-    Only the days the batch touches are read, merged and rewritten (dynamic
-    partition overwrite); the merged days are checkpointed to the shared
-    checkpoint folder first, so the overwrite never reads the files it
-    replaces.  Re-applying a batch leaves the table unchanged.
+    Only the UTC days the batch touches are read, merged and rewritten.
+    Re-applying a batch, or applying batches in any order, gives the same
+    table, because keeping the latest version is idempotent and order-free.
     """
-    checkpoint_dir(spark)
     incoming = latest_versions(batch).withColumn("day", day_of())
-    try:
-        current = spark.read.parquet(path)
-    except Exception:  # no table yet
-        current = None
-    if current is not None:
-        days = incoming.select("day").distinct()
-        touched = current.join(days, "day", "left_semi")
-        merged = latest_versions(touched.drop("day").unionByName(incoming.drop("day"))).withColumn(
-            "day", day_of()
-        )
-    else:
-        merged = incoming
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+    merge_partitions(spark, incoming, path, "day",
+                     lambda rows: latest_versions(rows.drop("day")).withColumn("day", day_of()))
     return spark.read.parquet(path)
 
 
