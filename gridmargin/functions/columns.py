@@ -51,18 +51,21 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str = "input")
 
 def nan_to_null(c: str | Column) -> Column:
     """Turn NaN into NULL so it can never compare as compliant or binding."""
-    c = col_of(c)
-    return F.when(~F.isnan(c), c)
+    return F.nanvl(col_of(c).cast("double"), F.lit(None).cast("double"))
+
+
+def strip_space(c: str | Column) -> Column:
+    """Text without leading and trailing Unicode white space."""
+    return F.regexp_replace(col_of(c).cast("string"), _EDGE_SPACE, "")
 
 
 def coerce_number(c: str | Column) -> Column:
     """Any value to double; text must look like a plain decimal number.
 
-    Spark would accept ``1d`` or `` 1 `` when casting; only the plain
-    pattern is allowed here.  NaN becomes NULL.
+    Spark would accept ``1d`` when casting; only the plain pattern is
+    allowed here, after trimming white space.  NaN becomes NULL.
     """
-    c = col_of(c)
-    as_text = F.trim(c.cast("string"))
+    as_text = strip_space(c)
     parsed = F.when(as_text.rlike(NUMBER_PATTERN), as_text.try_cast("double"))
     return nan_to_null(parsed)
 
@@ -78,14 +81,13 @@ def decimal_comma_number(c: str | Column) -> Column:
 
 def coerce_timestamp(c: str | Column, formats: Sequence[str] = TIMESTAMP_FORMATS) -> Column:
     """Text to a UTC timestamp using the first layout that fits; NULL otherwise."""
-    text = F.trim(col_of(c).cast("string"))
+    text = strip_space(c)
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in formats])
 
 
 def trim_zone(c: str | Column) -> Column:
     """Strip leading and trailing Unicode white space; an empty result is NULL."""
-    stripped = F.regexp_replace(col_of(c).cast("string"), _EDGE_SPACE, "")
-    return F.nullif(stripped, F.lit(""))
+    return F.nullif(strip_space(c), F.lit(""))
 
 
 def zone_from_name(c: str | Column, zones: Sequence[str] = ("DK1", "DK2")) -> Column:
@@ -115,11 +117,16 @@ def safe_divide(a: str | Column, b: str | Column) -> Column:
 
 def margin_ratio(ram: str | Column = "ram", aac: str | Column = "aac",
                  fmax: str | Column = "fmax", extra: str | Column | None = None) -> Column:
-    """MACZT ratio ``(ram + aac [+ extra]) / fmax``; any missing operand gives NULL."""
-    total = nan_to_null(ram) + nan_to_null(aac)
+    """MACZT ratio ``(ram + aac [+ extra]) / fmax``; any missing or NaN operand gives NULL.
+
+    A NaN operand makes the sum or the quotient NaN (or, over a zero fmax,
+    fails both sign tests), and ``safe_divide`` turns NaN into NULL, so the
+    operands need no guard of their own.
+    """
+    total = col_of(ram) + col_of(aac)
     if extra is not None:
-        total = total + nan_to_null(extra)
-    return safe_divide(total, nan_to_null(fmax))
+        total = total + col_of(extra)
+    return safe_divide(total, fmax)
 
 
 # MACZT bands of the band report: left-closed edges and their labels.

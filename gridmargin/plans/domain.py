@@ -73,6 +73,13 @@ SELECT {', '.join(LATEST_COLUMNS)} FROM (
 ) d WHERE rn = 1
 """
 
+LATEST_DOMAIN_STREAM_SQL = f"""
+SELECT dateTimeUtc, tso, cnecName, contName, direction, id, ram, aac, shadowPrice, publicationTimeUtc
+FROM ({UPSERT_FLOW_DOMAIN_LATEST_SQL}) u
+"""
+
+LOAD_FLOW_DOMAIN_SQL = "SELECT * FROM flow_domain"
+
 LATE_PUBLICATION_REPORT_SQL = """
 SELECT CAST(dateTimeUtc AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows,
   count(*) FILTER (WHERE publicationTimeUtc > dateTimeUtc) AS late_rows,

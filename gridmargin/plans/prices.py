@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmargin.operators.methods import worst_constraint_scores
 from gridmargin.operators.prices import (
+    DEFAULT_BORDERS,
     DEFAULT_CONVERGENCE_RULES,
     converged_mtus,
     exclude_converged,
@@ -123,6 +124,26 @@ SELECT dateTimeUtc, biddingZoneFrom, cnecName, cnecName AS worst_cnec, ratio FRO
 
 PRICE_CONVERGENCE_COMPLIANCE_RATE_SQL = rate_sql(PRICE_CONVERGENCE_SCORES_SQL)
 
+_BORDER_VALUES_SQL = ", ".join(
+    f"('{a}', '{b}'), ('{b}', '{a}')" for a, b in DEFAULT_BORDERS
+)
+
+PRICE_COUPLING_CLUSTERS_SQL = f"""
+WITH RECURSIVE d AS ({SPOT_PRICE_DEDUP_SQL}),
+borders(a, b) AS (VALUES {_BORDER_VALUES_SQL}),
+open_borders AS (
+  SELECT x.mtu, x.zone AS a, y.zone AS b FROM d x JOIN borders ON x.zone = borders.a
+  JOIN d y ON y.mtu = x.mtu AND y.zone = borders.b AND x.price = y.price
+),
+reach(mtu, zone, other) AS (
+  SELECT mtu, zone, zone FROM d
+  UNION
+  SELECT r.mtu, r.zone, o.b FROM reach r JOIN open_borders o ON o.mtu = r.mtu AND o.a = r.other
+),
+regions AS (SELECT mtu, zone, min(other) AS region FROM reach GROUP BY mtu, zone)
+SELECT mtu, zone, region, count(*) OVER (PARTITION BY mtu, region) AS region_size FROM regions
+"""
+
 PRICE_CONVERGENCE_SHARE_SQL = f"""
 WITH d AS ({SPOT_PRICE_DEDUP_SQL})
 SELECT a.zone AS zone_a, b.zone AS zone_b, count(*) AS both_priced,
