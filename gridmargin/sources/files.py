@@ -81,10 +81,12 @@ def scan_domain(spark: SparkSession, path: str, schema: T.StructType | None = No
         return reader.schema(schema).parquet(path)
     try:
         return reader.option("mergeSchema", "true").parquet(path)
-    except AnalysisException as exc:
+    except Exception as exc:  # analysis or merge failure raised from the JVM
         text = str(exc)
         if "UNABLE_TO_INFER_SCHEMA" in text or "PATH_NOT_FOUND" in text:
             raise FileNotFoundError(f"No Parquet files under {path}") from exc
+        if "CANNOT_MERGE" not in text:
+            raise
         # Incompatible types across files: read each schema group on its own
         # and let unionByName widen the types.
     groups: dict[str, list[str]] = {}
