@@ -19,8 +19,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (Java regex property class).
-_EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
+# The characters of the Unicode White_Space property: tab to carriage return,
+# space, next line, no-break space, ogham space mark, en quad to hair space,
+# line and paragraph separators, narrow no-break space, medium mathematical
+# space and ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits, optional dot with digits.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -55,8 +62,8 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def strip_space(c: str | Column) -> Column:
-    """Text without leading and trailing Unicode white space."""
-    return F.regexp_replace(col_of(c).cast("string"), _EDGE_SPACE, "")
+    """Text without leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.trim(col_of(c).cast("string"), F.lit(UNICODE_WHITE_SPACE))
 
 
 def coerce_number(c: str | Column) -> Column:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmargin.functions.columns import nan_to_null, trim_zone
+from gridmargin.functions.columns import nan_to_null, strip_space, trim_zone
 from gridmargin.operators.methods import worst_constraint_scores
 from gridmargin.operators.reports import compliance_rate, day_of
 from gridmargin.operators.scope import DEFAULT_ZONES, study_scope
@@ -177,8 +177,7 @@ def zone_code_anomalies(domain: DataFrame, spot_raw: DataFrame) -> DataFrame:
         values(spot_raw, "day_ahead_price_raw", "MapCode")
     )
     counted = both.groupBy("source", "raw_value").agg(F.count("*").alias("rows"))
-    clean = F.regexp_replace("raw_value", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
-    counted = counted.withColumn("clean_value", clean)
+    counted = counted.withColumn("clean_value", strip_space("raw_value"))
     return counted.where(
         F.col("raw_value").isNull() | (F.col("clean_value") == "")
         | (F.col("raw_value") != F.col("clean_value"))
