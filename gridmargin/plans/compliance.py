@@ -46,8 +46,9 @@ ZONE_TRIM_SQL = (
     r"NULLIF(regexp_replace({c}, '^[\s\x{{0B}}\x{{85}}\p{{Z}}]+|[\s\x{{0B}}\x{{85}}\p{{Z}}]+$', '', 'g'), '')"
 )
 
-STUDY_SCOPE_SQL = r"""
-SELECT id, dateTimeUtc, biddingZoneFrom, cnecName, fmax, ram, aac, shadowPrice, nonRedundant,
+# In-scope domain rows with every input column and the margin ratio.
+SCOPED_DOMAIN_SQL = r"""
+SELECT *,
   CASE WHEN isnan(ram) OR isnan(aac) OR isnan(fmax) THEN NULL
        WHEN fmax = 0 THEN CASE WHEN ram + aac > 0 THEN 'inf'::DOUBLE
                                WHEN ram + aac < 0 THEN '-inf'::DOUBLE END
@@ -56,6 +57,11 @@ FROM flow_domain
 WHERE tso = 'DK_TSO' AND cnecType = 'BRANCH' AND (fmax IS NULL OR isnan(fmax) OR fmax <> 0)
 """
 
+STUDY_SCOPE_SQL = f"""
+SELECT id, dateTimeUtc, biddingZoneFrom, cnecName, fmax, ram, aac, shadowPrice, nonRedundant, ratio
+FROM ({SCOPED_DOMAIN_SQL}) d
+"""
+
 _ACER_ROWS = f"""
 SELECT dateTimeUtc, {ZONE_TRIM_SQL.format(c='biddingZoneFrom')} AS zone, cnecName, ratio, id
 FROM ({STUDY_SCOPE_SQL}) s

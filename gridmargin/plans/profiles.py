@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridmargin.functions.columns import nan_to_null, trim_zone
 from gridmargin.operators.methods import worst_constraint_scores
-from gridmargin.operators.reports import compliance_rate, day_of, month_of
+from gridmargin.operators.reports import compliance_rate, day_of, month_of, percentage
 from gridmargin.operators.scope import DEFAULT_THRESHOLD, DEFAULT_ZONES, study_scope
 from gridmargin.plans import compliance as C
 from gridmargin.plans import prices as P
@@ -120,6 +120,34 @@ WITH s AS (
 SELECT biddingZoneFrom, month, q, ratio AS value, n FROM s, q WHERE rn = CAST(ceil(q * n) AS BIGINT)
 """
 
+BORDER_COMPLIANCE_RATE_SQL = f"""
+WITH r AS (
+  SELECT dateTimeUtc, zone AS biddingZoneFrom,
+    COALESCE({C.ZONE_TRIM_SQL.format(c='biddingZoneTo')}, 'internal') AS border_to, ratio
+  FROM (SELECT *, {C.ZONE_TRIM_SQL.format(c='biddingZoneFrom')} AS zone FROM ({C.SCOPED_DOMAIN_SQL}) s) p
+  WHERE dateTimeUtc IS NOT NULL AND zone IN ('DK1', 'DK2') AND cnecName IS NOT NULL AND ratio IS NOT NULL
+), m AS (
+  SELECT biddingZoneFrom, border_to, dateTimeUtc, min(ratio) >= 0.7 AS ok FROM r GROUP BY ALL
+)
+SELECT biddingZoneFrom, border_to, count(*) AS total_mtus, count(*) FILTER (WHERE ok) AS compliant_mtus,
+  CASE WHEN count(*) FILTER (WHERE ok) = 0 THEN 0.0
+       ELSE 100.0 * count(*) FILTER (WHERE ok) / count(*) END AS pct
+FROM m GROUP BY ALL
+"""
+
+CONTINGENCY_LIMITING_FREQUENCY_SQL = f"""
+WITH w AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY zone, dateTimeUtc ORDER BY ratio, id, cnecName) AS rn
+    FROM (SELECT *, {C.ZONE_TRIM_SQL.format(c='biddingZoneFrom')} AS zone FROM ({C.SCOPED_DOMAIN_SQL}) s) p
+    WHERE dateTimeUtc IS NOT NULL AND zone IN ('DK1', 'DK2') AND cnecName IS NOT NULL AND ratio IS NOT NULL
+  ) x WHERE rn = 1
+)
+SELECT zone AS biddingZoneFrom, contName, count(*) AS worst_mtus,
+  count(*) FILTER (WHERE ratio < 0.7) AS noncompliant_mtus, min(ratio) AS min_ratio
+FROM w GROUP BY ALL
+"""
+
 METHOD_COMPARISON_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS method, biddingZoneFrom, total_mtus, compliant_mtus, pct FROM ({sql}) x{i}"
     for i, (name, sql) in enumerate([
@@ -349,6 +377,36 @@ def heavy_hitters(scores: DataFrame, min_share: float = 0.05) -> DataFrame:
     )
 
 
+def border_compliance(rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """ACER compliance per zone and neighbouring zone (border) of the constraints.
+
+    Each (zone, border, MTU) is scored by its lowest ratio; internal lines
+    (no neighbouring zone) form the border ``internal``.  Both steps are
+    grouped aggregations with map-side partial aggregation.
+    """
+    border = F.coalesce(trim_zone("biddingZoneTo"), F.lit("internal"))
+    per_mtu = rows.where(F.col("ratio").isNotNull()).groupBy(
+        "biddingZoneFrom", border.alias("border_to"), "dateTimeUtc"
+    ).agg((F.min("ratio") >= F.lit(threshold)).alias("_ok"))
+    counts = per_mtu.groupBy("biddingZoneFrom", "border_to").agg(
+        F.count("*").alias("total_mtus"), F.count_if("_ok").alias("compliant_mtus")
+    )
+    return counts.select(
+        "biddingZoneFrom", "border_to", "total_mtus", "compliant_mtus",
+        percentage("compliant_mtus", "total_mtus").alias("pct"),
+    )
+
+
+def contingency_frequency(scores_with_contingency: DataFrame,
+                          threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per zone and contingency: MTUs in which it produced the worst constraint."""
+    return scores_with_contingency.groupBy("biddingZoneFrom", "contName").agg(
+        F.count("*").alias("worst_mtus"),
+        F.count_if(F.col("ratio") < F.lit(threshold)).alias("noncompliant_mtus"),
+        F.min("ratio").alias("min_ratio"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs.
 # ---------------------------------------------------------------------------
@@ -411,6 +469,20 @@ def approx_limiting_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFra
     return heavy_hitters(C.acer_scores(spark, data_dir))
 
 
+def border_compliance_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ACER compliance of DK1 and DK2 per border (neighbouring zone of the constraints)."""
+    rows = profile_rows(C.load_domain(spark, data_dir)).where(
+        F.col("biddingZoneFrom").isin(list(DEFAULT_ZONES))
+    )
+    return border_compliance(rows)
+
+
+def contingency_limiting_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each contingency produced its zone's worst constraint, and missed 70%."""
+    scores = C.acer_scores(spark, data_dir, carry=("contName",))
+    return contingency_frequency(scores)
+
+
 def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compliance percentage of every method side by side, per zone, written as one table.
 
