@@ -157,3 +157,13 @@ def month_of(c: str = "dateTimeUtc") -> Column:
 def day_of(c: str = "dateTimeUtc") -> Column:
     """UTC calendar date."""
     return F.to_date(F.col(c))
+
+
+def ordered(df: DataFrame, keys: Sequence[str] = ("biddingZoneFrom", "dateTimeUtc")) -> DataFrame:
+    """Sort a result ascending by ``keys`` with NULLs last, for presentation.
+
+    Jobs never sort their outputs: a global sort is a range-partitioned
+    shuffle, and every consumer here reads results as sets.  Apply this only
+    where a reader needs the rows in order.
+    """
+    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
