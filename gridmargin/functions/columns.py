@@ -115,7 +115,9 @@ def null_as_zero(c: str | Column) -> Column:
 
 def safe_divide(a: str | Column, b: str | Column) -> Column:
     """Floating division: ``x/0`` is signed infinity by the sign of x, ``0/0`` and NaN are NULL."""
-    a, b = col_of(a).cast("double"), col_of(b).cast("double")
+    # Spark orders NaN above every number (NaN > 0 is true), so NaN operands
+    # are made NULL before the sign test.
+    a, b = nan_to_null(a), nan_to_null(b)
     by_zero = (
         F.when(a > 0, F.lit(POS_INF)).when(a < 0, F.lit(NEG_INF))
     )
@@ -126,9 +128,8 @@ def margin_ratio(ram: str | Column = "ram", aac: str | Column = "aac",
                  fmax: str | Column = "fmax", extra: str | Column | None = None) -> Column:
     """MACZT ratio ``(ram + aac [+ extra]) / fmax``; any missing or NaN operand gives NULL.
 
-    A NaN operand makes the sum or the quotient NaN (or, over a zero fmax,
-    fails both sign tests), and ``safe_divide`` turns NaN into NULL, so the
-    operands need no guard of their own.
+    A NaN operand makes the sum NaN, which ``safe_divide`` turns into NULL
+    before dividing, so the operands need no guard of their own.
     """
     total = col_of(ram) + col_of(aac)
     if extra is not None:

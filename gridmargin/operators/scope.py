@@ -56,9 +56,8 @@ def trimmed_zone_rows(rows: DataFrame, zone_col: str = "biddingZoneFrom") -> Dat
 
 
 def compliance_flag(ratio: str | Column = "ratio", threshold: float = DEFAULT_THRESHOLD) -> Column:
-    """``ratio >= threshold`` as a raw double comparison; +inf passes, NULL is NULL."""
-    r = F.col(ratio) if isinstance(ratio, str) else ratio
-    return r >= F.lit(float(threshold))
+    """``ratio >= threshold`` as a raw double comparison; +inf passes, NULL and NaN are NULL."""
+    return nan_to_null(ratio) >= F.lit(float(threshold))
 
 
 def capacity_weights(rows: DataFrame, threshold: float = DEFAULT_THRESHOLD,
