@@ -138,3 +138,87 @@ def market_weighted_scores(rows: DataFrame, zones=DEFAULT_ZONES,
         F.lit(None).cast("string").alias("worst_cnec"),
         safe_divide(F.col("_c"), F.col("_c") + F.col("_u")).alias("ratio"),
     )
+
+
+METHOD_COLUMNS = ("acer", "cnec_hours", "market_weighted", "shadow_acer", "shadow_cnec_hours",
+                  "non_redundant_acer")
+
+
+def all_method_scores(scoped: DataFrame, zones=DEFAULT_ZONES, threshold: float = DEFAULT_THRESHOLD,
+                      datetime_col: str = "dateTimeUtc", zone_col: str = "biddingZoneFrom",
+                      cnec_col: str = "cnecName", ratio_col: str = "ratio") -> DataFrame:
+    """Every method's score per (zone, MTU) from one scan and two aggregations.
+
+    Equal, method by method, to running the methods one at a time:
+    ``acer`` (trimmed zone, ties by id), ``cnec_hours``, ``market_weighted``,
+    ``shadow_acer`` and ``shadow_cnec_hours`` (exact zone), and
+    ``non_redundant_acer``, the worst constraint over non-redundant rows that
+    the price-convergence method starts from.  A method without a score at a
+    (zone, MTU) gives NULL there; ``acer_cnec`` and ``shadow_acer_cnec`` name
+    the worst constraints.
+
+    The first aggregation is per (zone as published, MTU, constraint name),
+    which is what the constraint-hours count needs; the second folds names
+    into (trimmed zone, MTU).  Rows whose published zone is padded count only
+    for the methods that trim.
+    """
+    wanted = list(zone_list(zones))
+    ratio = nan_to_null(ratio_col)
+    price = null_as_zero("shadowPrice")
+    rows = scoped.where(F.col(datetime_col).isNotNull() & F.col(cnec_col).isNotNull()).select(
+        F.col(datetime_col).alias("_mtu"),
+        F.col(zone_col).alias("_raw"),
+        trim_zone(zone_col).alias("_zone"),
+        F.col(cnec_col).alias("_name"),
+        "id",
+        ratio.alias("_r"),
+        F.coalesce(F.col("nonRedundant"), F.lit(False)).alias("_nr"),
+        (null_as_zero("ram") + null_as_zero("aac")).alias("_w"),
+        F.when(price > 0, ratio).otherwise(F.lit(1.0)).alias("_adj"),
+    ).where(F.col("_zone").isin(wanted))
+    r, adj = F.col("_r"), F.col("_adj")
+    valid, ok = r.isNotNull(), compliance_flag(r, threshold)
+    per_name = rows.groupBy("_zone", "_raw", "_mtu", "_name").agg(
+        F.min(F.when(valid, F.struct(r.alias("r"), F.col("id")))).alias("_a"),
+        F.min(F.when(valid & F.col("_nr"), F.struct(r.alias("r"), F.col("id")))).alias("_p"),
+        F.bool_or(valid).alias("_valid"),
+        F.count_if(valid & ~ok).alias("_bad"),
+        F.sum(F.when(valid & ok, F.col("_w")).otherwise(F.lit(0.0))).alias("_c"),
+        F.sum(F.when(valid & ~ok, F.col("_w")).otherwise(F.lit(0.0))).alias("_u"),
+        F.min(adj).alias("_s"),
+        F.count_if(adj.isNotNull() & ~compliance_flag(adj, threshold)).alias("_sbad"),
+    )
+    exact = F.col("_raw") == F.col("_zone")
+    n_valid = F.count_if(exact & F.col("_valid"))
+    n_shadow = F.count_if(exact & F.col("_s").isNotNull())
+    bad = F.sum(F.when(exact & F.col("_valid"), F.col("_bad")).otherwise(F.lit(0)))
+    sbad = F.sum(F.when(exact, F.col("_sbad")).otherwise(F.lit(0)))
+    c = F.sum(F.when(exact & F.col("_valid"), F.col("_c")).otherwise(F.lit(0.0)))
+    u = F.sum(F.when(exact & F.col("_valid"), F.col("_u")).otherwise(F.lit(0.0)))
+    per_mtu = per_name.groupBy("_zone", "_mtu").agg(
+        F.min(F.when(F.col("_a").isNotNull(),
+                     F.struct(F.col("_a.r").alias("r"), F.col("_a.id").alias("id"), F.col("_name").alias("n")))
+              ).alias("_acer"),
+        F.min(F.when(F.col("_p").isNotNull(),
+                     F.struct(F.col("_p.r").alias("r"), F.col("_p.id").alias("id"), F.col("_name").alias("n")))
+              ).alias("_pc"),
+        F.min(F.when(exact & F.col("_s").isNotNull(),
+                     F.struct(F.col("_s").alias("r"), F.col("_name").alias("n")))).alias("_sacer"),
+        n_valid.alias("_n"), bad.alias("_nbad"), c.alias("_cw"), u.alias("_uw"),
+        n_shadow.alias("_ns"), sbad.alias("_nsbad"),
+    )
+    def share(n, k):
+        return F.when(F.col(n) > 0, ((F.col(n) - F.col(k)) / F.col(n)).cast("double"))
+
+    return per_mtu.select(
+        F.col("_mtu").alias(datetime_col),
+        F.col("_zone").alias(zone_col),
+        F.col("_acer.r").alias("acer"),
+        F.col("_acer.n").alias("acer_cnec"),
+        share("_n", "_nbad").alias("cnec_hours"),
+        F.when(F.col("_n") > 0, safe_divide(F.col("_cw"), F.col("_cw") + F.col("_uw"))).alias("market_weighted"),
+        F.col("_sacer.r").alias("shadow_acer"),
+        F.col("_sacer.n").alias("shadow_acer_cnec"),
+        share("_ns", "_nsbad").alias("shadow_cnec_hours"),
+        F.col("_pc.r").alias("non_redundant_acer"),
+    )

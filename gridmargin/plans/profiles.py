@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmargin.functions.columns import nan_to_null, trim_zone
-from gridmargin.operators.methods import worst_constraint_scores
+from gridmargin.operators.methods import all_method_scores, worst_constraint_scores
 from gridmargin.operators.reports import compliance_rate, day_of, month_of, percentage
-from gridmargin.operators.scope import DEFAULT_THRESHOLD, DEFAULT_ZONES, study_scope
+from gridmargin.operators.scope import DEFAULT_THRESHOLD, DEFAULT_ZONES, compliance_flag, study_scope
 from gridmargin.plans import compliance as C
 from gridmargin.plans import prices as P
 from gridmargin.session import fresh_table_path
@@ -148,6 +148,23 @@ SELECT zone AS biddingZoneFrom, contName, count(*) AS worst_mtus,
 FROM w GROUP BY ALL
 """
 
+METHOD_MTU_SCORES_SQL = f"""
+WITH a AS ({C.ACER_DK_SCORES_SQL}), ch AS ({C.CNEC_HOURS_MTU_SCORES_SQL}),
+mw AS ({C.MARKET_WEIGHTED_MTU_SCORES_SQL}), sa AS ({C.SHADOW_ACER_MTU_SCORES_SQL}),
+sch AS ({C.SHADOW_CNEC_HOURS_MTU_SCORES_SQL}), pc AS ({P.PRICE_CONVERGENCE_SCORES_SQL}),
+k AS (
+  SELECT biddingZoneFrom, dateTimeUtc FROM a UNION SELECT biddingZoneFrom, dateTimeUtc FROM ch
+  UNION SELECT biddingZoneFrom, dateTimeUtc FROM mw UNION SELECT biddingZoneFrom, dateTimeUtc FROM sa
+  UNION SELECT biddingZoneFrom, dateTimeUtc FROM sch
+)
+SELECT k.biddingZoneFrom, k.dateTimeUtc, a.ratio AS acer, a.worst_cnec AS acer_cnec, ch.ratio AS cnec_hours,
+  mw.ratio AS market_weighted, sa.ratio AS shadow_acer, sa.worst_cnec AS shadow_acer_cnec,
+  sch.ratio AS shadow_cnec_hours, pc.ratio AS price_convergence
+FROM k LEFT JOIN a USING (biddingZoneFrom, dateTimeUtc) LEFT JOIN ch USING (biddingZoneFrom, dateTimeUtc)
+LEFT JOIN mw USING (biddingZoneFrom, dateTimeUtc) LEFT JOIN sa USING (biddingZoneFrom, dateTimeUtc)
+LEFT JOIN sch USING (biddingZoneFrom, dateTimeUtc) LEFT JOIN pc USING (biddingZoneFrom, dateTimeUtc)
+"""
+
 METHOD_COMPARISON_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS method, biddingZoneFrom, total_mtus, compliant_mtus, pct FROM ({sql}) x{i}"
     for i, (name, sql) in enumerate([
@@ -483,41 +500,64 @@ def contingency_limiting_frequency(spark: SparkSession, data_dir: str) -> DataFr
     return contingency_frequency(scores)
 
 
-def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compliance percentage of every method side by side, per zone, written as one table.
+def method_rates(scores: DataFrame, converged: DataFrame,
+                 threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per method and zone: scored MTUs, compliant MTUs and percentage, from ``all_method_scores``.
 
-    The in-scope domain columns the methods need are read once and kept
-    (memory, spilling to disk) while the six methods are scored.
+    The price-convergence method is the non-redundant worst constraint at
+    (zone, MTU) pairs that did not converge, so its exclusion is an anti-join
+    on the small score table rather than on constraint rows.  All six rates
+    come from one aggregation.
     """
-    domain = C.load_domain(spark, data_dir)
-    scoped = study_scope(domain).select(
-        "id", "dateTimeUtc", "biddingZoneFrom", "cnecName", "ram", "aac", "shadowPrice",
-        "nonRedundant", "ratio",
-    ).persist()
-    from gridmargin.operators.methods import cnec_hours_scores, market_weighted_scores
-    from gridmargin.operators.prices import exclude_converged
-    from gridmargin.operators.scope import non_redundant, shadow_price_adjust
-
-    shadow = shadow_price_adjust(scoped)
-    rows_pc = exclude_converged(
-        non_redundant(scoped).select("id", "dateTimeUtc", "biddingZoneFrom", "cnecName", "ratio"),
-        P.converged(spark, data_dir),
+    keys = converged.select(F.col("assessed_zone").alias("biddingZoneFrom"),
+                            F.col("mtu").alias("dateTimeUtc"), F.lit(True).alias("_conv"))
+    flagged = scores.join(keys, ["biddingZoneFrom", "dateTimeUtc"], "left").withColumn(
+        "price_convergence",
+        F.when(F.col("_conv").isNull(), F.col("non_redundant_acer")),
     )
-    methods = {
-        "acer": worst_constraint_scores(scoped, zones=DEFAULT_ZONES),
-        "cnec_hours": cnec_hours_scores(scoped),
-        "market_weighted": market_weighted_scores(scoped),
-        "shadow_acer": worst_constraint_scores(shadow, zones=None, tie_breakers=(), trim=False),
-        "shadow_cnec_hours": cnec_hours_scores(shadow),
-        "price_convergence": worst_constraint_scores(rows_pc, zones=DEFAULT_ZONES, trim=False),
-    }
-    table = reduce(DataFrame.unionByName, [
-        compliance_rate(scores).select(
-            F.lit(name).alias("method"), "biddingZoneFrom", "total_mtus", "compliant_mtus", "pct"
+    methods = ["acer", "cnec_hours", "market_weighted", "shadow_acer", "shadow_cnec_hours",
+               "price_convergence"]
+    counts = flagged.groupBy("biddingZoneFrom").agg(*[
+        agg for m in methods for agg in (
+            F.count(m).alias(f"{m}__total"),
+            F.count_if(compliance_flag(m, threshold)).alias(f"{m}__ok"),
         )
-        for name, scores in methods.items()
     ])
-    try:
-        return write_table(table, fresh_table_path(spark, "method_comparison"))
-    finally:
-        scoped.unpersist()
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("method"), F.col(f"{m}__total").alias("total_mtus"),
+                 F.col(f"{m}__ok").alias("compliant_mtus"))
+        for m in methods
+    ])).alias("_m")
+    out = counts.select("biddingZoneFrom", rows).where(F.col("_m.total_mtus") > 0)
+    return out.select(
+        "_m.method", "biddingZoneFrom", "_m.total_mtus", "_m.compliant_mtus",
+        percentage("_m.compliant_mtus", "_m.total_mtus").alias("pct"),
+    )
+
+
+def method_mtu_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every method's score of DK1 and DK2 side by side, one row per zone and MTU."""
+    scores = all_method_scores(study_scope(C.load_domain(spark, data_dir)))
+    conv = P.converged(spark, data_dir).select(
+        F.col("assessed_zone").alias("biddingZoneFrom"), F.col("mtu").alias("dateTimeUtc"),
+        F.lit(True).alias("_conv"),
+    )
+    scored = scores.where(
+        F.coalesce("acer", "cnec_hours", "market_weighted", "shadow_acer", "shadow_cnec_hours").isNotNull()
+    )
+    return scored.join(conv, ["biddingZoneFrom", "dateTimeUtc"], "left").select(
+        "biddingZoneFrom", "dateTimeUtc", "acer", "acer_cnec", "cnec_hours", "market_weighted",
+        "shadow_acer", "shadow_acer_cnec", "shadow_cnec_hours",
+        F.when(F.col("_conv").isNull(), F.col("non_redundant_acer")).alias("price_convergence"),
+    )
+
+
+def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compliance percentage of every method side by side, per zone, written as one table.
+
+    The domain is scanned once: all methods are scored in one pass
+    (``all_method_scores``) and counted in one aggregation.
+    """
+    scores = all_method_scores(study_scope(C.load_domain(spark, data_dir)))
+    table = method_rates(scores, P.converged(spark, data_dir))
+    return write_table(table, fresh_table_path(spark, "method_comparison"))
