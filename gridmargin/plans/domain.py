@@ -155,17 +155,31 @@ def latest_versions(rows: DataFrame, key: Sequence[str] = NATURAL_KEY) -> DataFr
     return best.select(*key, "_v.*")
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
-    """Merge a batch into the day-partitioned current-version table at ``path``.
+# Buckets of the natural key inside each day of the current-version table.
+LATEST_KEY_BUCKETS = 16
 
-    Only the UTC days the batch touches are read, merged and rewritten.
-    Re-applying a batch, or applying batches in any order, gives the same
-    table, because keeping the latest version is idempotent and order-free.
+
+def _latest_partitions(df: DataFrame, buckets: int) -> DataFrame:
+    key_hash = F.xxhash64(*[F.col(c) for c in NATURAL_KEY if c != "dateTimeUtc"])
+    return df.withColumns({"day": day_of(), "key_bucket": F.pmod(key_hash, F.lit(buckets))})
+
+
+def merge_latest(spark: SparkSession, batch: DataFrame, path: str,
+                 buckets: int = LATEST_KEY_BUCKETS) -> DataFrame:
+    """Merge a batch into the current-version table at ``path``.
+
+    The table is partitioned by UTC day and a hash bucket of the rest of the
+    natural key, so a republication for an old MTU rewrites one bucket of one
+    day, not the whole day.  Re-applying a batch, or applying batches in any
+    order, gives the same table: keeping the latest version is idempotent and
+    order-free.
     """
-    incoming = latest_versions(batch).withColumn("day", day_of())
-    merge_partitions(spark, incoming, path, "day",
-                     lambda rows: latest_versions(rows.drop("day")).withColumn("day", day_of()))
-    return spark.read.parquet(path)
+    incoming = _latest_partitions(latest_versions(batch), buckets)
+    merge_partitions(
+        spark, incoming, path, ["day", "key_bucket"],
+        lambda rows: _latest_partitions(latest_versions(rows.drop("day", "key_bucket")), buckets),
+    )
+    return spark.read.parquet(path).drop("day", "key_bucket")
 
 
 def zone_code_anomalies(domain: DataFrame, spot_raw: DataFrame) -> DataFrame:

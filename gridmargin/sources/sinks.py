@@ -15,7 +15,7 @@ micro-batch after a failure without doubling anything.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,28 +36,32 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
-def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, partition_col: str,
-                     reduce: Reducer) -> None:
-    """Merge ``batch`` (which carries ``partition_col``) into the table at ``path``.
+def merge_partitions(spark: SparkSession, batch: DataFrame, path: str,
+                     partition_cols: str | Sequence[str], reduce: Reducer) -> None:
+    """Merge ``batch`` (which carries the partition columns) into the table at ``path``.
 
     ``reduce`` maps the union of old and new rows of the touched partitions
-    to the rows to keep; it must return ``partition_col`` unchanged.  A NULL
-    partition value is matched null-safely.
+    to the rows to keep; it must return the partition columns unchanged.
+    NULL partition values are matched null-safely.
     """
+    cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     current = read_if_exists(spark, path, batch.schema)
     if current is None:
         merged = reduce(batch)
     else:
-        touched = batch.select(partition_col).distinct()
-        old = current.join(
-            touched, current[partition_col].eqNullSafe(touched[partition_col]), "left_semi"
-        )
+        touched = batch.select(*cols).distinct()
+        cond = None
+        for c in cols:
+            part = current[c].eqNullSafe(touched[c])
+            cond = part if cond is None else cond & part
+        old = current.join(touched, cond, "left_semi")
         merged = reduce(old.unionByName(batch.select(*old.columns)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+     .partitionBy(*cols).parquet(path))
 
 
-def replace_partitions(batch: DataFrame, path: str, partition_col: str) -> None:
+def replace_partitions(batch: DataFrame, path: str, partition_cols: str | Sequence[str]) -> None:
     """Replace the partitions present in ``batch`` by its rows; other partitions stay."""
+    cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+     .partitionBy(*cols).parquet(path))

@@ -185,7 +185,11 @@ def incremental_flow_domain_ingest(spark: SparkSession, data_dir: str, source: s
     path, schema = _source(spark, data_dir, "flow_domain", source)
     default_table, default_ckpt = _stream_locations(spark, "flow_domain_ingested")
     table, checkpoint = table or default_table, checkpoint or default_ckpt
-    handler = dedupe_by_key_handler(spark, table, ["id"], "day", day_of())
+    # Copies of a record share its publication time, so partitioning by
+    # publication day keeps every copy in one partition, and a batch of newly
+    # published files touches only the latest days.
+    handler = dedupe_by_key_handler(spark, table, ["id"], "publication_day",
+                                    F.to_date("publicationTimeUtc"))
     run_until_caught_up(file_stream(spark, path, schema, max_files_per_trigger), handler, checkpoint)
     return spark.read.parquet(table).select(*DEDUPED_COLUMNS)
 
