@@ -79,16 +79,20 @@ def spot_price_dedup(parsed: DataFrame) -> DataFrame:
     )
 
 
-def spot_price_quarantine(parsed_with_raw: DataFrame) -> DataFrame:
-    """Lines that cannot be used, with the first failing rule as the reason."""
-    zone = trim_zone("MapCode")
-    reason = (
+def quarantine_reason(zone_col: str = "zone") -> Column:
+    """First failing rule of a parsed spot line, NULL when it is usable."""
+    return (
         F.when(F.col("mtu").isNull(), F.lit("bad_time"))
         .when(F.col("price").isNull(), F.lit("bad_price"))
-        .when(zone.isNull(), F.lit("missing_zone"))
+        .when(F.col(zone_col).isNull(), F.lit("missing_zone"))
     )
-    return parsed_with_raw.select(
-        "source_file", "line_no", reason.alias("reason"),
+
+
+def spot_price_quarantine(parsed_with_raw: DataFrame) -> DataFrame:
+    """Lines that cannot be used, with the first failing rule as the reason."""
+    checked = parsed_with_raw.withColumn("zone", trim_zone("MapCode"))
+    return checked.select(
+        "source_file", "line_no", quarantine_reason().alias("reason"),
         F.col("DateTimeUTC").alias("raw_time"), F.col("PricePerMWh").alias("raw_price"),
     ).where(F.col("reason").isNotNull())
 

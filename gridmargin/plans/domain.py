@@ -266,12 +266,21 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_flow_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every domain row; write valid rows to the clean table and the rest to quarantine."""
+    """Check every domain row and split it into the clean table or the quarantine table.
+
+    One pass: the checked rows are written once, partitioned by ``status``,
+    so ``<table>/status=clean`` is the clean domain table and
+    ``<table>/status=quarantine`` the quarantine table (with the reason).
+    The result is read back from what was written.
+    """
     checked = load_domain(spark, data_dir).withColumn("reason", validation_reason())
-    checked = checked.withColumn("valid", F.col("reason").isNull())
-    write_table(checked.where("valid").drop("reason", "valid"), fresh_table_path(spark, "domain_clean"))
-    write_table(checked.where(~F.col("valid")), fresh_table_path(spark, "domain_quarantine"))
-    return checked.select("id", "dateTimeUtc", "cnecName", "valid", "reason")
+    checked = checked.withColumns({
+        "valid": F.col("reason").isNull(),
+        "status": F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")),
+    })
+    path = fresh_table_path(spark, "domain_validated")
+    written = write_table(checked, path, partition_by=["status"])
+    return written.select("id", "dateTimeUtc", "cnecName", "valid", "reason")
 
 
 def dedupe_flow_domain(spark: SparkSession, data_dir: str) -> DataFrame:

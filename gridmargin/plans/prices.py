@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmargin.functions.columns import trim_zone
 from gridmargin.operators.methods import worst_constraint_scores
 from gridmargin.operators.prices import (
     DEFAULT_BORDERS,
@@ -14,11 +15,10 @@ from gridmargin.operators.prices import (
     parse_spot_prices,
     price_convergence_share,
     price_coupling_clusters,
+    quarantine_reason,
     spot_price_conflicts,
     spot_price_daily_stats,
     spot_price_dedup,
-    spot_price_quarantine,
-    valid_prices,
 )
 from gridmargin.operators.reports import compliance_rate
 from gridmargin.operators.scope import DEFAULT_ZONES, non_redundant, study_scope
@@ -206,15 +206,28 @@ def spot_price_dedup_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spot_price_quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write valid typed lines to the spot table and failing lines, with a reason, to quarantine."""
+    """Split parsed spot lines into the valid spot table and the quarantine table, in one pass.
+
+    Lines are written once, partitioned by ``status``: ``status=valid`` holds
+    the typed valid lines, ``status=quarantine`` the failing ones with their
+    reason and raw text.  Returns the quarantine rows.
+    """
     raw = load_spot_raw(spark, data_dir)
     parsed = parse_spot_prices(raw).join(
         raw.select("source_file", "line_no", "DateTimeUTC", "PricePerMWh"),
         ["source_file", "line_no"],
     )
-    write_table(valid_prices(parsed).drop("DateTimeUTC", "PricePerMWh"),
-                fresh_table_path(spark, "spot_prices_valid"))
-    return write_table(spot_price_quarantine(parsed), fresh_table_path(spark, "spot_price_quarantine"))
+    checked = parsed.withColumn("zone", trim_zone("MapCode")).withColumn(
+        "reason", quarantine_reason()
+    ).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    )
+    written = write_table(checked, fresh_table_path(spark, "spot_prices_checked"),
+                          partition_by=["status"])
+    return written.where(F.col("status") == "quarantine").select(
+        "source_file", "line_no", "reason",
+        F.col("DateTimeUTC").alias("raw_time"), F.col("PricePerMWh").alias("raw_price"),
+    )
 
 
 def spot_price_conflict_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmargin.functions.columns import nan_to_null, trim_zone
-from gridmargin.operators.methods import all_method_scores, worst_constraint_scores
-from gridmargin.operators.reports import compliance_rate, day_of, month_of, percentage
+from gridmargin.operators.methods import all_method_scores
+from gridmargin.operators.reports import day_of, month_of, percentage
 from gridmargin.operators.scope import DEFAULT_THRESHOLD, DEFAULT_ZONES, compliance_flag, study_scope
 from gridmargin.plans import compliance as C
 from gridmargin.plans import prices as P
