@@ -257,23 +257,39 @@ def price_convergence_filtered_rows(spark: SparkSession, data_dir: str) -> DataF
     return filtered_rows(spark, data_dir)
 
 
+def exclude_converged_scores(scores: DataFrame, converged_keys: DataFrame) -> DataFrame:
+    """Drop the (zone, MTU) scores whose neighbourhood prices converged.
+
+    Convergence removes every row of a (zone, MTU), so removing its score
+    afterwards gives the same scores as removing the rows first, with the
+    anti-join on one row per (zone, MTU) instead of on constraint rows.
+    """
+    keys = converged_keys.select(
+        F.col("assessed_zone").alias("biddingZoneFrom"), F.col("mtu").alias("dateTimeUtc")
+    )
+    return scores.join(keys, ["biddingZoneFrom", "dateTimeUtc"], "left_anti")
+
+
+def non_redundant_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worst non-redundant in-scope constraint of DK1 and DK2 per MTU (zone trimmed)."""
+    rows = non_redundant(study_scope(load_domain(spark, data_dir)))
+    return worst_constraint_scores(rows, zones=DEFAULT_ZONES)
+
+
 def price_convergence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return worst_constraint_scores(filtered_rows(spark, data_dir), zones=DEFAULT_ZONES, trim=False)
+    return exclude_converged_scores(non_redundant_scores(spark, data_dir), converged(spark, data_dir))
 
 
 def price_convergence_compliance_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """ACER compliance over non-redundant constraints, ignoring price-converged MTUs.
 
-    Writes the converged MTU table of every assessed zone and the per-zone
-    rate table.
+    Writes the converged MTU table of every assessed zone (partitioned by
+    zone) and the per-zone rate table.
     """
     conv_path = fresh_table_path(spark, "converged_mtus")
     write_table(converged(spark, data_dir), conv_path, partition_by=["assessed_zone"])
-    rows = non_redundant(study_scope(load_domain(spark, data_dir))).select(
-        "id", "dateTimeUtc", "biddingZoneFrom", "cnecName", "ratio"
-    )
-    conv = spark.read.parquet(conv_path)
-    scores = worst_constraint_scores(exclude_converged(rows, conv), zones=DEFAULT_ZONES, trim=False)
+    scores = exclude_converged_scores(non_redundant_scores(spark, data_dir),
+                                      spark.read.parquet(conv_path))
     return write_table(compliance_rate(scores), fresh_table_path(spark, "price_convergence_rate"))
 
 
