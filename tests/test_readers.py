@@ -106,3 +106,11 @@ def test_link_csv_types(spark):
     assert types["id"] == "bigint" and types["fMax"] == "double" and types["Datetime_UTC"] == "string"
     rows = {r.id: r for r in link.collect()}
     assert rows[2].fRef is None and rows[2].DK1 == 0.5
+
+
+def test_single_spot_file(spark):
+    folder = new_dir()
+    path = os.path.join(folder, "one.csv")
+    write_text(path, ["MapCode\tDateTimeUTC\tPricePerMWh", "DK1\t2025-01-01 00:00:00.000\t1"])
+    rows = scan_spot_folder(spark, path).collect()
+    assert [(r.source_file, r.line_no, r.MapCode) for r in rows] == [("one.csv", 2, "DK1")]
