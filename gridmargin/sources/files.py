@@ -96,12 +96,12 @@ def scan_domain(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _file_headers(spark: SparkSession, path: str, glob: str, sep: str) -> DataFrame:
+def _file_headers(spark: SparkSession, paths: str | list[str], glob: str, sep: str) -> DataFrame:
     """One row per file with its trimmed header names as an array."""
     lines = (
         spark.read.option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "false")
-        .text(path)
+        .text(paths)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
@@ -145,8 +145,8 @@ def _numbered(df: DataFrame, first_line: int) -> DataFrame:
     return numbered.drop("_file_path", "_block", "_pos", "_first_pos", "_rows", "_offset")
 
 
-def scan_spot_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read every tab-separated ``*.csv`` file of a folder as raw text rows.
+def scan_spot_folder(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read every tab-separated ``*.csv`` file of a folder (or the listed files) as raw text rows.
 
     Header names are trimmed and files are aligned by header name: one CSV
     scan per distinct header layout, stacked by name, so a file that orders

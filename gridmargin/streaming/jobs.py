@@ -31,7 +31,7 @@ from gridmargin.operators.scope import DEFAULT_ZONES, study_scope
 from gridmargin.plans.domain import DEDUPED_COLUMNS, merge_latest
 from gridmargin.operators.reports import percentage
 from gridmargin.session import checkpoint_dir, fresh_table_path, use_utc
-from gridmargin.sources.files import table_path
+from gridmargin.sources.files import scan_spot_folder, table_path
 from gridmargin.sources.sinks import merge_partitions, replace_partitions
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -265,3 +265,44 @@ def streaming_price_convergence(spark: SparkSession, data_dir: str, source: str
     run_until_caught_up(file_stream(spark, path, schema, max_files_per_trigger), handler, checkpoint)
     status = spark.read.parquet(table + "/status")
     return status.where("converged").select("assessed_zone", "mtu")
+
+
+def spot_file_handler(spark: SparkSession, table: str) -> BatchHandler:
+    """Parse the tab-separated spot files of a micro-batch and merge their lines by (file, line).
+
+    The batch carries only the paths of newly landed files (at most the
+    trigger's file limit); the files themselves are read by the batch reader,
+    which aligns headers by name and numbers lines.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        files = [r.path for r in batch.select("path").collect()]  # paths of this batch only
+        if not files:
+            return
+        typed = parse_spot_prices(scan_spot_folder(spark, files))
+        merge_partitions(spark, typed.withColumn("file", F.col("source_file")), table, "file",
+                         lambda df: df.dropDuplicates(["source_file", "line_no"]))
+    return handle
+
+
+def incremental_spot_file_ingest(spark: SparkSession, folder: str, table: str,
+                                 checkpoint: str | None = None,
+                                 max_files_per_trigger: int | None = 100) -> DataFrame:
+    """Ingest tab-separated spot price files as they land in ``folder`` into the typed spot table.
+
+    The file stream source records which files were taken, so a restart
+    picks up only new files; a file taken twice contributes its lines once.
+    """
+    use_utc(spark)
+    checkpoint = checkpoint or checkpoint_dir(spark) + "/streams/spot_files/" + table.rstrip("/").rsplit("/", 1)[-1]
+    listing = T.StructType([
+        T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType()),
+    ])
+    reader = spark.readStream.format("binaryFile").schema(listing).option("pathGlobFilter", "*.csv")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    paths = reader.load(folder).select("path")
+    run_until_caught_up(paths, spot_file_handler(spark, table), checkpoint)
+    return spark.read.parquet(table).select(
+        "source_file", "line_no", "mtu", "MapCode", "price", "update_time", "sequence"
+    )

@@ -144,3 +144,29 @@ def test_late_worse_row_replaces_score(spark):
     ).withColumn("dateTimeUtc", F.col("dateTimeUtc").cast("timestamp")), 1)
     rows = spark.read.parquet(table).collect()
     assert [(r.worst_cnec, r.ratio) for r in rows] == [("B", 0.1)]
+
+
+def test_spot_text_files_land_in_steps(spark):
+    work = tempfile.mkdtemp(prefix="gridmargin-spot-files-")
+    landing, table, ckpt = (os.path.join(work, n) for n in ("landing", "table", "checkpoint"))
+    os.makedirs(landing)
+
+    def write(name, lines):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+
+    write("p_00.csv", ["DateTimeUTC\tMapCode\tPricePerMWh",
+                       "2025-01-01 00:00:00.000\tDK1\t50,5", "2025-01-01 00:00:00.000\tDK2\t50.5"])
+    first = S.incremental_spot_file_ingest(spark, landing, table, ckpt, max_files_per_trigger=1)
+    assert first.count() == 2
+    write("p_01.csv", [" PricePerMWh\tMapCode \tDateTimeUTC",
+                       "30\tDK1\t2025-01-01 01:00:00.000", "n/e\tDK2\t2025-01-01 01:00:00.000"])
+    write("notes.txt", ["not a price file"])
+    out = S.incremental_spot_file_ingest(spark, landing, table, ckpt, max_files_per_trigger=1)
+    rows = {(r.source_file, r.line_no): (r.MapCode, r.price) for r in out.collect()}
+    assert rows == {("p_00.csv", 2): ("DK1", 50.5), ("p_00.csv", 3): ("DK2", 50.5),
+                    ("p_01.csv", 2): ("DK1", 30.0), ("p_01.csv", 3): ("DK2", None)}
+    # A replayed batch (the same files again) changes nothing.
+    S.spot_file_handler(spark, table)(
+        spark.createDataFrame([(os.path.join(landing, "p_01.csv"),)], "path string"), 9)
+    assert spark.read.parquet(table).count() == 4
