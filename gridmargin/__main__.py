@@ -19,7 +19,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="gridmargin", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module:function, for example plans.compliance:acer_compliance_rate")
     parser.add_argument("data_dir", help="folder holding the input tables")
-    parser.add_argument("--output", help="write the result here as Parquet (overwrites)")
+    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--overwrite", action="store_true", help="replace an existing --output table")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
 
@@ -28,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"gridmargin {args.job}").getOrCreate()
     result = job(spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 

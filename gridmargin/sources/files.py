@@ -197,8 +197,12 @@ def scan_link_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> DataFrame:
-    """Write a result table as Parquet and return it read back from storage."""
+                mode: str = "errorifexists") -> DataFrame:
+    """Write a result table as Parquet and return it read back from storage.
+
+    By default an existing table at ``path`` is an error, never replaced;
+    pass ``mode="overwrite"`` to replace it on purpose.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
