@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmargin.functions.columns import nan_to_null, strip_space, trim_zone
+from gridmargin.functions.columns import nan_to_null, strip_space, trim_zone, zone_list
 from gridmargin.operators.methods import worst_constraint_scores
 from gridmargin.operators.reports import compliance_rate, day_of
 from gridmargin.operators.scope import DEFAULT_ZONES, study_scope
@@ -216,7 +216,10 @@ def refresh_daily_compliance(spark: SparkSession, domain: DataFrame, path: str,
     """Recompute daily ACER compliance for a UTC date range and overwrite only those days.
 
     The range filter sits on the MTU column, so it reaches the Parquet scan.
-    Days outside the range keep their partitions; a rerun writes the same
+    Every zone and day of the range is written, a day without scores as a
+    row with zero MTUs, so a correction that removes all scores of a day
+    still replaces that day's partition; readers skip the zero rows.  Days
+    outside the range keep their partitions, and a rerun writes the same
     partitions again, so a stopped refresh is simply run again.
     """
     rows = study_scope(domain)
@@ -226,13 +229,27 @@ def refresh_daily_compliance(spark: SparkSession, domain: DataFrame, path: str,
         rows = rows.where(F.col("dateTimeUtc") < F.to_timestamp(F.lit(last_day)) + F.expr("INTERVAL 1 DAY"))
     scores = worst_constraint_scores(rows, zones=zones)
     daily = compliance_rate(scores, by={"day": day_of()})
-    (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if first_day is not None and last_day is not None:
+        days = spark.range(1).select(F.explode(F.sequence(
+            F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))).alias("day"))
+    else:
+        days = rows.where(F.col("dateTimeUtc").isNotNull()).select(day_of().alias("day")).distinct()
+    grid = days.select("day", F.explode(F.array(*[F.lit(z) for z in zone_list(zones)])).alias("biddingZoneFrom"))
+    table = grid.join(daily, ["biddingZoneFrom", "day"], "left").select(
+        "biddingZoneFrom",
+        F.coalesce("total_mtus", F.lit(0)).alias("total_mtus"),
+        F.coalesce("compliant_mtus", F.lit(0)).alias("compliant_mtus"),
+        F.coalesce("pct", F.lit(0.0)).alias("pct"),
+        "day",
+    )
+    (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
     return read_daily(spark, path)
 
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
+    """The daily compliance table, without the zero rows of days that have no scores."""
+    return spark.read.parquet(path).where(F.col("total_mtus") > 0).select(
         "biddingZoneFrom", F.col("day").cast("date").alias("day"), "total_mtus", "compliant_mtus", "pct"
     )
 

@@ -72,3 +72,16 @@ def test_latest_merge_is_order_free_and_idempotent(spark):
             merge_latest(spark, parts[i], path)
         merge_latest(spark, parts[order[0]], path)
         assert rows_of(spark.read.parquet(path), LATEST_COLUMNS) == want
+
+
+def test_refresh_replaces_a_day_whose_scores_vanish(spark):
+    domain = spark.read.parquet(os.path.join(data_dir("sf0.01"), "flow_domain.parquet"))
+    path = os.path.join(tempfile.mkdtemp(prefix="gridmargin-daily-"), "daily")
+    refresh_daily_compliance(spark, domain, path)
+    days = sorted({str(r.day) for r in read_daily(spark, path).collect()})
+    target = days[-1]
+    # A correction withdraws every row of the last day.
+    corrected = domain.where(F.to_date("dateTimeUtc") != F.lit(target).cast("date"))
+    refresh_daily_compliance(spark, corrected, path, first_day=target, last_day=target)
+    assert target not in {str(r.day) for r in read_daily(spark, path).collect()}
+    assert rows_of(read_daily(spark, path), DAILY) == rows_of(full_daily(corrected), DAILY)
