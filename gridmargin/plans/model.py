@@ -1,34 +1,35 @@
 """Binding-risk model: which constraints are likely to bind the market.
 
-A constraint binds when its shadow price is positive.  The model learns from
-earlier MTUs and scores the rows of later MTUs with a binding probability,
-using only what is known before the market clears: the margin ratio and the
-shares of the maximum flow held by the remaining margin and by already
-allocated capacity.  Distribution factors, hour, contingency and the
-constraint's own history were tried and only added noise.
-
-Training and scoring are Spark ML stages (distributed gradient-boosted
-trees), so the work grows with the data on the cluster, not on the driver.
+A constraint binds when its shadow price is positive.  The model learns
+from earlier MTUs how often constraints bound at each level of margin ratio
+and scores later rows with that frequency.
+
+It is a histogram classifier.  The margin ratio is cut into bins of fixed
+width; each bin's binding rate over the training rows is shrunk toward the
+overall training rate by ``smoothing`` pseudo-rows (empirical Bayes).  Rows
+in bins unseen in training get the overall rate.  Training is one grouped
+aggregation and scoring one join against a table of one row per bin, so
+the model's size does not grow with the data and its cost is one scan.
+
+Gradient-boosted trees on the ratio and the RAM and AAC shares of fmax
+scored about the same on large samples but overfit small ones; distribution
+factors, hour, contingency and the constraint's own history added only noise.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmargin.functions.columns import nan_to_null, safe_divide
+from gridmargin.functions.columns import nan_to_null
 from gridmargin.operators.scope import DEFAULT_ZONES, study_scope
 from gridmargin.plans.compliance import load_domain
 
 TRAIN_UNTIL = datetime(2025, 10, 1, tzinfo=timezone.utc)
-
-FEATURES = ("f_ratio", "f_ram_share", "f_aac_share")
+BIN_WIDTH = 0.05
+SMOOTHING = 5.0
 
 
 def labelled_rows(domain: DataFrame) -> DataFrame:
@@ -41,32 +42,37 @@ def labelled_rows(domain: DataFrame) -> DataFrame:
     return rows.withColumn("label", (F.col("shadowPrice") > 0).cast("double"))
 
 
-def features(rows: DataFrame) -> DataFrame:
-    """Model inputs of each row; a missing share counts as 0."""
-    def share(c: str):
-        return F.coalesce(safe_divide(nan_to_null(c), nan_to_null("fmax")), F.lit(0.0))
+def ratio_bin(width: float = BIN_WIDTH):
+    return F.floor(F.col("ratio") / F.lit(width)).cast("bigint")
+
+
+def fit_binding_rates(train: DataFrame, width: float = BIN_WIDTH,
+                      smoothing: float = SMOOTHING) -> tuple[DataFrame, float]:
+    """Smoothed binding rate per ratio bin, and the overall training rate."""
+    prior = train.agg(F.avg("label").alias("p")).first().p
+    prior = float(prior) if prior is not None else 0.0
+    rates = train.groupBy(ratio_bin(width).alias("bin")).agg(
+        ((F.sum("label") + F.lit(prior * smoothing)) / (F.count("*") + F.lit(smoothing))).alias("rate")
+    )
+    return rates, prior
+
 
-    return rows.select(
-        "id", "label",
-        F.col("ratio").alias("f_ratio"),
-        share("ram").alias("f_ram_share"),
-        share("aac").alias("f_aac_share"),
+def score_binding(rows: DataFrame, rates: DataFrame, prior: float,
+                  width: float = BIN_WIDTH) -> DataFrame:
+    """``id, p_binding`` for each row from the rate of its ratio bin."""
+    binned = rows.withColumn("bin", ratio_bin(width))
+    return binned.join(rates, "bin", "left").select(
+        "id", F.coalesce("rate", F.lit(prior)).cast("double").alias("p_binding")
     )
 
 
 def train_and_score(domain: DataFrame, train_until: datetime = TRAIN_UNTIL,
-                    seed: int = 7) -> DataFrame:
-    """Train on rows before ``train_until``; return ``id, p_binding`` for rows from it on."""
+                    width: float = BIN_WIDTH, smoothing: float = SMOOTHING) -> DataFrame:
+    """Learn from rows before ``train_until``; return ``id, p_binding`` for rows from it on."""
     labelled = labelled_rows(domain)
     cut = F.lit(train_until.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
-    train = features(labelled.where(F.col("dateTimeUtc") < cut))
-    later = features(labelled.where(F.col("dateTimeUtc") >= cut))
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=3, seed=seed),
-    ]).fit(train)
-    scored = model.transform(later)
-    return scored.select("id", vector_to_array("probability")[1].alias("p_binding"))
+    rates, prior = fit_binding_rates(labelled.where(F.col("dateTimeUtc") < cut), width, smoothing)
+    return score_binding(labelled.where(F.col("dateTimeUtc") >= cut), rates, prior, width)
 
 
 def binding_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

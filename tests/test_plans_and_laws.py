@@ -114,7 +114,9 @@ def test_approx_quantiles_within_rank_band(spark, sf):
         assert any(lo <= k <= hi for k in ranks)
 
 
-def test_binding_model_quality(spark, sf):
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_binding_model_quality(spark, folder):
+    sf = data_dir(folder)
     scored = M.binding_risk_model(spark, sf)
     labels = M.labelled_rows(C.load_domain(spark, sf)).select("id", "label")
     joined = scored.join(labels, "id")
