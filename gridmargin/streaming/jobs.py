@@ -2,9 +2,10 @@
 
 Every job reads a folder (or glob) of files with the file stream source,
 which records in its checkpoint which files it has taken, and handles each
-micro-batch with ``foreachBatch``.  A batch is merged into day- or
-file-partitioned Parquet tables with an idempotent, order-free rule (keep one
-copy, keep the latest version, keep the lowest ratio), so:
+micro-batch with ``foreachBatch``.  A batch is merged into partitioned
+Parquet tables (by MTU day, publication day, key bucket or file) with an
+idempotent, order-free rule (keep one copy, keep the latest version, keep the
+lowest ratio), so:
 
 * a stop at any point loses nothing: untaken files are taken on restart;
 * a batch replayed after a failure changes nothing;
@@ -25,11 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmargin.operators.methods import worst_constraint_scores
-from gridmargin.operators.prices import converged_mtus, parse_spot_prices, valid_prices
-from gridmargin.operators.reports import compliance_rate, day_of
+from gridmargin.operators.prices import (
+    DEFAULT_CONVERGENCE_RULES,
+    converged_mtus,
+    parse_spot_prices,
+    valid_prices,
+)
+from gridmargin.operators.reports import compliance_rate, day_of, percentage
 from gridmargin.operators.scope import DEFAULT_ZONES, study_scope
 from gridmargin.plans.domain import DEDUPED_COLUMNS, merge_latest
-from gridmargin.operators.reports import percentage
 from gridmargin.session import checkpoint_dir, fresh_table_path, use_utc
 from gridmargin.sources.files import scan_spot_folder, table_path
 from gridmargin.sources.sinks import merge_partitions, replace_partitions
@@ -131,7 +136,6 @@ def price_convergence_handler(spark: SparkSession, dedup_table: str, status_tabl
     any member price, with a ``converged`` flag, so a day's partition is
     always rewritten whole when its prices change.
     """
-    from gridmargin.operators.prices import DEFAULT_CONVERGENCE_RULES
     rules = rules or DEFAULT_CONVERGENCE_RULES
     members = sorted({z for zs in rules.values() for z in zs})
 
