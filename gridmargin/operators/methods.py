@@ -4,11 +4,13 @@ Each method reduces constraint rows to one score per zone and MTU, in the
 common shape ``dateTimeUtc, biddingZoneFrom, [cnecName,] worst_cnec, ratio``
 so any of them can feed the same reports.
 
-All three are single ``groupBy`` aggregations on (zone, MTU) with map-side
-partial aggregation, so the shuffle carries at most one partial result per
-group and map task, however many contingencies a hot constraint has.  The
+Each method is a ``groupBy`` aggregation on (zone, MTU), after one on
+(zone, MTU, name) where distinct names are counted, with map-side partial
+aggregation, so the shuffle carries at most one partial result per group and
+map task, however many contingencies a hot constraint has.  The
 worst-constraint pick is ``min(struct(ratio, tie-breakers, name))`` rather than
-a window, so no group is ever sorted in one task.
+a window, so no group is ever sorted in one task.  ``all_method_scores``
+computes every method in the same two aggregations for comparisons.
 """
 
 from __future__ import annotations
