@@ -1,4 +1,4 @@
-"""Column functions on small hand-made values, odd values included."""
+"""Column functions on small hand-made values, odd values included (all made up for the tests)."""
 
 from __future__ import annotations
 

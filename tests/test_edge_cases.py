@@ -1,4 +1,7 @@
-"""Edge cases: empty input, empty zone lists, missing columns, custom bands, mixed resolutions."""
+"""Edge cases: empty input, empty zone lists, missing columns, custom bands, mixed resolutions.
+
+All rows are made up for the tests.
+"""
 
 from __future__ import annotations
 

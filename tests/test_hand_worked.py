@@ -1,5 +1,7 @@
 """Hand-worked cases on small tables built here, odd rows included.
 
+All rows, names and prices are made up for the tests.
+
 The operator is 'ENERGINET' in these rows, so the scope is called with that
 operator.  ``id`` is the input position, which decides ties.
 """

@@ -1,4 +1,7 @@
-"""Round trips through the file readers, with drifting and reordered files."""
+"""Round trips through the file readers, with drifting and reordered files.
+
+The files are written by the tests; their contents are made up.
+"""
 
 from __future__ import annotations
 

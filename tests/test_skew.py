@@ -1,6 +1,6 @@
 """Hot keys: one constraint holds a third of all rows, one MTU holds many.
 
-The rows are generated here with Spark; the results must equal a plain
+The rows are made up and generated here with Spark; the results must equal a plain
 brute-force computation of the same quantities.
 """
 

@@ -147,6 +147,7 @@ def test_late_worse_row_replaces_score(spark):
 
 
 def test_spot_text_files_land_in_steps(spark):
+    # The price files below are made up for the test.
     work = tempfile.mkdtemp(prefix="gridmargin-spot-files-")
     landing, table, ckpt = (os.path.join(work, n) for n in ("landing", "table", "checkpoint"))
     os.makedirs(landing)
