@@ -14,6 +14,7 @@ from gridmargin.operators.methods import worst_constraint_scores
 from gridmargin.operators.reports import band_distribution, compliance_rate, threshold_sensitivity
 from gridmargin.operators.scope import study_scope
 from gridmargin.plans import compliance as C
+from gridmargin.plans import domain as D
 from gridmargin.plans import link as L
 from gridmargin.plans import model as M
 from gridmargin.plans import prices as P
@@ -44,6 +45,37 @@ PLAN_JOBS = {
     "episodes": R.noncompliance_episodes,
     "clusters": P.price_coupling_cluster_table,
     "link": lambda s, d: L.link_mncc_scores(L.link_prepare(L.typed_link(s, d))),
+    "link_anomalies": L.link_forecast_anomaly_table,
+    "shadow": lambda s, d: compliance_rate(C.shadow_acer(s, d)),
+    "thresholds": C.threshold_sensitivity_table,
+    "rollup": C.compliance_rollup,
+    "hours_of_day": C.hour_of_day_profile,
+    "worst_frequency": R.worst_cnec_frequency,
+    "cnec_profile": R.cnec_compliance_profile,
+    "binding": R.binding_constraint_summary,
+    "shortfall": R.capacity_shortfall,
+    "coverage_gaps": R.mtu_coverage_gaps,
+    "quartiles": R.ratio_percentiles_exact,
+    "approx_quantiles": R.approx_ratio_quantiles,
+    "approx_distinct": R.approx_distinct_cnecs,
+    "heavy_hitters": R.approx_limiting_heavy_hitters,
+    "borders": R.border_compliance_rate,
+    "contingencies": R.contingency_limiting_frequency,
+    "method_scores": R.method_mtu_scores,
+    "spot_dedup": P.spot_price_dedup_table,
+    "spot_conflicts": P.spot_price_conflict_table,
+    "spot_daily": P.spot_price_daily_stats_table,
+    "converged": P.converged_mtu_table,
+    "filtered_rows": P.price_convergence_filtered_rows,
+    "share": P.price_convergence_share_table,
+    "by_convergence": P.compliance_by_convergence,
+    "coverage": P.price_coverage_of_domain,
+    "key_conflicts": D.domain_key_conflicts,
+    "late": D.late_publication_report,
+    "zone_spellings": D.zone_code_anomaly_report,
+    "latest": lambda s, d: D.latest_versions(C.load_domain(s, d)),
+    "dedupe": lambda s, d: D.dedupe_records(C.load_domain(s, d)),
+    "binding_model": M.binding_risk_model,
 }
 
 
