@@ -193,3 +193,19 @@ def test_convergence_only_removes_rows(spark, sf):
     before = C.non_redundant_rows(spark, sf).count()
     after = P.price_convergence_filtered_rows(spark, sf).count()
     assert after <= before
+
+
+def plan_tree(df) -> str:
+    """The operator tree of the formatted plan, without the per-node details."""
+    return plan_of(df).split("\n\n")[0]
+
+
+def test_reports_reuse_the_score_partitioning(spark, sf):
+    # One exchange groups rows by (zone, MTU) for the scores; the report adds only the per-zone one.
+    assert plan_tree(compliance_rate(C.acer_scores(spark, sf))).count("Exchange") == 2
+    assert plan_tree(band_distribution(C.acer_scores(spark, sf))).count("Exchange") == 2
+
+
+def test_converged_mtus_are_broadcast_into_the_row_filter(spark, sf):
+    tree = plan_tree(P.price_convergence_filtered_rows(spark, sf))
+    assert "BroadcastHashJoin LeftAnti" in tree
