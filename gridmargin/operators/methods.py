@@ -142,10 +142,6 @@ def market_weighted_scores(rows: DataFrame, zones=DEFAULT_ZONES,
     )
 
 
-METHOD_COLUMNS = ("acer", "cnec_hours", "market_weighted", "shadow_acer", "shadow_cnec_hours",
-                  "non_redundant_acer")
-
-
 def all_method_scores(scoped: DataFrame, zones=DEFAULT_ZONES, threshold: float = DEFAULT_THRESHOLD,
                       datetime_col: str = "dateTimeUtc", zone_col: str = "biddingZoneFrom",
                       cnec_col: str = "cnecName", ratio_col: str = "ratio") -> DataFrame:

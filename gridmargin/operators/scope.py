@@ -14,7 +14,6 @@ from gridmargin.functions.columns import (
     nan_to_null,
     null_as_zero,
     require_columns,
-    trim_zone,
 )
 
 STUDY_TSO = "DK_TSO"
@@ -50,11 +49,6 @@ def zone_in(zone: Column, zones) -> Column:
     return zone.isin(list(zones))
 
 
-def trimmed_zone_rows(rows: DataFrame, zone_col: str = "biddingZoneFrom") -> DataFrame:
-    """Replace the zone with its trimmed form (Unicode white space, case kept)."""
-    return rows.withColumn(zone_col, trim_zone(zone_col))
-
-
 def compliance_flag(ratio: str | Column = "ratio", threshold: float = DEFAULT_THRESHOLD) -> Column:
     """``ratio >= threshold`` as a raw double comparison; +inf passes, NULL and NaN are NULL."""
     return nan_to_null(ratio) >= F.lit(float(threshold))

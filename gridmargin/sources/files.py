@@ -24,12 +24,6 @@ from pyspark.sql import types as T
 
 from gridmargin.functions.columns import coerce_number
 
-# Raw columns of a spot price file as published (after header trimming).
-SPOT_RAW_COLUMNS = (
-    "DateTimeUTC", "ResolutionCode", "AreaCode", "AreaDisplayName", "AreaTypeCode",
-    "MapCode", "ContractType", "Sequence", "PricePerMWh", "Currency", "UpdateTimeUTC",
-)
-
 # Numeric columns of the interconnector study file.
 LINK_NUMERIC_COLUMNS = ("fMax", "ram", "fRef", "DK1", "DK2", "SE4", "DE_LU", "DK1_VL")
 
