@@ -77,3 +77,23 @@ def test_hourly_prices_do_not_cover_quarter_hours(spark):
     )
     left = sorted(r.id for r in exclude_converged(rows, conv).collect())
     assert left == [1, 2, 3]  # only the on-the-hour quarter matches the hourly price exactly
+
+
+def test_price_regions_follow_long_chains(spark):
+    from gridmargin.operators.prices import price_coupling_clusters
+
+    t = datetime(2025, 1, 1)
+    # Made-up prices. DK1, DK2, SE4, PL, LT, EE and FI all price 10 and form one chain of open
+    # borders. SE3, NO1 and NO2 price 11 and form a second region. DE_LU (12) borders no zone
+    # with its price, and XX has no border at all.
+    prices = {"FI": 10.0, "EE": 10.0, "LT": 10.0, "PL": 10.0, "SE4": 10.0, "DK2": 10.0,
+              "DK1": 10.0, "SE3": 11.0, "DE_LU": 12.0, "NO2": 11.0, "NO1": 11.0, "XX": 10.0}
+    dedup = spark.createDataFrame([(t, z, p) for z, p in prices.items()],
+                                  "mtu timestamp, zone string, price double")
+    got = {r.zone: (r.region, r.region_size) for r in price_coupling_clusters(dedup).collect()}
+    chain = ["DK1", "DK2", "EE", "FI", "LT", "PL", "SE4"]
+    for z in chain:
+        assert got[z] == ("DK1", len(chain))
+    assert got["SE3"] == ("NO1", 3) and got["NO2"] == ("NO1", 3) and got["NO1"] == ("NO1", 3)
+    assert got["DE_LU"] == ("DE_LU", 1)
+    assert got["XX"] == ("XX", 1)
