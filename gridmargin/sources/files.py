@@ -59,14 +59,13 @@ def _list_files(spark: SparkSession, path: str, glob: str) -> list[str]:
     return files
 
 
-def scan_domain(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read every top-level Parquet file of a folder into one domain table.
+# Timestamp columns of the flow-based domain.
+DOMAIN_TIMESTAMP_COLUMNS = ("dateTimeUtc", "publicationTimeUtc")
 
-    Files are aligned by column name: a column missing from a file is NULL in
-    its rows, and a numeric column whose type differs between files takes the
-    wider type.  With an explicit ``schema`` no footer is inspected.  A folder
-    without Parquet files raises ``FileNotFoundError``.
-    """
+NANOS_AS_LONG_CONF = "spark.sql.legacy.parquet.nanosAsLong"
+
+
+def _scan_parquet_folder(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
     reader = (
         spark.read.option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "false")
@@ -90,6 +89,37 @@ def scan_domain(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def scan_domain(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                timestamp_columns: tuple[str, ...] = DOMAIN_TIMESTAMP_COLUMNS) -> DataFrame:
+    """Read every top-level Parquet file of a folder into one domain table.
+
+    Files are aligned by column name: a column missing from a file is NULL in
+    its rows, and a numeric column whose type differs between files takes the
+    wider type.  With an explicit ``schema`` no footer is inspected.  A folder
+    without Parquet files raises ``FileNotFoundError``.
+
+    Spark cannot read nanosecond Parquet timestamps.  When a file has them,
+    the session is switched to read them as epoch nanoseconds
+    (``spark.sql.legacy.parquet.nanosAsLong``) and ``timestamp_columns``
+    that arrive as numbers are turned back into timestamps, truncated to
+    microseconds, Spark's precision.
+    """
+    try:
+        df = _scan_parquet_folder(spark, path, schema)
+    except Exception as exc:
+        if "TIMESTAMP(NANOS" not in str(exc):
+            raise
+        spark.conf.set(NANOS_AS_LONG_CONF, "true")
+        df = _scan_parquet_folder(spark, path, schema)
+    types = dict(df.dtypes)
+    # Exact integer division (floor): a double quotient would lose digits at this magnitude.
+    fixes = {
+        c: F.timestamp_micros(F.expr(f"(`{c}` - pmod(`{c}`, 1000)) div 1000"))
+        for c in timestamp_columns if types.get(c) == "bigint"
+    }
+    return df.withColumns(fixes) if fixes else df
+
+
 def _file_headers(spark: SparkSession, paths: str | list[str], glob: str, sep: str) -> DataFrame:
     """One row per file with its trimmed header names as an array."""
     lines = (

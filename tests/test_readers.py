@@ -117,3 +117,23 @@ def test_single_spot_file(spark):
     write_text(path, ["MapCode\tDateTimeUTC\tPricePerMWh", "DK1\t2025-01-01 00:00:00.000\t1"])
     rows = scan_spot_folder(spark, path).collect()
     assert [(r.source_file, r.line_no, r.MapCode) for r in rows] == [("one.csv", 2, "DK1")]
+
+
+def test_domain_with_nanosecond_timestamps(spark):
+    import pandas as pd
+
+    folder = new_dir()
+    # Made-up rows; the first timestamp carries nanoseconds, which Spark truncates to microseconds.
+    stamps = [pd.Timestamp("2025-01-01 00:00:00.000001999", tz="UTC"), pd.Timestamp("2025-01-01 01:00", tz="UTC")]
+    pq.write_table(pa.table({"id": pa.array([1, 2], pa.int64()),
+                             "dateTimeUtc": pa.array(stamps, pa.timestamp("ns", tz="UTC"))}),
+                   os.path.join(folder, "nanos.parquet"), coerce_timestamps=None, version="2.6")
+    old = spark.conf.get("spark.sql.legacy.parquet.nanosAsLong", "false")
+    try:
+        domain = scan_domain(spark, folder)
+        assert dict(domain.dtypes)["dateTimeUtc"] == "timestamp"
+        got = sorted((r.id, r.dateTimeUtc) for r in domain.collect())
+    finally:
+        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", old)
+    assert got[0][1].microsecond == 1 and got[1][1].hour == 1
+    assert dict(domain.dtypes)["id"] == "bigint"
