@@ -242,8 +242,8 @@ def refresh_daily_compliance(spark: SparkSession, domain: DataFrame, path: str,
         F.coalesce("pct", F.lit(0.0)).alias("pct"),
         "day",
     )
-    (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+    (table.hint("rebalance", "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
     return read_daily(spark, path)
 
 

@@ -227,8 +227,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     By default an existing table at ``path`` is an error, never replaced;
     pass ``mode="overwrite"`` to replace it on purpose.
     """
-    writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
+    else:
+        writer = df.write.mode(mode)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)

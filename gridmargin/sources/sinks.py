@@ -56,12 +56,14 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str,
             cond = part if cond is None else cond & part
         old = current.join(touched, cond, "left_semi")
         merged = reduce(old.unionByName(batch.select(*old.columns)))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(path))
+    # Rebalance by the partition columns so each partition gets a few well-sized
+    # files (adaptive execution splits big ones) instead of one file per task.
+    (merged.hint("rebalance", *cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
 
 
 def replace_partitions(batch: DataFrame, path: str, partition_cols: str | Sequence[str]) -> None:
     """Replace the partitions present in ``batch`` by its rows; other partitions stay."""
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(path))
+    (batch.hint("rebalance", *cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
