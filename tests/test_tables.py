@@ -85,3 +85,16 @@ def test_refresh_replaces_a_day_whose_scores_vanish(spark):
     refresh_daily_compliance(spark, corrected, path, first_day=target, last_day=target)
     assert target not in {str(r.day) for r in read_daily(spark, path).collect()}
     assert rows_of(read_daily(spark, path), DAILY) == rows_of(full_daily(corrected), DAILY)
+
+
+def test_partitioned_merge_writes_few_files(spark):
+    import glob
+
+    domain = spark.read.parquet(os.path.join(data_dir("sf0.001"), "flow_domain.parquet")).select(
+        *LATEST_COLUMNS
+    )
+    path = os.path.join(tempfile.mkdtemp(prefix="gridmargin-files-"), "latest")
+    merge_latest(spark, domain.repartition(8), path)
+    partitions = glob.glob(os.path.join(path, "day=*", "key_bucket=*"))
+    files = glob.glob(os.path.join(path, "day=*", "key_bucket=*", "*.parquet"))
+    assert partitions and len(files) <= 2 * len(partitions)
