@@ -97,3 +97,24 @@ def test_price_regions_follow_long_chains(spark):
     assert got["SE3"] == ("NO1", 3) and got["NO2"] == ("NO1", 3) and got["NO1"] == ("NO1", 3)
     assert got["DE_LU"] == ("DE_LU", 1)
     assert got["XX"] == ("XX", 1)
+
+
+def test_episodes_cross_midnight_and_skip_unscored_mtus(spark):
+    from gridmargin.plans.profiles import episodes
+
+    def at(day, hour):
+        return datetime(2025, 1, day, hour)
+
+    # Made-up scores for one zone: a run at the very start, a run over midnight with an
+    # unscored hour inside it, and a final run of one MTU.
+    scores = [(at(1, 0), 0.1), (at(1, 1), 0.2), (at(1, 2), 0.9),
+              (at(1, 22), 0.5), (at(1, 23), 0.4), (at(2, 1), 0.3),  # 02-01 00:00 has no score
+              (at(2, 2), 0.8), (at(3, 5), 0.6)]
+    df = spark.createDataFrame([(t, "DK1", r) for t, r in scores],
+                               "dateTimeUtc timestamp, biddingZoneFrom string, ratio double")
+    got = sorted((r.start_mtu, r.end_mtu, r.mtus, r.min_ratio) for r in episodes(df).collect())
+    assert got == [
+        (at(1, 0), at(1, 1), 2, 0.1),
+        (at(1, 22), at(2, 1), 3, 0.3),
+        (at(3, 5), at(3, 5), 1, 0.6),
+    ]
