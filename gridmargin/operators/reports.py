@@ -149,6 +149,31 @@ def band_distribution(scores: DataFrame, zones=("DK1", "DK2"), threshold: float
     )
 
 
+def rollup_rates(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD,
+                 datetime_col: str = "dateTimeUtc", zone_col: str = "biddingZoneFrom") -> DataFrame:
+    """Scored and compliant MTUs per (zone, month), per zone and in total, in one table.
+
+    ``level`` is ``zone_month``, ``zone`` or ``total``; the rolled-up keys are NULL.
+    """
+    per_mtu = scores.groupBy(zone_col, datetime_col).agg(
+        F.bool_or(compliance_flag("ratio", threshold)).alias("_ok")
+    ).withColumn("month", month_of(datetime_col))
+    rolled = per_mtu.rollup(zone_col, "month").agg(
+        F.count("*").alias("total_mtus"),
+        F.count_if("_ok").alias("compliant_mtus"),
+        F.grouping_id(zone_col, "month").alias("_gid"),
+    )
+    level = (
+        F.when(F.col("_gid") == 0, F.lit("zone_month"))
+        .when(F.col("_gid") == 1, F.lit("zone"))
+        .otherwise(F.lit("total"))
+    )
+    return rolled.select(
+        level.alias("level"), zone_col, "month", "total_mtus", "compliant_mtus",
+        (F.lit(100.0) * F.col("compliant_mtus") / F.col("total_mtus")).alias("pct"),
+    )
+
+
 def month_of(c: str = "dateTimeUtc") -> Column:
     """First day of the UTC calendar month."""
     return F.trunc(F.to_date(F.col(c)), "month")

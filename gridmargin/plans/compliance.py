@@ -25,6 +25,7 @@ from gridmargin.operators.reports import (
     day_of,
     month_of,
     percentage,
+    rollup_rates,
     threshold_sensitivity,
 )
 from gridmargin.operators.scope import (
@@ -406,24 +407,7 @@ def threshold_sensitivity_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 def compliance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compliant MTU counts by zone and month, with zone subtotals and a grand total."""
-    scores = acer_scores(spark, data_dir)
-    per_mtu = scores.groupBy("biddingZoneFrom", "dateTimeUtc").agg(
-        F.bool_or(F.col("ratio") >= F.lit(0.7)).alias("_ok")
-    ).withColumn("month", month_of())
-    rolled = per_mtu.rollup("biddingZoneFrom", "month").agg(
-        F.count("*").alias("total_mtus"),
-        F.count_if("_ok").alias("compliant_mtus"),
-        F.grouping_id("biddingZoneFrom", "month").alias("_gid"),
-    )
-    level = (
-        F.when(F.col("_gid") == 0, F.lit("zone_month"))
-        .when(F.col("_gid") == 1, F.lit("zone"))
-        .otherwise(F.lit("total"))
-    )
-    return rolled.select(
-        level.alias("level"), "biddingZoneFrom", "month", "total_mtus", "compliant_mtus",
-        (F.lit(100.0) * F.col("compliant_mtus") / F.col("total_mtus")).alias("pct"),
-    )
+    return rollup_rates(acer_scores(spark, data_dir))
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:

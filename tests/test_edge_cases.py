@@ -118,3 +118,25 @@ def test_episodes_cross_midnight_and_skip_unscored_mtus(spark):
         (at(1, 22), at(2, 1), 3, 0.3),
         (at(3, 5), at(3, 5), 1, 0.6),
     ]
+
+
+def test_rollup_levels(spark):
+    from gridmargin.operators.reports import compliance_rate, month_of, rollup_rates
+
+    # Made-up scores: DK1 in two months, DK2 in one.
+    scores = spark.createDataFrame(
+        [(datetime(2025, 1, 1), "DK1", 0.9), (datetime(2025, 2, 1), "DK1", 0.1),
+         (datetime(2025, 1, 2), "DK2", 0.8), (datetime(2025, 1, 3), "DK2", 0.75)],
+        "dateTimeUtc timestamp, biddingZoneFrom string, ratio double",
+    )
+    got = {(r.level, r.biddingZoneFrom, str(r.month) if r.month else None): (r.total_mtus, r.compliant_mtus)
+           for r in rollup_rates(scores).collect()}
+    assert got == {
+        ("zone_month", "DK1", "2025-01-01"): (1, 1), ("zone_month", "DK1", "2025-02-01"): (1, 0),
+        ("zone_month", "DK2", "2025-01-01"): (2, 2),
+        ("zone", "DK1", None): (2, 1), ("zone", "DK2", None): (2, 2),
+        ("total", None, None): (4, 3),
+    }
+    monthly = {(r.biddingZoneFrom, str(r.month)): r.pct
+               for r in compliance_rate(scores, by={"month": month_of()}).collect()}
+    assert monthly == {("DK1", "2025-01-01"): 100.0, ("DK1", "2025-02-01"): 0.0, ("DK2", "2025-01-01"): 100.0}
