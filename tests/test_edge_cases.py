@@ -140,3 +140,20 @@ def test_rollup_levels(spark):
     monthly = {(r.biddingZoneFrom, str(r.month)): r.pct
                for r in compliance_rate(scores, by={"month": month_of()}).collect()}
     assert monthly == {("DK1", "2025-01-01"): 100.0, ("DK1", "2025-02-01"): 0.0, ("DK2", "2025-01-01"): 100.0}
+
+
+def test_zone_spelling_report(spark):
+    from gridmargin.plans.domain import zone_code_anomalies
+
+    # Made-up zone spellings in both inputs.
+    domain = spark.createDataFrame([("DK1",), (" DK1",), ("dk1",), (None,), (" ",), ("DK1",)],
+                                   "biddingZoneFrom string")
+    spot = spark.createDataFrame([("SE4\t",), ("SE4",)], "MapCode string")
+    got = {(r.source, r.raw_value): (r.clean_value, r.rows) for r in zone_code_anomalies(domain, spot).collect()}
+    assert got == {
+        ("flow_domain", " DK1"): ("DK1", 1),
+        ("flow_domain", "dk1"): ("dk1", 1),
+        ("flow_domain", None): (None, 1),
+        ("flow_domain", " "): ("", 1),
+        ("day_ahead_price_raw", "SE4\t"): ("SE4", 1),
+    }
