@@ -157,3 +157,27 @@ def test_zone_spelling_report(spark):
         ("flow_domain", " "): ("", 1),
         ("day_ahead_price_raw", "SE4\t"): ("SE4", 1),
     }
+
+
+def test_price_conflicts_and_forecast_anomalies(spark):
+    from gridmargin.operators.interconnector import link_forecast_anomalies, load_link_domain
+    from gridmargin.operators.prices import parse_spot_prices, spot_price_conflicts
+
+    # Made-up spot lines: DK1 at 00:00 republished with another price, DK2 repeated with the same one.
+    raw = spark.createDataFrame(
+        [("a.csv", 2, "2025-01-01 00:00:00.000", "DK1", "10"), ("b.csv", 2, "2025-01-01 00:00:00.000", "DK1 ", "11"),
+         ("a.csv", 3, "2025-01-01 00:00:00.000", "DK2", "10"), ("b.csv", 3, "2025-01-01 00:00:00.000", "DK2", "10,0"),
+         ("b.csv", 4, "2025-01-01 00:00:00.000", "DK1", "n/e")],
+        "source_file string, line_no long, DateTimeUTC string, MapCode string, PricePerMWh string")
+    conflicts = [(r.zone, r.lines, r.prices, r.min_price, r.max_price)
+                 for r in spot_price_conflicts(parse_spot_prices(raw)).collect()]
+    assert conflicts == [("DK1", 2, 2, 10.0, 11.0)]
+
+    # Made-up study rows: hour 0 has two forecast rows with different flows, hour 1 none, hour 2 one.
+    link = spark.createDataFrame(
+        [(1, "2025-01-01T00:00:00Z", "DK1_GB_EXP", 5.0), (2, "2025-01-01T00:00:00Z", "DK1_GB_EXP", 6.0),
+         (3, "2025-01-01T01:00:00Z", "X DK1", 0.0), (4, "2025-01-01T02:00:00Z", "DK1_GB_EXP", 1.0)],
+        "id long, Datetime_UTC string, criticalBranch_name string, fRef double")
+    got = sorted((r.mtu.hour, r.forecast_rows, r.distinct_flows)
+                 for r in link_forecast_anomalies(load_link_domain(link)).collect())
+    assert got == [(0, 2, 2), (1, 0, 0)]
