@@ -181,3 +181,16 @@ def test_price_conflicts_and_forecast_anomalies(spark):
     got = sorted((r.mtu.hour, r.forecast_rows, r.distinct_flows)
                  for r in link_forecast_anomalies(load_link_domain(link)).collect())
     assert got == [(0, 2, 2), (1, 0, 0)]
+
+
+def test_pairwise_convergence_share(spark):
+    from gridmargin.operators.prices import price_convergence_share
+
+    # Made-up prices over three MTUs; SE4 is missing at the last one.
+    rows = [(datetime(2025, 1, 1, h), z, p) for h, prices in enumerate(
+        [{"DK1": 1.0, "DK2": 1.0, "SE4": 2.0}, {"DK1": 3.0, "DK2": 3.0, "SE4": 3.0}, {"DK1": 4.0, "DK2": 5.0}]
+    ) for z, p in prices.items()]
+    dedup = spark.createDataFrame(rows, "mtu timestamp, zone string, price double")
+    got = {(r.zone_a, r.zone_b): (r.both_priced, r.equal_mtus, r.share)
+           for r in price_convergence_share(dedup, ["SE4", "DK2", "DK1", "NO9"]).collect()}
+    assert got == {("DK1", "DK2"): (3, 2, 2 / 3), ("DK1", "SE4"): (2, 1, 0.5), ("DK2", "SE4"): (2, 1, 0.5)}
