@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridmargin.llm.staging import stage
 from gridmargin.session import fresh_table_path
@@ -28,7 +29,7 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def text_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """SHA-256 of texts with A-Z in lower case; null counts as empty."""
     for texts in batches:
@@ -36,7 +37,7 @@ def text_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
                        pa.string())
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def normalised(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """UTF-8 bytes of texts with A-Z in lower case; null counts as empty."""
     for texts in batches:

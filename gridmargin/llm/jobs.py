@@ -16,6 +16,7 @@ from gridmargin.llm import (
     exact_duplicates,
     language_id,
     license_scan,
+    near_duplicates,
     personal_data,
     sequence_packing,
     vector_search,
@@ -88,3 +89,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         joined(base).alias("base_labels"), joined(F.concat(base, F.col("notices.label"))).alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(
             F.coalesce(F.array_max("notices.containment"), F.lit(0.0))).alias("score"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their four-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), words=4)
