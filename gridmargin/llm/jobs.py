@@ -18,6 +18,7 @@ from gridmargin.llm import (
     license_scan,
     near_duplicates,
     personal_data,
+    repeated_passages,
     sequence_packing,
     vector_search,
 )
@@ -94,3 +95,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their four-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), words=4)
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte passages that earlier ones hold."""
+    left = repeated_passages.remove_repeated(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

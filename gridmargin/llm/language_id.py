@@ -67,7 +67,7 @@ class ContextTrees:
         self.languages = languages
         size = len(languages)
         contexts: list[dict[int, int]] = [{0: 0}]  # per length: context -> state
-        probability = [np.full((1, 256, size), 1 / 256)]
+        probability = [np.full((1, 256, size), 1 / 256, np.float32)]
         total = 1
         for length in range(ORDER + 1):
             code = gram & ((1 << 8 * (length + 1)) - 1)
@@ -76,7 +76,7 @@ class ContextTrees:
             enough = np.bincount(seen, n, len(known)) >= (least if length else 0)
             keep = enough[seen]
             row = (np.cumsum(enough) - 1)[seen[keep]]
-            counts = np.zeros((int(enough.sum()), 256, size))
+            counts = np.zeros((int(enough.sum()), 256, size), np.float32)
             np.add.at(counts, (row, byte[keep], lang[keep]), n[keep])
             known = known[enough]
             shorter = probability[-1]
@@ -87,7 +87,7 @@ class ContextTrees:
                 contexts.append(dict(zip(known.tolist(), range(total, total + len(known)))))
                 total += len(known)
             together = counts.sum(1, keepdims=True)
-            kinds = (counts > 0).sum(1, keepdims=True)
+            kinds = (counts > 0).sum(1, keepdims=True, dtype=np.float32)
             with np.errstate(invalid="ignore", divide="ignore"):
                 here = np.where(counts > 0, counts, kinds * shorter) / (together + kinds)
             here = np.where(together > 0, here, shorter)
