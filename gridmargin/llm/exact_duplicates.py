@@ -1,11 +1,11 @@
 """Exact de-duplication with keyed state that never expires.
 
 Rows arrive as a stream of fingerprints: digest, stable identifier and content
-locator.  The stream's state, kept on disk by RocksDB and under the shared
-checkpoint folder, holds for every digest ever seen the row that stays and
-the number of copies.  State updates are commutative, so each task combines
-its own rows before they are shuffled and a very frequent text costs no more
-than a rare one.
+locator.  The state is a table on shared disk with, for every digest ever
+seen, the row that stays and the number of copies.  Each micro-batch adds a
+folder with the digests it holds; readers combine all folders.  Updates are
+commutative, so each task combines its own rows before they are shuffled and
+a very frequent text costs no more than a rare one.
 
 A digest that occurs again is only a hint: the contents the locators point to
 are compared byte by byte, and texts that merely share a digest are told
@@ -18,17 +18,13 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmargin.llm.staging import stage
 from gridmargin.session import fresh_table_path
 
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 @F.arrow_udf(T.StringType())
 def text_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """SHA-256 of texts with A-Z in lower case; null counts as empty."""
@@ -47,36 +43,35 @@ def normalised(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def fingerprints(docs: DataFrame, digest_length: int = 64) -> DataFrame:
     """Rows (digest, doc_id, content_file, text_sha256) of documents."""
     return docs.select(
-        "doc_id", F.input_file_name().alias("content_file"), text_sha256(docs["text"]).alias("text_sha256")
+        F.col("doc_id").cast("long").alias("doc_id"), F.input_file_name().alias("content_file"), text_sha256(docs["text"]).alias("text_sha256")
     ).withColumn("digest", F.substring("text_sha256", 1, digest_length))
 
 
-def keep_state(spark, log: str, schema, files_per_batch: int = 1000) -> DataFrame:
-    """Run the stream over the fingerprint log; one row (digest, keep, group_size) per digest.
+def add_to_state(spark: SparkSession, log: str, schema: T.StructType, state: str, checkpoint: str,
+                 files_per_batch: int = 1000) -> None:
+    """Add the fingerprints that arrived in the folder ``log`` to the state table.
 
-    Every micro-batch writes the digests it changed to a folder of its own
-    number, so repeating one after a failure replaces its rows.
+    Every micro-batch writes a folder of its own number, so repeating one
+    after a failure replaces its rows and never counts them twice.
     """
-    changes = fresh_table_path(spark, "duplicate-state")
-    kept = F.max(F.struct("doc_id", "content_file")).alias("keep")
-    state = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(log)
-             .groupBy("digest").agg(kept, F.count("*").alias("group_size")))
-
     def write(batch: DataFrame, number: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/batch={number}")
-
-    before = spark.conf.get(STATE_STORE_CONF)
-    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
-    try:
-        query = (state.writeStream.outputMode("update").trigger(availableNow=True)
-                 .option("checkpointLocation", fresh_table_path(spark, "duplicate-checkpoint"))
-                 .foreachBatch(write).start())
-    finally:
-        spark.conf.set(STATE_STORE_CONF, before)
-    query.awaitTermination()
-    # Both values only ever grow, so the largest is the latest.
-    return spark.read.schema(state.schema).parquet(f"{changes}/batch=*").groupBy("digest").agg(
-        F.max("keep").alias("keep"), F.max("group_size").alias("group_size"))
+        _combined(batch.withColumn("keep", F.struct("doc_id", "content_file")).withColumn(
+            "group_size", F.lit(1))).write.mode("overwrite").parquet(f"{state}/batch={number}")
+
+    (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(log)
+     .writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint)
+     .foreachBatch(write).start().awaitTermination())
+
+
+def _combined(rows: DataFrame) -> DataFrame:
+    """One row per digest: the row with the largest id, and how many there are."""
+    return rows.groupBy("digest").agg(F.max("keep").alias("keep"), F.sum("group_size").alias("group_size"))
+
+
+def read_state(spark: SparkSession, state: str) -> DataFrame:
+    """The state table: ``digest``, ``keep`` (doc_id, content_file) and ``group_size``."""
+    return _combined(spark.read.schema(
+        "digest string, keep struct<doc_id:bigint,content_file:string>, group_size bigint").parquet(f"{state}/*"))
 
 
 def find_duplicates(docs: DataFrame, digest_length: int = 64) -> DataFrame:
@@ -93,7 +88,9 @@ def find_duplicates(docs: DataFrame, digest_length: int = 64) -> DataFrame:
     log = fresh_table_path(spark, "fingerprints")
     rows.write.parquet(log)
     seen = spark.read.schema(rows.schema).parquet(log)
-    members = stage(seen.join(keep_state(spark, log, rows.schema), "digest")
+    state = fresh_table_path(spark, "duplicate-state")
+    add_to_state(spark, log, rows.schema, state, fresh_table_path(spark, "duplicate-checkpoint"))
+    members = stage(seen.join(read_state(spark, state), "digest")
                     .select("digest", "doc_id", "text_sha256", "keep", "group_size"), "duplicate-members")
     found = members.select("doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", "text_sha256", "digest")
 
