@@ -29,7 +29,7 @@ LENGTH = 50
 RANKED = 25  # bytes a sampled position stands for
 CHOICE = LENGTH - RANKED + 1  # positions in a string that can be its sample
 _PART = 1 << 19  # bytes worked on at once
-_WINDOWS = 1 << 20  # suffixes sorted at once, but for larger groups
+_WINDOWS = 1 << 17  # suffixes sorted at once, but for larger groups
 
 _BYTE_CODES = np.random.default_rng(50).integers(1, 2 ** 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -62,12 +62,14 @@ def sample(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     if len(flat) < LENGTH:
         return tuple(np.empty(0, np.int64) for _ in range(4)) + (np.empty(0, np.uint64),)
     rank = _ranks(flat)
-    low, at, width = rank, np.arange(len(rank), dtype=np.int32), 1
+    # The upper half of the rank decides, then the place; both in one number.
+    half = np.uint64(32)
+    low, width = (rank >> half << half) | np.arange(len(rank), dtype=np.uint64), 1
     while width < CHOICE:
         step = min(width, CHOICE - width)
-        left = low[:-step] <= low[step:]
-        low, at = np.where(left, low[:-step], low[step:]), np.where(left, at[:-step], at[step:])
+        low = np.minimum(low[:-step], low[step:])
         width += step
+    at = (low & np.uint64(2 ** 32 - 1)).astype(np.int64)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(at)]
     starts = np.flatnonzero(np.arange(len(at)) + LENGTH <= offsets[1:][text])
     if not len(starts):
@@ -75,7 +77,7 @@ def sample(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     text, at = text[starts], at[starts]
     change = np.flatnonzero((at[1:] != at[:-1]) | (text[1:] != text[:-1])) + 1
     first, last = np.append(0, change), np.append(change, len(starts)) - 1
-    position = at[first].astype(np.int64)
+    position = at[first]
     return text[first], starts[first], starts[last], position, rank[position]
 
 
@@ -181,21 +183,24 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Remove stretches, which may overlap, from texts."""
     for texts, stretches in batches:
-        rows = []
-        for text, some in zip(texts, stretches.to_pylist()):
+        rows: list[tuple] = []
+        for text, some in zip(texts, stretches):
             data, parts, at, spans = (text.as_py() or "").encode(), [], 0, 0
-            for s in some or ():
-                if s["start"] > at or not spans:
-                    parts.append(data[at:s["start"]])
+            pairs = (x.to_pylist() for x in some.values.flatten()) if some.is_valid else ((), ())
+            for start, end in zip(*pairs):
+                if start > at or not spans:
+                    parts.append(data[at:start])
                     spans += 1
-                at = max(at, s["end"])
+                at = max(at, end)
             kept = b"".join([*parts, data[at:]])
-            rows.append({"n_bytes": len(data), "n_removed": len(data) - len(kept), "n_spans": spans, "kept": kept})
-        yield pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()),
-                                        ("n_spans", pa.int64()), ("kept", pa.binary())]))
+            rows.append((len(data), len(data) - len(kept), spans, kept))
+        columns = zip(*rows) if rows else [()] * 4
+        yield pa.StructArray.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+            ["n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeated(docs: DataFrame, blocks: int = 8) -> DataFrame:
+def remove_repeated(docs: DataFrame, blocks: int = 4) -> DataFrame:
     """Remove from each text what documents with a smaller ``doc_id`` hold too.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (stretches
