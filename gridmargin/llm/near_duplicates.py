@@ -8,9 +8,9 @@ rarest posting lists of each (prefix), and the other, longer lists are only
 looked up for pairs that met (skip).  Pairs with enough agreements are
 confirmed on their full shingle sets.
 
-Large groups of near copies are not compared pair by pair: their members are
-first linked to one document of each list, and afterwards only pairs that are
-not yet connected are compared.
+Large groups of near copies are not compared pair by pair.  First, documents
+that agree in several coordinates at once are linked to one of their kind;
+afterwards only pairs that are not yet connected are compared.
 """
 
 from __future__ import annotations
@@ -160,6 +160,22 @@ def _rarest_lists(signed: DataFrame, least_matches: int) -> DataFrame:
         "t.token", "doc_id")
 
 
+def _stars(signed: DataFrame, together: int = 4, groupings: int = 3) -> DataFrame:
+    """Pairs (a, b) of each document with one of those that agree with it in ``together`` coordinates.
+
+    The coordinates are grouped in several ways, and every group of documents
+    picks its own centre, so that a document gets many chances to be linked.
+    """
+    turns = np.random.default_rng(4).permuted(np.tile(np.arange(COORDINATES), (groupings, 1)), axis=1)
+    keys = [F.xxhash64(F.lit(i), *(F.element_at("signature", int(c) + 1) for c in group))
+            for i, group in enumerate(turns.reshape(-1, together))]
+    met = signed.select("doc_id", F.explode(F.array(*keys)).alias("key"))
+    centres = met.groupBy("key").agg(
+        F.min_by("doc_id", F.xxhash64("doc_id", "key")).alias("centre"), F.count("*").alias("n")).where("n > 1")
+    return met.join(centres, "key").where("doc_id <> centre").select(
+        F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
                     least_matches: int = LEAST_MATCHES) -> DataFrame:
     """Groups of documents linked by similar shingle sets.
@@ -179,9 +195,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     single = classes.select(F.col("first_id").alias("doc_id"), "signature")
     postings = stage(_rarest_lists(single, least_matches), "signature-postings")
 
-    hubs = postings.groupBy("token").agg(F.min("doc_id").alias("hub"))
-    starred = postings.join(hubs, "token").where("doc_id <> hub").select(
-        F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    starred = stage(_stars(single), "starred-pairs")
     links = _confirmed(docs, starred, single, words, percent, least_matches)
 
     joined = components(links)
