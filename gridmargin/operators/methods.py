@@ -28,7 +28,7 @@ from gridmargin.functions.columns import (
     trim_zone,
     zone_list,
 )
-from gridmargin.operators.scope import DEFAULT_THRESHOLD, DEFAULT_ZONES, compliance_flag
+from gridmargin.operators.scope import DEFAULT_THRESHOLD, DEFAULT_ZONES, compliance_flag, zone_in
 
 
 def worst_constraint_scores(rows: DataFrame, zones=None, tie_breakers: Sequence[str] = ("id",),
@@ -93,7 +93,7 @@ def cnec_hours_scores(rows: DataFrame, zones=DEFAULT_ZONES, threshold: float = D
     require_columns(rows, [datetime_col, zone_col, cnec_col, ratio_col, *keys])
     ratio = nan_to_null(ratio_col)
     valid = rows.where(
-        F.col(zone_col).isin(list(zone_list(zones)))
+        zone_in(F.col(zone_col), zones)
         & F.col(datetime_col).isNotNull() & F.col(cnec_col).isNotNull() & ratio.isNotNull()
     )
     group = [*keys, zone_col, datetime_col]
@@ -125,7 +125,7 @@ def market_weighted_scores(rows: DataFrame, zones=DEFAULT_ZONES,
     require_columns(rows, [datetime_col, zone_col, cnec_col, ratio_col, "ram", "aac"])
     ratio = nan_to_null(ratio_col)
     valid = rows.where(
-        F.col(zone_col).isin(list(zone_list(zones)))
+        zone_in(F.col(zone_col), zones)
         & F.col(datetime_col).isNotNull() & F.col(cnec_col).isNotNull() & ratio.isNotNull()
     )
     weight = null_as_zero("ram") + null_as_zero("aac")

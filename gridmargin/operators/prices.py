@@ -33,14 +33,24 @@ DEFAULT_BORDERS = (
 )
 
 
+# Column names in published price files and the names used here.
+PUBLISHED_NAMES = {
+    "DateTime(UTC)": "DateTimeUTC",
+    "Price[Currency/MWh]": "PricePerMWh",
+    "UpdateTime(UTC)": "UpdateTimeUTC",
+}
+
+
 def parse_spot_prices(raw: DataFrame) -> DataFrame:
     """Typed spot rows from raw text lines; no line is dropped.
 
     ``mtu`` and ``update_time`` parse ``DateTimeUTC`` and ``UpdateTimeUTC``
     (text without an offset is UTC).  ``price`` and ``sequence`` accept a
     decimal comma; anything but a plain number is NULL.  ``MapCode`` stays
-    untrimmed.
+    untrimmed.  Columns may carry their published names, such as
+    ``DateTime(UTC)``.
     """
+    raw = raw.withColumnsRenamed(PUBLISHED_NAMES)
     require_columns(raw, ["source_file", "line_no", "DateTimeUTC", "MapCode", "PricePerMWh"])
 
     def optional(name: str, convert) -> Column:
@@ -174,32 +184,21 @@ def _zone_price_maps(dedup: DataFrame) -> DataFrame:
     )
 
 
-def price_convergence_share(dedup: DataFrame, zones: Sequence[str]) -> DataFrame:
+def price_convergence_share(dedup: DataFrame, zones: Sequence[str] | None = None) -> DataFrame:
     """For each zone pair, MTUs with both prices and MTUs with equal prices.
 
-    Each MTU becomes one row holding its zone prices; per pair the counts are
-    plain sums over those rows, so pairs are never materialised per MTU.
-    ``zones`` is the (small) list of zone codes to pair.
+    Each MTU's prices (at most one per bidding zone) are paired in zone order
+    and counted per pair before the shuffle.  ``zones`` limits the zones
+    paired.  Fewer than two zones give no rows.
     """
-    zones = sorted(set(zones))
-    pairs = [(a, b) for i, a in enumerate(zones) for b in zones[i + 1:]]
-    per_mtu = _zone_price_maps(dedup)
-    m = F.col("prices")
-    sums = []
-    for k, (a, b) in enumerate(pairs):
-        pa, pb = F.element_at(m, F.lit(a)), F.element_at(m, F.lit(b))
-        both = pa.isNotNull() & pb.isNotNull()
-        sums.append(F.count_if(both).alias(f"_b{k}"))
-        sums.append(F.count_if(both & (pa == pb)).alias(f"_e{k}"))
-    totals = per_mtu.agg(*sums) if sums else per_mtu.limit(0)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("zone_a"), F.lit(b).alias("zone_b"),
-                 F.col(f"_b{k}").alias("both_priced"), F.col(f"_e{k}").alias("equal_mtus"))
-        for k, (a, b) in enumerate(pairs)
-    ])).alias("_p")
-    out = totals.select(rows).select("_p.*").where(F.col("both_priced") > 0)
-    return out.withColumn("share", F.col("equal_mtus") / F.col("both_priced"))
-
+    if zones is not None:
+        dedup = dedup.where(F.col("zone").isin(list(zones)))
+    priced = dedup.groupBy("mtu").agg(F.sort_array(F.collect_list(F.struct("zone", "price"))).alias("_p"))
+    first = priced.select("_p", F.posexplode("_p").alias("_i", "_a"))
+    pairs = first.select("_a", F.explode(F.slice("_p", F.col("_i") + 2, F.size("_p"))).alias("_b"))
+    return pairs.groupBy(F.col("_a.zone").alias("zone_a"), F.col("_b.zone").alias("zone_b")).agg(
+        F.count("*").alias("both_priced"), F.count_if(F.col("_a.price") == F.col("_b.price")).alias("equal_mtus"),
+    ).withColumn("share", F.col("equal_mtus") / F.col("both_priced"))
 
 def price_coupling_clusters(dedup: DataFrame,
                             borders: Sequence[tuple[str, str]] = DEFAULT_BORDERS) -> DataFrame:

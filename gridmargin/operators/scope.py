@@ -14,6 +14,7 @@ from gridmargin.functions.columns import (
     nan_to_null,
     null_as_zero,
     require_columns,
+    zone_list,
 )
 
 STUDY_TSO = "DK_TSO"
@@ -46,7 +47,8 @@ def non_redundant(rows: DataFrame) -> DataFrame:
 
 
 def zone_in(zone: Column, zones) -> Column:
-    return zone.isin(list(zones))
+    """Whether a zone is one of ``zones``: a list, a comma-separated string, or None for the default."""
+    return zone.isin(zone_list(DEFAULT_ZONES if zones is None else zones))
 
 
 def compliance_flag(ratio: str | Column = "ratio", threshold: float = DEFAULT_THRESHOLD) -> Column:

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridmargin.functions.columns import nan_to_null, strip_space, trim_zone, zone_list
 from gridmargin.operators.methods import worst_constraint_scores
@@ -21,7 +22,7 @@ from gridmargin.operators.scope import DEFAULT_ZONES, study_scope
 from gridmargin.plans.compliance import DAILY_COMPLIANCE_SQL, load_domain
 from gridmargin.session import fresh_table_path, use_utc
 from gridmargin.sources.files import read_table, scan_domain, table_path, write_table
-from gridmargin.sources.sinks import merge_partitions
+from gridmargin.sources.sinks import add_batch, read_batches, read_or_empty
 
 NATURAL_KEY = ("dateTimeUtc", "tso", "cnecName", "contName", "direction")
 
@@ -155,31 +156,15 @@ def latest_versions(rows: DataFrame, key: Sequence[str] = NATURAL_KEY) -> DataFr
     return best.select(*key, "_v.*")
 
 
-# Buckets of the natural key inside each day of the current-version table.
-LATEST_KEY_BUCKETS = 16
+def merge_latest(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """Add a batch to the current-version table at ``path`` and return the table.
 
-
-def _latest_partitions(df: DataFrame, buckets: int) -> DataFrame:
-    key_hash = F.xxhash64(*[F.col(c) for c in NATURAL_KEY if c != "dateTimeUtc"])
-    return df.withColumns({"day": day_of(), "key_bucket": F.pmod(key_hash, F.lit(buckets))})
-
-
-def merge_latest(spark: SparkSession, batch: DataFrame, path: str,
-                 buckets: int = LATEST_KEY_BUCKETS) -> DataFrame:
-    """Merge a batch into the current-version table at ``path``.
-
-    The table is partitioned by UTC day and a hash bucket of the rest of the
-    natural key, so a republication for an old MTU rewrites one bucket of one
-    day, not the whole day.  Re-applying a batch, or applying batches in any
-    order, gives the same table: keeping the latest version is idempotent and
-    order-free.
+    Re-applying a batch, or applying batches in any order, gives the same
+    table: keeping the latest version is idempotent and order-free.
     """
-    incoming = _latest_partitions(latest_versions(batch), buckets)
-    merge_partitions(
-        spark, incoming, path, ["day", "key_bucket"],
-        lambda rows: _latest_partitions(latest_versions(rows.drop("day", "key_bucket")), buckets),
-    )
-    return spark.read.parquet(path).drop("day", "key_bucket")
+    incoming = latest_versions(batch)
+    add_batch(incoming, path)
+    return latest_versions(read_batches(spark, path, incoming.schema))
 
 
 def zone_code_anomalies(domain: DataFrame, spot_raw: DataFrame) -> DataFrame:
@@ -233,7 +218,13 @@ def refresh_daily_compliance(spark: SparkSession, domain: DataFrame, path: str,
         days = spark.range(1).select(F.explode(F.sequence(
             F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))).alias("day"))
     else:
-        days = rows.where(F.col("dateTimeUtc").isNotNull()).select(day_of().alias("day")).distinct()
+        # Days whose rows were all withdrawn are in the table only.
+        old = read_or_empty(spark, path, T.StructType().add("total_mtus", "long").add("day", "date")).select("day")
+        if first_day is not None:
+            old = old.where(F.col("day") >= F.to_date(F.lit(first_day)))
+        if last_day is not None:
+            old = old.where(F.col("day") <= F.to_date(F.lit(last_day)))
+        days = rows.where(F.col("dateTimeUtc").isNotNull()).select(day_of().alias("day")).union(old).distinct()
     grid = days.select("day", F.explode(F.array(*[F.lit(z) for z in zone_list(zones)])).alias("biddingZoneFrom"))
     table = grid.join(daily, ["biddingZoneFrom", "day"], "left").select(
         "biddingZoneFrom",

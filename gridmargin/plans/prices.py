@@ -249,7 +249,9 @@ def filtered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = non_redundant(study_scope(load_domain(spark, data_dir))).select(
         "id", "dateTimeUtc", "biddingZoneFrom", "cnecName", "ratio"
     )
-    return exclude_converged(rows, converged(spark, data_dir))
+    # Written first, so that its true, small size is known to the join.
+    known = write_table(converged(spark, data_dir), fresh_table_path(spark, "converged_mtus"))
+    return exclude_converged(rows, known)
 
 
 def price_convergence_filtered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,17 +289,14 @@ def price_convergence_compliance_rate(spark: SparkSession, data_dir: str) -> Dat
     zone) and the per-zone rate table.
     """
     conv_path = fresh_table_path(spark, "converged_mtus")
-    write_table(converged(spark, data_dir), conv_path, partition_by=["assessed_zone"])
-    scores = exclude_converged_scores(non_redundant_scores(spark, data_dir),
-                                      spark.read.parquet(conv_path))
+    known = write_table(converged(spark, data_dir), conv_path, partition_by=["assessed_zone"])
+    scores = exclude_converged_scores(non_redundant_scores(spark, data_dir), known)
     return write_table(compliance_rate(scores), fresh_table_path(spark, "price_convergence_rate"))
 
 
 def price_convergence_share_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each pair of zones had exactly equal prices when both were priced."""
-    dedup = dedup_spot(spark, data_dir)
-    zones = [r.zone for r in dedup.select("zone").distinct().collect()]  # zone codes only
-    return price_convergence_share(dedup, zones)
+    return price_convergence_share(dedup_spot(spark, data_dir))
 
 
 def price_coupling_cluster_table(spark: SparkSession, data_dir: str) -> DataFrame:

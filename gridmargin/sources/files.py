@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _list_files(spark: SparkSession, path: str, glob: str) -> list[str]:
+def _list_files(spark: SparkSession, path: str | list[str], glob: str) -> list[str]:
     """Top-level files of a folder (or the file itself) matching a glob.
 
     Uses the binary-file source for listing only; its content column is
@@ -65,15 +65,16 @@ DOMAIN_TIMESTAMP_COLUMNS = ("dateTimeUtc", "publicationTimeUtc")
 NANOS_AS_LONG_CONF = "spark.sql.legacy.parquet.nanosAsLong"
 
 
-def _scan_parquet_folder(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+def _scan_parquet_folder(spark: SparkSession, path: str | list[str], schema: T.StructType | None) -> DataFrame:
+    paths = [path] if isinstance(path, str) else path
     reader = (
         spark.read.option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "false")
     )
     if schema is not None:
-        return reader.schema(schema).parquet(path)
+        return reader.schema(schema).parquet(*paths)
     try:
-        return reader.option("mergeSchema", "true").parquet(path)
+        return reader.option("mergeSchema", "true").parquet(*paths)
     except Exception as exc:  # analysis or merge failure raised from the JVM
         text = str(exc)
         if "UNABLE_TO_INFER_SCHEMA" in text or "PATH_NOT_FOUND" in text:
@@ -89,9 +90,9 @@ def _scan_parquet_folder(spark: SparkSession, path: str, schema: T.StructType |
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def scan_domain(spark: SparkSession, path: str, schema: T.StructType | None = None,
+def scan_domain(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None,
                 timestamp_columns: tuple[str, ...] = DOMAIN_TIMESTAMP_COLUMNS) -> DataFrame:
-    """Read every top-level Parquet file of a folder into one domain table.
+    """Read every top-level Parquet file of a folder, or the listed files, into one domain table.
 
     Files are aligned by column name: a column missing from a file is NULL in
     its rows, and a numeric column whose type differs between files takes the
@@ -205,7 +206,8 @@ def scan_spot_folder(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def scan_link_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the interconnector study file (comma-separated, with a header).
 
-    Values are read as text and converted by name: ``id`` to bigint and the
+    A file without an ``id`` gets one number per row.  Values are read as text
+    and converted by name: ``id`` to bigint and the
     capacity and distribution-factor columns to double (bad values NULL).
     ``Datetime_UTC`` stays text; ``load_link_domain`` parses it.
     """
@@ -214,6 +216,8 @@ def scan_link_csv(spark: SparkSession, path: str) -> DataFrame:
     conversions: dict[str, Column] = {}
     if "id" in raw.columns:
         conversions["id"] = F.col("id").try_cast("bigint")
+    else:
+        conversions["id"] = F.monotonically_increasing_id()
     for c in LINK_NUMERIC_COLUMNS:
         if c in raw.columns:
             conversions[c] = coerce_number(c)
@@ -232,4 +236,5 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     else:
         writer = df.write.mode(mode)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    columns = [c for c in df.columns if c not in (partition_by or [])] + (partition_by or [])
+    return df.sparkSession.read.schema(df.select(*columns).schema).parquet(path)

@@ -1,69 +1,62 @@
-"""Partition-level merges into Parquet tables.
-
-Without a transactional table format, a table is kept current by merging a
-batch into only the partitions it touches: those partitions are read, unioned
-with the batch, reduced by a caller-supplied rule and written back with
-dynamic partition overwrite.  Spark stages the new files and swaps whole
-partitions at commit, so the read of the old partitions finishes before they
-are replaced.
-
-When the reduce rule is idempotent and order-free (keep one copy, keep the
-latest version, keep the minimum), applying a batch twice or batches in any
-order gives the same table.  That is what lets streaming jobs replay a
-micro-batch after a failure without doubling anything.
+"""Maintained tables that only ever grow by whole batches.
+
+Every batch writes its rows to a folder of its own, named by where it comes
+from and its number.  Nothing that was committed is read, changed or deleted,
+so a stop at any moment loses nothing, a repeated batch replaces only its own
+folder, and a batch costs the same however large the table is.
+
+Readers combine all folders with the table's rule (keep one copy, keep the
+latest version, keep the lowest ratio).  The rule must give the same result
+for batches in any order and applied any number of times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 Reducer = Callable[[DataFrame], DataFrame]
 
 
-def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The table at ``path``, or None when nothing was written there yet.
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id a streaming query keeps over restarts, from its checkpoint folder."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first().value)["id"]
+
+
+def add_batch(rows: DataFrame, path: str, source: str | None = None, number: int = 0) -> None:
+    """Write a batch's rows to its folder of the table at ``path``.
 
-    With a ``schema`` the partition column keeps its declared type instead of
-    one inferred from folder names.
+    A batch without a ``source`` is a new one each time.  Rows are spread over
+    a few well-sized files.
     """
-    reader = spark.read if schema is None else spark.read.schema(schema)
+    (rows.hint("rebalance").write.mode("overwrite")
+     .parquet(f"{path.rstrip('/')}/source={source or uuid.uuid4().hex}/batch={number}"))
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of all batches; none when nothing was written yet."""
+    return read_or_empty(spark, path, schema, recursiveFileLookup="true")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
+    """The table at ``path``, without rows when nothing was written there yet."""
     try:
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def merge_partitions(spark: SparkSession, batch: DataFrame, path: str,
-                     partition_cols: str | Sequence[str], reduce: Reducer) -> None:
-    """Merge ``batch`` (which carries the partition columns) into the table at ``path``.
+def compact(spark: SparkSession, path: str, new_path: str, schema: T.StructType, reduce: Reducer) -> None:
+    """Write the combined rows of the table at ``path`` as one batch of a new table.
 
-    ``reduce`` maps the union of old and new rows of the touched partitions
-    to the rows to keep; it must return the partition columns unchanged.
-    NULL partition values are matched null-safely.
+    The old table stays as it is; readers and streams move to the new one
+    when this returns.
     """
-    cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    current = read_if_exists(spark, path, batch.schema)
-    if current is None:
-        merged = reduce(batch)
-    else:
-        touched = batch.select(*cols).distinct()
-        cond = None
-        for c in cols:
-            part = current[c].eqNullSafe(touched[c])
-            cond = part if cond is None else cond & part
-        old = current.join(touched, cond, "left_semi")
-        merged = reduce(old.unionByName(batch.select(*old.columns)))
-    # Rebalance by the partition columns so each partition gets a few well-sized
-    # files (adaptive execution splits big ones) instead of one file per task.
-    (merged.hint("rebalance", *cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
-
-
-def replace_partitions(batch: DataFrame, path: str, partition_cols: str | Sequence[str]) -> None:
-    """Replace the partitions present in ``batch`` by its rows; other partitions stay."""
-    cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    (batch.hint("rebalance", *cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
+    add_batch(reduce(read_batches(spark, path, schema)), new_path, "compacted")

@@ -1,18 +1,18 @@
 """Structured Streaming jobs over files as they land.
 
-Every job reads a folder (or glob) of files with the file stream source,
-which records in its checkpoint which files it has taken, and handles each
-micro-batch with ``foreachBatch``.  A batch is merged into partitioned
-Parquet tables (by MTU day, publication day, key bucket or file) with an
-idempotent, order-free rule (keep one copy, keep the latest version, keep the
-lowest ratio), so:
+Every job streams the paths of new files, which Spark records in the job's
+checkpoint, and reads the files of a micro-batch with the batch readers, so
+files whose columns differ are aligned alike.  A batch adds its reduced rows
+to the job's table as a folder of its own; the table is read through an
+order-free rule (keep one copy, keep the latest version, keep the lowest
+ratio), so:
 
 * a stop at any point loses nothing: untaken files are taken on restart;
 * a batch replayed after a failure changes nothing;
-* late rows, of any age, are merged into their day; none is dropped, so no
-  watermark is needed and no state is kept in Spark beyond file progress.
+* late rows, of any age, count; none is dropped, so no watermark is needed
+  and no state is kept in Spark beyond file progress;
+* a batch never reads the table.
 
-Per batch, only the partitions the batch touches are read and rewritten.
 The jobs run with ``Trigger.AvailableNow`` (take everything there, then
 stop); the same functions run continuously with a processing-time trigger.
 """
@@ -26,31 +26,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmargin.operators.methods import worst_constraint_scores
-from gridmargin.operators.prices import (
-    DEFAULT_CONVERGENCE_RULES,
-    converged_mtus,
-    parse_spot_prices,
-    valid_prices,
-)
-from gridmargin.operators.reports import compliance_rate, day_of, percentage
+from gridmargin.operators.prices import converged_mtus, parse_spot_prices, valid_prices
+from gridmargin.operators.reports import compliance_rate
 from gridmargin.operators.scope import DEFAULT_ZONES, study_scope
-from gridmargin.plans.domain import DEDUPED_COLUMNS, merge_latest
+from gridmargin.plans.domain import DEDUPED_COLUMNS, dedupe_records, latest_versions
 from gridmargin.session import checkpoint_dir, fresh_table_path, use_utc
-from gridmargin.sources.files import scan_spot_folder, table_path
-from gridmargin.sources.sinks import merge_partitions, replace_partitions
+from gridmargin.sources.files import scan_domain, scan_spot_folder, table_path
+from gridmargin.sources.sinks import Reducer, add_batch, query_id, read_batches
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType,
-                max_files_per_trigger: int | None = None, file_format: str = "parquet") -> DataFrame:
-    """A stream of the rows of the files under ``path`` (a folder or a glob)."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
-
-
 def run_until_caught_up(stream: DataFrame, handler: BatchHandler, checkpoint: str) -> None:
     """Process every file available now, then stop; progress is kept in ``checkpoint``."""
     query = (
@@ -68,224 +54,155 @@ def stream_glob(path: str) -> str:
     return f"{head}/{{{last}}}"
 
 
-# ---------------------------------------------------------------------------
-# Batch handlers.
-# ---------------------------------------------------------------------------
+LISTING = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType()),
+])
 
 
-def dedupe_by_key_handler(spark: SparkSession, table: str, key: list[str], partition_col: str,
-                          partition_expr, transform=None) -> BatchHandler:
-    """Append new rows to a table, keeping one row per key across all batches."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform else batch
-        rows = rows.withColumn(partition_col, partition_expr)
-        merge_partitions(spark, rows, table, partition_col,
-                         lambda df: df.dropDuplicates(key))
-    return handle
+def aligned(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows with the columns of ``schema``: missing ones are NULL, others take its types."""
+    return rows.select(*(
+        (F.col(f"`{f.name}`") if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema))
 
 
-def latest_domain_handler(spark: SparkSession, table: str) -> BatchHandler:
+def batch_adder(spark: SparkSession, table: str, read: Callable[[list[str]], DataFrame], rule: Reducer,
+                source: Callable[[], str]) -> BatchHandler:
+    """Read the files of a micro-batch, reduce their rows by the table's rule and add them to it."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, batch, table)
+        files = [r.path for r in batch.select("path").collect()]  # paths of this batch only
+        if files:
+            add_batch(rule(read(files)), table, source(), batch_id)
     return handle
 
 
-def _score_rows(rows: DataFrame) -> DataFrame:
-    return worst_constraint_scores(rows, zones=None, trim=False, carry=("id",))
+def maintain(spark: SparkSession, folder: str, table: str, checkpoint: str, read: Callable[[list[str]], DataFrame],
+             rule: Reducer, schema: T.StructType, max_files_per_trigger: int | None = None,
+             glob: str = "*.parquet") -> DataFrame:
+    """Add the files that landed in ``folder`` to ``table`` and return the combined table.
 
+    ``read`` turns paths into rows of ``schema``; ``rule`` reduces them.
+    """
+    reader = spark.readStream.format("binaryFile").schema(LISTING).option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    run_until_caught_up(reader.load(folder).select("path"),
+                        batch_adder(spark, table, read, rule, lambda: query_id(spark, checkpoint)), checkpoint)
+    return rule(read_batches(spark, table, rule(spark.createDataFrame([], schema)).schema))
 
-def acer_scores_handler(spark: SparkSession, scores_table: str, daily_table: str | None = None,
-                        rate_table: str | None = None, zones=DEFAULT_ZONES) -> BatchHandler:
-    """Keep worst-constraint scores current; optionally daily counts and per-zone rates.
 
-    The stored score of a (zone, MTU) is the minimum of ``(ratio, id, name)``
-    over every row seen so far, so a late row that is worse replaces it and
-    a replayed batch changes nothing.  Daily counts are recomputed from the
-    stored scores of the touched days only; the per-zone rate sums the small
-    daily table (one row per zone and day).
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = worst_constraint_scores(study_scope(batch), zones=zones, carry=("id",))
-        partial = partial.withColumn("day", day_of()).persist()
-        merge_partitions(spark, partial, scores_table, "day",
-                         lambda df: _score_rows(df.drop("day")).withColumn("day", day_of()))
-        days = partial.select("day").distinct().persist()
-        partial.unpersist()
-        if daily_table is None:
-            return
-        scores = spark.read.parquet(scores_table).join(days, "day", "left_semi")
-        daily = compliance_rate(scores, by={"day": F.col("day")}).select(
-            "biddingZoneFrom", "total_mtus", "compliant_mtus", "day"
-        )
-        replace_partitions(daily, daily_table, "day")
-        if rate_table is not None:
-            per_zone = spark.read.parquet(daily_table).groupBy("biddingZoneFrom").agg(
-                F.sum("total_mtus").alias("total_mtus"),
-                F.sum("compliant_mtus").alias("compliant_mtus"),
-            )
-            per_zone.write.mode("overwrite").parquet(rate_table)
-        days.unpersist()
-    return handle
+# ---------------------------------------------------------------------------
+# Rules: applied to a batch and to the whole table alike.
+# ---------------------------------------------------------------------------
 
 
-def price_convergence_handler(spark: SparkSession, dedup_table: str, status_table: str,
-                              rules=None) -> BatchHandler:
-    """Keep the first valid price per (MTU, zone) and the convergence status of touched days.
+def lowest_scores(rows: DataFrame) -> DataFrame:
+    """The worst constraint of each (zone, MTU): the minimum of ratio, id and name."""
+    return worst_constraint_scores(rows, zones=None, trim=False, carry=("id",))
 
-    The status table holds, per day, one row per (assessed zone, MTU) having
-    any member price, with a ``converged`` flag, so a day's partition is
-    always rewritten whole when its prices change.
-    """
-    rules = rules or DEFAULT_CONVERGENCE_RULES
-    members = sorted({z for zs in rules.values() for z in zs})
 
-    def first_lines(df: DataFrame) -> DataFrame:
-        best = df.groupBy("mtu", "zone", "day").agg(
-            F.min(F.struct("source_file", "line_no", "price")).alias("_f")
-        )
-        return best.select("mtu", "zone", "_f.price", "_f.source_file", "_f.line_no", "day")
+def first_prices(prices: DataFrame) -> DataFrame:
+    """The first valid price of each (MTU, zone) by file name, then line."""
+    best = prices.groupBy("mtu", "zone").agg(F.min(F.struct("source_file", "line_no", "price")).alias("_f"))
+    return best.select("mtu", "zone", "_f.price", "_f.source_file", "_f.line_no")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        prices = valid_prices(parse_spot_prices(batch)).select(
-            "mtu", "zone", "price", "source_file", "line_no"
-        ).withColumn("day", F.to_date("mtu"))
-        merge_partitions(spark, first_lines(prices), dedup_table, "day", first_lines)
-        days = prices.select("day").distinct()
-        dedup = spark.read.parquet(dedup_table).join(days, "day", "left_semi")
-        candidates = dedup.where(F.col("zone").isin(members)).select("mtu").distinct()
-        conv = converged_mtus(dedup, rules).withColumn("converged", F.lit(True))
-        status = candidates.select(
-            "mtu", F.explode(F.array(*[F.lit(a) for a in rules])).alias("assessed_zone")
-        ).join(conv, ["assessed_zone", "mtu"], "left").select(
-            "assessed_zone", "mtu", F.coalesce("converged", F.lit(False)).alias("converged"),
-            F.to_date("mtu").alias("day"),
-        )
-        replace_partitions(status, status_table, "day")
-        batch.unpersist()
-    return handle
+
+def one_line_each(lines: DataFrame) -> DataFrame:
+    return lines.dropDuplicates(["source_file", "line_no"])
 
 
 # ---------------------------------------------------------------------------
 # Jobs over the input tables of a data folder.
 # ---------------------------------------------------------------------------
 
+SPOT_COLUMNS = ("source_file", "line_no", "mtu", "MapCode", "price", "update_time", "sequence")
+
 
-def _stream_locations(spark: SparkSession, name: str) -> tuple[str, str]:
+def _locations(spark: SparkSession, name: str, table: str | None, checkpoint: str | None) -> tuple[str, str]:
     run = fresh_table_path(spark, name)
-    return run, checkpoint_dir(spark) + "/streams/" + run.rsplit("/", 2)[-2] + "/" + run.rsplit("/", 1)[-1]
+    return table or run, checkpoint or f"{checkpoint_dir(spark)}/streams/{name}/{run.rsplit('/', 1)[-1]}"
+
+
+def _domain_job(spark: SparkSession, data_dir: str, source: str | None, name: str, table: str | None,
+                checkpoint: str | None, limit: int | None, rule: Reducer,
+                prepare: Reducer = lambda rows: rows) -> DataFrame:
+    """A table over domain files, which may lack columns or differ in numeric types."""
+    use_utc(spark)
+    path = source or stream_glob(table_path(data_dir, "flow_domain"))
+    schema = scan_domain(spark, path).schema
+    table, checkpoint = _locations(spark, name, table, checkpoint)
+    return maintain(spark, path, table, checkpoint,
+                    lambda files: prepare(aligned(scan_domain(spark, files), schema)), rule,
+                    prepare(spark.createDataFrame([], schema)).schema, limit)
 
 
-def _source(spark: SparkSession, data_dir: str, name: str, source: str | None):
+def _spot_job(spark: SparkSession, data_dir: str, source: str | None, name: str, table: str | None,
+              checkpoint: str | None, limit: int | None, rule: Reducer, prepare: Reducer) -> DataFrame:
+    """A table over files of raw spot price lines."""
     use_utc(spark)
-    path = source or stream_glob(table_path(data_dir, name))
-    return path, spark.read.parquet(path).schema
+    path = source or stream_glob(table_path(data_dir, "day_ahead_price_raw"))
+    schema = spark.read.parquet(path).schema
+    table, checkpoint = _locations(spark, name, table, checkpoint)
+    return maintain(spark, path, table, checkpoint,
+                    lambda files: prepare(spark.read.schema(schema).parquet(*files)), rule,
+                    prepare(spark.createDataFrame([], schema)).schema, limit)
 
 
 def incremental_flow_domain_ingest(spark: SparkSession, data_dir: str, source: str | None = None,
                                    table: str | None = None, checkpoint: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest domain files as they arrive into the de-duplicated domain table (one row per id)."""
-    path, schema = _source(spark, data_dir, "flow_domain", source)
-    default_table, default_ckpt = _stream_locations(spark, "flow_domain_ingested")
-    table, checkpoint = table or default_table, checkpoint or default_ckpt
-    # Copies of a record share its publication time, so partitioning by
-    # publication day keeps every copy in one partition, and a batch of newly
-    # published files touches only the latest days.
-    handler = dedupe_by_key_handler(spark, table, ["id"], "publication_day",
-                                    F.to_date("publicationTimeUtc"))
-    run_until_caught_up(file_stream(spark, path, schema, max_files_per_trigger), handler, checkpoint)
-    return spark.read.parquet(table).select(*DEDUPED_COLUMNS)
+    return _domain_job(spark, data_dir, source, "flow_domain_ingested", table, checkpoint,
+                       max_files_per_trigger, dedupe_records).select(*DEDUPED_COLUMNS)
 
 
 def incremental_spot_price_ingest(spark: SparkSession, data_dir: str, source: str | None = None,
                                   table: str | None = None, checkpoint: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Add landed spot price lines to the typed spot table, one row per (file, line)."""
-    path, schema = _source(spark, data_dir, "day_ahead_price_raw", source)
-    default_table, default_ckpt = _stream_locations(spark, "spot_prices_ingested")
-    table, checkpoint = table or default_table, checkpoint or default_ckpt
-    handler = dedupe_by_key_handler(spark, table, ["source_file", "line_no"], "file",
-                                    F.col("source_file"), transform=parse_spot_prices)
-    run_until_caught_up(file_stream(spark, path, schema, max_files_per_trigger), handler, checkpoint)
-    return spark.read.parquet(table).select(
-        "source_file", "line_no", "mtu", "MapCode", "price", "update_time", "sequence"
-    )
+    return _spot_job(spark, data_dir, source, "spot_prices_ingested", table, checkpoint,
+                     max_files_per_trigger, one_line_each, parse_spot_prices).select(*SPOT_COLUMNS)
+
+
+def _scored_domain(rows: DataFrame) -> DataFrame:
+    return worst_constraint_scores(study_scope(rows), zones=DEFAULT_ZONES, carry=("id",))
 
 
 def streaming_acer_scores(spark: SparkSession, data_dir: str, source: str | None = None,
                           table: str | None = None, checkpoint: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Worst-constraint scores of DK1 and DK2 kept current as domain rows arrive."""
-    path, schema = _source(spark, data_dir, "flow_domain", source)
-    default_table, default_ckpt = _stream_locations(spark, "acer_scores_stream")
-    table, checkpoint = table or default_table, checkpoint or default_ckpt
-    handler = acer_scores_handler(spark, table)
-    run_until_caught_up(file_stream(spark, path, schema, max_files_per_trigger), handler, checkpoint)
-    return spark.read.parquet(table).select(
-        "dateTimeUtc", "biddingZoneFrom", "cnecName", "worst_cnec", "ratio"
-    )
+    return _domain_job(spark, data_dir, source, "acer_scores_stream", table, checkpoint,
+                       max_files_per_trigger, lowest_scores, _scored_domain).select(
+        "dateTimeUtc", "biddingZoneFrom", "cnecName", "worst_cnec", "ratio")
 
 
 def streaming_compliance_rate(spark: SparkSession, data_dir: str, source: str | None = None,
                               table: str | None = None, checkpoint: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running per-zone ACER compliance, updated as domain rows arrive."""
-    path, schema = _source(spark, data_dir, "flow_domain", source)
-    default_table, default_ckpt = _stream_locations(spark, "compliance_stream")
-    table, checkpoint = table or default_table, checkpoint or default_ckpt
-    handler = acer_scores_handler(spark, table + "/scores", table + "/daily", table + "/rate")
-    run_until_caught_up(file_stream(spark, path, schema, max_files_per_trigger), handler, checkpoint)
-    rate = spark.read.parquet(table + "/rate")
-    return rate.select(
-        "biddingZoneFrom", "total_mtus", "compliant_mtus",
-        percentage("compliant_mtus", "total_mtus").alias("pct"),
-    )
+    """Running per-zone ACER compliance: the rate over the scores kept as domain rows arrive."""
+    return compliance_rate(streaming_acer_scores(
+        spark, data_dir, source, table, checkpoint, max_files_per_trigger))
 
 
 def streaming_latest_domain(spark: SparkSession, data_dir: str, source: str | None = None,
                             table: str | None = None, checkpoint: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Current domain table holding the latest publication of each constraint key."""
-    path, schema = _source(spark, data_dir, "flow_domain", source)
-    default_table, default_ckpt = _stream_locations(spark, "flow_domain_latest_stream")
-    table, checkpoint = table or default_table, checkpoint or default_ckpt
-    run_until_caught_up(file_stream(spark, path, schema, max_files_per_trigger),
-                        latest_domain_handler(spark, table), checkpoint)
-    return spark.read.parquet(table).select(
+    return _domain_job(spark, data_dir, source, "flow_domain_latest_stream", table, checkpoint,
+                       max_files_per_trigger, latest_versions).select(
         "dateTimeUtc", "tso", "cnecName", "contName", "direction", "id", "ram", "aac",
-        "shadowPrice", "publicationTimeUtc",
-    )
+        "shadowPrice", "publicationTimeUtc")
 
 
 def streaming_price_convergence(spark: SparkSession, data_dir: str, source: str | None = None,
                                 table: str | None = None, checkpoint: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Converged MTUs per assessed zone, kept current as spot price lines arrive."""
-    path, schema = _source(spark, data_dir, "day_ahead_price_raw", source)
-    default_table, default_ckpt = _stream_locations(spark, "convergence_stream")
-    table, checkpoint = table or default_table, checkpoint or default_ckpt
-    handler = price_convergence_handler(spark, table + "/first_prices", table + "/status")
-    run_until_caught_up(file_stream(spark, path, schema, max_files_per_trigger), handler, checkpoint)
-    status = spark.read.parquet(table + "/status")
-    return status.where("converged").select("assessed_zone", "mtu")
-
-
-def spot_file_handler(spark: SparkSession, table: str) -> BatchHandler:
-    """Parse the tab-separated spot files of a micro-batch and merge their lines by (file, line).
-
-    The batch carries only the paths of newly landed files (at most the
-    trigger's file limit); the files themselves are read by the batch reader,
-    which aligns headers by name and numbers lines.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        files = [r.path for r in batch.select("path").collect()]  # paths of this batch only
-        if not files:
-            return
-        typed = parse_spot_prices(scan_spot_folder(spark, files))
-        merge_partitions(spark, typed.withColumn("file", F.col("source_file")), table, "file",
-                         lambda df: df.dropDuplicates(["source_file", "line_no"]))
-    return handle
+    prices = _spot_job(spark, data_dir, source, "convergence_stream", table, checkpoint,
+                       max_files_per_trigger, first_prices, lambda raw: valid_prices(parse_spot_prices(raw)))
+    return converged_mtus(prices).select("assessed_zone", "mtu")
 
 
 def incremental_spot_file_ingest(spark: SparkSession, folder: str, table: str,
@@ -293,20 +210,14 @@ def incremental_spot_file_ingest(spark: SparkSession, folder: str, table: str,
                                  max_files_per_trigger: int | None = 100) -> DataFrame:
     """Ingest tab-separated spot price files as they land in ``folder`` into the typed spot table.
 
-    The file stream source records which files were taken, so a restart
-    picks up only new files; a file taken twice contributes its lines once.
+    The checkpoint records which files were taken, so a restart picks up only
+    new files; a file taken twice contributes its lines once.
     """
     use_utc(spark)
     checkpoint = checkpoint or checkpoint_dir(spark) + "/streams/spot_files/" + table.rstrip("/").rsplit("/", 1)[-1]
-    listing = T.StructType([
-        T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
-        T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType()),
-    ])
-    reader = spark.readStream.format("binaryFile").schema(listing).option("pathGlobFilter", "*.csv")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    paths = reader.load(folder).select("path")
-    run_until_caught_up(paths, spot_file_handler(spark, table), checkpoint)
-    return spark.read.parquet(table).select(
-        "source_file", "line_no", "mtu", "MapCode", "price", "update_time", "sequence"
-    )
+    raw = T.StructType([T.StructField(c, T.StringType()) for c in
+                        ("source_file", "DateTimeUTC", "MapCode", "PricePerMWh")]).add("line_no", "long")
+    return maintain(spark, folder, table, checkpoint,
+                    lambda files: parse_spot_prices(scan_spot_folder(spark, files)), one_line_each,
+                    parse_spot_prices(spark.createDataFrame([], raw)).schema, max_files_per_trigger,
+                    "*.csv").select(*SPOT_COLUMNS)

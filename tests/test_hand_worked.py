@@ -249,3 +249,34 @@ def test_duplicate_forecast_multiplies_rows(spark):
     )
     prepared = link_prepare(load_link_domain(raw))
     assert prepared.where("id = 2").count() == 2
+
+
+def test_zone_arguments_take_every_form(spark):
+    # Made-up rows of three zones.
+    from gridmargin.operators.methods import cnec_hours_scores, market_weighted_scores
+    from gridmargin.operators.scope import shadow_price_adjust
+
+    rows = spark.createDataFrame(
+        [(z, "A", 0.8, 80.0, 0.0, 1.0) for z in ("DK1", "DK2", "SE4")],
+        "biddingZoneFrom string, cnecName string, ratio double, ram double, aac double, shadowPrice double",
+    ).withColumn("dateTimeUtc", F.lit("2025-01-01 00:00:00").cast("timestamp"))
+    for method in (cnec_hours_scores, market_weighted_scores, shadow_price_adjust):
+        for zones in (None, "DK1, DK2", ["DK1", "DK2"]):
+            found = {r.biddingZoneFrom for r in method(rows, zones=zones).collect()}
+            assert found == {"DK1", "DK2"}, (method, zones)
+
+
+def test_price_share_of_one_zone_is_empty(spark):
+    from gridmargin.operators.prices import price_convergence_share
+
+    dedup = spark.createDataFrame([("2025-01-01", "DK1", 1.0)], "mtu string, zone string, price double")
+    assert price_convergence_share(dedup).count() == 0
+
+
+def test_published_price_headers_are_read(spark):
+    from gridmargin.operators.prices import parse_spot_prices
+
+    raw = spark.createDataFrame(
+        [("f", 2, "2025-01-01 00:00:00", "DK1", "1,5")],
+        "source_file string, line_no long, `DateTime(UTC)` string, MapCode string, `Price[Currency/MWh]` string")
+    assert [(r.MapCode, r.price) for r in parse_spot_prices(raw).collect()] == [("DK1", 1.5)]

@@ -21,6 +21,8 @@ from gridmargin.operators.reports import compliance_rate
 from gridmargin.operators.scope import study_scope
 from gridmargin.plans.domain import DEDUPED_COLUMNS, latest_versions
 from gridmargin.streaming import jobs as S
+from gridmargin.sources.files import scan_domain
+from gridmargin.sources.sinks import read_batches
 
 from .conftest import data_dir
 
@@ -116,36 +118,90 @@ def test_price_convergence_restart_equals_batch(spark, small):
     assert rows_of(out, ["assessed_zone", "mtu"]) == rows_of(want, ["assessed_zone", "mtu"])
 
 
+def scores_handler(spark, table):
+    """Adds the scores of a batch's domain files to ``table``."""
+    return S.batch_adder(spark, table, lambda files: S._scored_domain(scan_domain(spark, files)),
+                         S.lowest_scores, lambda: "test")
+
+
+def current_scores(spark, table):
+    schema = spark.read.parquet(table + "/source=test/batch=0").schema
+    return S.lowest_scores(read_batches(spark, table, schema))
+
+
 def test_replayed_batch_changes_nothing(spark, small):
-    work = tempfile.mkdtemp(prefix="gridmargin-replay-")
-    table = os.path.join(work, "scores")
-    batch = spark.read.parquet(os.path.join(small, "flow_domain.parquet"))
-    handle = S.acer_scores_handler(spark, table, os.path.join(work, "daily"), os.path.join(work, "rate"))
-    handle(batch, 0)
-    first = rows_of(spark.read.parquet(table), ["dateTimeUtc", "biddingZoneFrom", "ratio", "id"])
-    first_rate = rows_of(spark.read.parquet(os.path.join(work, "rate")), ["biddingZoneFrom", "total_mtus"])
-    handle(batch, 0)
-    assert rows_of(spark.read.parquet(table), ["dateTimeUtc", "biddingZoneFrom", "ratio", "id"]) == first
-    assert rows_of(spark.read.parquet(os.path.join(work, "rate")),
-                   ["biddingZoneFrom", "total_mtus"]) == first_rate
+    table = os.path.join(tempfile.mkdtemp(prefix="gridmargin-replay-"), "scores")
+    batch = spark.createDataFrame([(os.path.join(small, "flow_domain.parquet"),)], "path string")
+    cols = ["dateTimeUtc", "biddingZoneFrom", "ratio", "id"]
+    scores_handler(spark, table)(batch, 0)
+    first = rows_of(current_scores(spark, table), cols)
+    for number in (0, 1):
+        scores_handler(spark, table)(batch, number)
+        assert first and rows_of(current_scores(spark, table), cols) == first
 
 
 def test_late_worse_row_replaces_score(spark):
     work = tempfile.mkdtemp(prefix="gridmargin-late-")
-    table = os.path.join(work, "scores")
     cols = ("id long, dateTimeUtc string, biddingZoneFrom string, cnecName string, tso string, "
             "cnecType string, fmax double, ram double, aac double")
-    handle = S.acer_scores_handler(spark, table)
-    handle(spark.createDataFrame(
-        [(1, "2025-01-01 00:00:00", "DK1", "A", "DK_TSO", "BRANCH", 100.0, 90.0, 0.0)], cols
-    ).withColumn("dateTimeUtc", F.col("dateTimeUtc").cast("timestamp")), 0)
-    handle(spark.createDataFrame(
-        [(2, "2025-01-01 00:00:00", "DK1", "B", "DK_TSO", "BRANCH", 100.0, 10.0, 0.0)], cols
-    ).withColumn("dateTimeUtc", F.col("dateTimeUtc").cast("timestamp")), 1)
-    rows = spark.read.parquet(table).collect()
+    for number, (name, ram) in enumerate([("A", 90.0), ("B", 10.0)]):
+        spark.createDataFrame(
+            [(number, "2025-01-01 00:00:00", "DK1", name, "DK_TSO", "BRANCH", 100.0, ram, 0.0)], cols
+        ).withColumn("dateTimeUtc", F.col("dateTimeUtc").cast("timestamp")).write.parquet(f"{work}/{name}")
+        scores_handler(spark, work + "/scores")(spark.createDataFrame([(f"{work}/{name}",)], "path string"), number)
+    rows = current_scores(spark, work + "/scores").collect()
     assert [(r.worst_cnec, r.ratio) for r in rows] == [("B", 0.1)]
 
 
+def test_stop_while_writing_loses_no_earlier_rows(spark, small, monkeypatch):
+    work = tempfile.mkdtemp(prefix="gridmargin-stop-")
+    files = split_into_files(os.path.join(small, "flow_domain.parquet"), work + "/landing", 3)
+    run = lambda: S.incremental_flow_domain_ingest(
+        spark, "", source=work + "/landing", table=work + "/table", checkpoint=work + "/checkpoint",
+        max_files_per_trigger=1)
+    land(files[:1])
+    before = run().count()
+    land(files[1:])
+    real = S.add_batch
+
+    def stops(rows, path, source=None, number=0):
+        real(rows, path, source, number)
+        raise RuntimeError("stopped after the write, before the batch was recorded")
+
+    monkeypatch.setattr(S, "add_batch", stops)
+    with pytest.raises(Exception, match="stopped after the write"):
+        run()
+    monkeypatch.undo()
+    domain = spark.read.parquet(os.path.join(small, "flow_domain.parquet"))
+    out = run()
+    assert out.count() > before
+    assert rows_of(out, DEDUPED_COLUMNS) == rows_of(domain.dropDuplicates(["id"]), DEDUPED_COLUMNS)
+
+
+def test_first_file_without_rows_in_scope(spark, small):
+    work = tempfile.mkdtemp(prefix="gridmargin-scope-")
+    domain = spark.read.parquet(os.path.join(small, "flow_domain.parquet"))
+    domain.where("tso <> 'DK_TSO'").coalesce(1).write.parquet(work + "/landing")
+    for job in (S.streaming_acer_scores, S.streaming_compliance_rate):
+        name = work + "/" + job.__name__
+        out = job(spark, "", source=work + "/landing", table=name, checkpoint=name + "-checkpoint")
+        assert out.count() == 0
+
+
+def test_files_with_other_columns_and_types(spark, small):
+    work = tempfile.mkdtemp(prefix="gridmargin-drift-")
+    domain = spark.read.parquet(os.path.join(small, "flow_domain.parquet"))
+    old, new = domain.where("id % 2 = 0"), domain.where("id % 2 = 1")
+    os.makedirs(work + "/landing")
+    old = old.drop("shadowPrice").withColumn("fmax", F.col("fmax").cast("long"))
+    for name, rows in (("a", old), ("b", new)):
+        pq.write_table(rows.toArrow(), f"{work}/landing/{name}.parquet", coerce_timestamps="us")
+    out = S.incremental_flow_domain_ingest(spark, "", source=work + "/landing", table=work + "/table",
+                                           checkpoint=work + "/checkpoint", max_files_per_trigger=1)
+    want = old.unionByName(new, allowMissingColumns=True).dropDuplicates(["id"])
+    assert rows_of(out, DEDUPED_COLUMNS) == rows_of(want, DEDUPED_COLUMNS)
+
+
 def test_spot_text_files_land_in_steps(spark):
     # The price files below are made up for the test.
     work = tempfile.mkdtemp(prefix="gridmargin-spot-files-")
@@ -167,7 +223,3 @@ def test_spot_text_files_land_in_steps(spark):
     rows = {(r.source_file, r.line_no): (r.MapCode, r.price) for r in out.collect()}
     assert rows == {("p_00.csv", 2): ("DK1", 50.5), ("p_00.csv", 3): ("DK2", 50.5),
                     ("p_01.csv", 2): ("DK1", 30.0), ("p_01.csv", 3): ("DK2", None)}
-    # A replayed batch (the same files again) changes nothing.
-    S.spot_file_handler(spark, table)(
-        spark.createDataFrame([(os.path.join(landing, "p_01.csv"),)], "path string"), 9)
-    assert spark.read.parquet(table).count() == 4

@@ -17,6 +17,7 @@ from gridmargin.plans.domain import (
     read_daily,
     refresh_daily_compliance,
 )
+from gridmargin.sources import sinks
 
 from .conftest import data_dir
 
@@ -71,7 +72,7 @@ def test_latest_merge_is_order_free_and_idempotent(spark):
         for i in order:
             merge_latest(spark, parts[i], path)
         merge_latest(spark, parts[order[0]], path)
-        assert rows_of(spark.read.parquet(path), LATEST_COLUMNS) == want
+        assert rows_of(merge_latest(spark, parts[order[1]], path), LATEST_COLUMNS) == want
 
 
 def test_refresh_replaces_a_day_whose_scores_vanish(spark):
@@ -87,7 +88,7 @@ def test_refresh_replaces_a_day_whose_scores_vanish(spark):
     assert rows_of(read_daily(spark, path), DAILY) == rows_of(full_daily(corrected), DAILY)
 
 
-def test_partitioned_merge_writes_few_files(spark):
+def test_merge_writes_few_files(spark):
     import glob
 
     domain = spark.read.parquet(os.path.join(data_dir("sf0.001"), "flow_domain.parquet")).select(
@@ -95,6 +96,27 @@ def test_partitioned_merge_writes_few_files(spark):
     )
     path = os.path.join(tempfile.mkdtemp(prefix="gridmargin-files-"), "latest")
     merge_latest(spark, domain.repartition(8), path)
-    partitions = glob.glob(os.path.join(path, "day=*", "key_bucket=*"))
-    files = glob.glob(os.path.join(path, "day=*", "key_bucket=*", "*.parquet"))
-    assert partitions and len(files) <= 2 * len(partitions)
+    assert 1 <= len(glob.glob(os.path.join(path, "source=*", "batch=*", "*.parquet"))) <= 2
+
+
+def test_full_refresh_removes_a_withdrawn_day(spark):
+    domain = spark.read.parquet(os.path.join(data_dir("sf0.01"), "flow_domain.parquet"))
+    path = os.path.join(tempfile.mkdtemp(prefix="gridmargin-daily-"), "daily")
+    refresh_daily_compliance(spark, domain, path)
+    target = max(str(r.day) for r in read_daily(spark, path).collect())
+    corrected = domain.where(F.to_date("dateTimeUtc") != F.lit(target).cast("date"))
+    for first_day in (target, None):
+        refresh_daily_compliance(spark, corrected, path, first_day=first_day)
+        assert rows_of(read_daily(spark, path), DAILY) == rows_of(full_daily(corrected), DAILY)
+
+
+def test_compacted_table_equals_its_batches(spark):
+    domain = spark.read.parquet(os.path.join(data_dir("sf0.001"), "flow_domain.parquet")).select(
+        *LATEST_COLUMNS
+    )
+    work = tempfile.mkdtemp(prefix="gridmargin-compact-")
+    for part in domain.randomSplit([1.0, 1.0], seed=5):
+        table = merge_latest(spark, part, work + "/old")
+    sinks.compact(spark, work + "/old", work + "/new", table.schema, latest_versions)
+    new = sinks.read_batches(spark, work + "/new", table.schema)
+    assert rows_of(new, LATEST_COLUMNS) == rows_of(latest_versions(domain), LATEST_COLUMNS)
