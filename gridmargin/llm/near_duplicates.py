@@ -31,6 +31,9 @@ COORDINATES = 32
 # 13 with a probability below one in a million.
 LEAST_MATCHES = 13
 
+LONG_LIST = 64  # longer posting lists are compared in blocks
+BLOCK = 256  # documents in a block
+
 _RANDOM = np.random.default_rng(20)
 _BYTE_CODES = _RANDOM.integers(1, 2 ** 63, 256, dtype=np.uint64)
 _BYTE_CODES[65:91] = _BYTE_CODES[97:123]  # A-Z count as a-z
@@ -201,13 +204,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     joined = components(links)
     placed = stage(postings.join(joined, F.col("doc_id") == F.col("node"), "left").select(
         "token", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-postings")
-    apart = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low <> high").select("token")
-    open_lists = placed.join(apart, "token")
-    other = open_lists.toDF("token", "other_id", "other_component")
-    pairs = (open_lists.join(other, "token").where("doc_id < other_id and component <> other_component")
+    apart = placed.groupBy("token").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low <> high")
+    open_lists = placed.join(apart.select("token", "n"), "token")
+    few = open_lists.where(F.col("n") <= LONG_LIST).drop("n")
+    pairs = (few.join(few.toDF("token", "other_id", "other_component"), "token")
+             .where("doc_id < other_id and component <> other_component")
              .select(F.col("doc_id").alias("a"), F.col("other_id").alias("b")).distinct())
     late = _confirmed(docs, pairs.join(starred, ["a", "b"], "left_anti"), single, words, percent, least_matches)
+    late = late.unionByName(_long_list_links(docs, open_lists.where(F.col("n") > LONG_LIST), words, percent))
     groups = components(links.unionByName(late))
 
     reached = classes.join(groups, F.col("first_id") == F.col("node"), "left").select(
@@ -217,6 +222,61 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def _long_list_links(docs: DataFrame, postings: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between components among documents that meet in long posting lists.
+
+    Documents of lists that overlap are split into blocks, and every two
+    blocks are compared as matrices in one task; only links leave it.
+    """
+    centres = postings.groupBy("token").agg(F.min("doc_id").alias("a"))
+    clusters = components(postings.join(centres, "token").select("a", F.col("doc_id").alias("b")))
+    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = clusters.toDF("doc_id", "cluster").join(sizes.toDF("cluster", "blocks"), "cluster").join(
+        postings.select("doc_id", "component").distinct(), "doc_id")
+    sets = _packed_sets(docs.select("doc_id", "text").join(members.select("doc_id"), "doc_id"), words)
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    blocks = stage(
+        members.join(sets.dropDuplicates(["doc_id"]), "doc_id").groupBy("cluster", "blocks", block.alias("block"))
+        .agg(F.collect_list(F.struct("doc_id", "component", "shingles")).alias("m"))  # about BLOCK documents
+        .select("cluster", "blocks", "block", F.col("m.doc_id").alias("ids"), F.col("m.component").alias("groups"),
+                F.col("m.shingles").alias("sets")), "shingle-blocks")
+    left = blocks.select("cluster", F.col("block").alias("low"), F.explode(
+        F.sequence("block", F.col("blocks") - 1)).alias("high"), "ids", "groups", "sets")
+    right = blocks.select("cluster", F.explode(F.sequence(F.lit(0), "block")).alias("low"), F.col("block").alias("high"),
+                          *(F.col(c).alias(f"other_{c}") for c in ("ids", "groups", "sets")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                a, b = _linked(row["sets"], row["other_sets"], percent)
+                ids, other = np.array(row["ids"])[a], np.array(row["other_ids"])[b]
+                new = (np.array(row["groups"])[a] != np.array(row["other_groups"])[b]) & (ids != other)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.minimum(ids, other)[new], pa.int64()),
+                     pa.array(np.maximum(ids, other)[new], pa.int64())], ["a", "b"])
+
+    return stage(left.join(right, ["cluster", "low", "high"]).mapInArrow(compare, "a bigint, b bigint"), "block-links")
+
+
+def _linked(left: list[bytes], right: list[bytes], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the packed sets on either side whose Jaccard similarity is at least a percentage."""
+    sides = [(np.frombuffer(b"".join(x), np.uint64), np.array([len(s) // 8 for s in x])) for x in (left, right)]
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for lo in range(0, len(common), 1 << 14):
+        some = common[lo:lo + (1 << 14)]
+        held = []
+        for shingles, sizes in sides:
+            at = np.minimum(np.searchsorted(some, shingles), len(some) - 1)
+            has = some[at] == shingles
+            matrix = np.zeros((len(sizes), len(some)), np.float32)
+            matrix[np.repeat(np.arange(len(sizes)), sizes)[has], at[has]] = 1
+            held.append(matrix)
+        shared += held[0] @ held[1].T
+    union = sides[0][1][:, None] + sides[1][1] - shared
+    return np.nonzero(100 * shared >= percent * union)
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame, single: DataFrame, words: int, percent: int,
                least_matches: int) -> DataFrame:
     """Those pairs (a, b) whose signatures agree often enough and whose full sets are similar."""
