@@ -65,6 +65,8 @@ class ContextTrees:
     def __init__(self, languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.ndarray,
                  least: int):
         self.languages = languages
+        if not languages:
+            return
         size = len(languages)
         contexts: list[dict[int, int]] = [{0: 0}]  # per length: context -> state
         probability = [np.full((1, 256, size), 1 / 256, np.float32)]

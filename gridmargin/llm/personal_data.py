@@ -76,7 +76,7 @@ def shape(word: str) -> str:
 
 def _features(words: list[str]) -> list[list[str]]:
     """Names of the features of each word in a run: its shape, its signs and its neighbours' shapes."""
-    shapes = [shape(w) for w in words]
+    shapes = [shape(w.lstrip(_LEADING).rstrip(_TRAILING)) for w in words]
     around = ["^", *shapes, "$"]
     return [[f"s={s}", f"<{around[i]}|{s}", f">{s}|{around[i + 2]}", f"p={re.sub('[0-9]+d', 'd', s)}",
              f"n={min(sum(c.isdigit() for c in w), 20)}", "bias"]
