@@ -51,6 +51,8 @@ card [card 4000 1234 5678 9010] was charged
 pay with [card 4000123456789010] please
 number [card 4000-1234-5678-9010] expired
 in 2024 there were 17 of them
+in 2023, 14 of 20 lines met it
+since 1998, 2004, 12 and 7 more
 version 2.0 and version 3.1.4 are out
 licensed under version 4.0.
 chapter 3. begins on page 112
