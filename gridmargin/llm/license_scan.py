@@ -1,11 +1,12 @@
 """License notices in text: fixed phrases, and a similarity join against notice templates.
 
-The join finds every line that holds at least a given share of a template's
-distinct words.  Words are ordered by how rare they are in the whole corpus.
-A line that reaches the threshold must hold one of the template's few rarest
-words (prefix), must be long enough (length), and must still have enough words
-left after the first match (position); only lines that pass are compared in
-full.
+The join finds every block of text that holds at least a given share of a
+template's distinct words.  A block is a line, or the words around a line
+break, because notices are often wrapped.  Words are ordered by how rare they
+are in the whole corpus.  A block that reaches the threshold must hold one of
+the template's few rarest words (prefix), must be long enough (length), and
+must still have enough words left after the first match (position); only
+blocks that pass are compared in full.
 
 Everything is built from Spark SQL functions.
 """
@@ -75,17 +76,40 @@ def phrase_matches(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFr
             .select("doc_id", "n_words", places.alias("places")))
 
 
+def any_word(vocabulary: list[str]) -> str:
+    """Pattern of any of some words, as whole words; of nothing when there are none."""
+    inside = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+    return f"(?i)(?<!{inside})(?:{'|'.join(vocabulary)})(?!{inside})" if vocabulary else "(?!)"
+
+
 def word_frequencies(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]:
     """How often each word of a small vocabulary occurs in all texts."""
-    rare = r"(?i)(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?:" + "|".join(vocabulary) + \
-        r")(?![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])"
-    counts = (docs.select(F.explode(F.regexp_extract_all("text", F.lit(rare), F.lit(0))).alias("word"))
+    counts = (docs.select(F.explode(F.regexp_extract_all("text", F.lit(any_word(vocabulary)), F.lit(0))).alias("word"))
               .groupBy("word").count().groupBy(F.lower("word").alias("word")).agg(F.sum("count").alias("n")))
     return dict.fromkeys(vocabulary, 0) | {r.word: r.n for r in counts.collect()}  # one row per word
 
 
-def similar_lines(docs: DataFrame, templates: dict[str, str] = TEMPLATES, threshold: float = 0.9) -> DataFrame:
-    """Lines holding at least ``threshold`` of a template's words: (doc_id, line, label, containment)."""
+def around_breaks(docs: DataFrame, reach: int) -> DataFrame:
+    """Blocks (doc_id, block) of up to ``reach`` words, in any order, on either side of every line break.
+
+    They go on over further breaks, so a notice of up to ``reach`` + 1 words
+    is whole in one of them however it is wrapped.
+    """
+    tokens = F.regexp_extract_all(F.translate("text", _UPPER, _LOWER), F.lit(WORD + r"|\n"), F.lit(0))
+    # One break between words: then every second token at least is a word.
+    single = F.filter("tokens", lambda w, i: (w != "\n") | (F.get("tokens", i + 1) != "\n"))
+    some = lambda start, n: F.filter(F.slice("tokens", start, n), lambda w: w != "\n")
+    before = lambda i: F.reverse(some(F.greatest(i + 1 - 2 * reach, F.lit(1)), F.least(i, F.lit(2 * reach))))
+    after = lambda i: some(i + 2, F.lit(2 * reach))
+    blocks = F.filter(F.transform("tokens", lambda w, i: F.when(
+        w == "\n", F.concat(F.slice(before(i), 1, reach), F.slice(after(i), 1, reach)))),
+        lambda block: block.isNotNull())
+    return (docs.where(F.contains("text", F.lit("\n"))).select("doc_id", tokens.alias("tokens"))
+            .select("doc_id", single.alias("tokens")).select("doc_id", F.explode(blocks).alias("block")))
+
+
+def similar_blocks(docs: DataFrame, templates: dict[str, str] = TEMPLATES, threshold: float = 0.9) -> DataFrame:
+    """Templates of which a block holds at least ``threshold`` of the words: (doc_id, label, containment)."""
     spark = docs.sparkSession
     vocabulary = sorted({w for t in templates for w in t.split()})
     frequency = word_frequencies(docs, vocabulary)
@@ -94,28 +118,32 @@ def similar_lines(docs: DataFrame, templates: dict[str, str] = TEMPLATES, thresh
     for template, label in templates.items():
         ordered = sorted(set(template.split()), key=order.get)
         needed = math.ceil(threshold * len(ordered) - 1e-9)
-        prefixes += [(w, i, label, ordered, needed) for i, w in enumerate(ordered[:len(ordered) - needed + 1])]
+        prefixes += [(w, i, label, ordered, needed) for i, w in enumerate(ordered[:len(ordered) - needed + 1])
+                     if frequency[w]]
     starts = spark.createDataFrame(
         prefixes, "word string, place int, label string, template array<string>, needed int")
-    first_words = "(?i)" + "|".join(sorted({p[0] for p in prefixes}))
+    rare = sorted({p[0] for p in prefixes})
+    first_words = any_word(rare)
     rank = F.create_map(*(F.lit(x) for pair in order.items() for x in pair))
 
-    lines = (docs.where(F.col("text").rlike(first_words))
-             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "block"))
-             .where(F.col("block").rlike(first_words))
-             .select("doc_id", "line", F.array_distinct(words(F.col("block"))).alias("block")))
+    texts = docs.where(F.col("text").rlike(first_words))
+    lines = (texts.select("doc_id", F.explode(F.split("text", "\n")).alias("block"))
+             .where(F.col("block").rlike(first_words)).select("doc_id", words(F.col("block")).alias("block")))
+    wrapped = around_breaks(texts, max(len(t.split()) for t in templates) - 1)
+    blocks = (lines.unionAll(wrapped.where(F.arrays_overlap("block", F.array(*map(F.lit, rare)).cast("array<string>"))))
+              .select("doc_id", F.array_distinct("block").alias("block")))
     # Only words of the templates can match; the rarest come first.
     known = F.array_sort(F.transform(
         F.filter("block", lambda w: w.isin(vocabulary)),
         lambda w: F.struct(rank[w].alias("rank"), w.alias("word"))))
-    tokens = lines.select("doc_id", "line", known.alias("known"))
+    tokens = blocks.select("doc_id", known.alias("known"))
     met = (tokens.select("*", F.posexplode("known").alias("at", "token"))
            .join(F.broadcast(starts), F.col("token.word") == F.col("word"))  # as small as the templates
            .where((F.size("known") >= F.col("needed"))
                   & (F.size("known") - F.col("at") >= F.col("needed") - F.col("place"))))
     shared = F.size(F.array_intersect(F.col("known.word"), F.col("template")))
     return (met.withColumn("containment", shared / F.size("template")).where(shared >= F.col("needed"))
-            .groupBy("doc_id", "line", "label").agg(F.max("containment").alias("containment")))
+            .groupBy("doc_id", "label").agg(F.max("containment").alias("containment")))
 
 
 def scan(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -123,11 +151,10 @@ def scan(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
 
     Returns ``doc_id``, ``n_words``, ``places`` (place and label of every
     fixed phrase) and ``notices`` (label and containment of templates found in
-    a line).  A null text is empty; rows that share a ``doc_id`` share their
-    notices.
+    a line or across line breaks).  A null text is empty; rows that share a
+    ``doc_id`` share their notices.
     """
-    notices = (similar_lines(docs, threshold=threshold)
-               .groupBy("doc_id", "label").agg(F.max("containment").alias("containment"))
+    notices = (similar_blocks(docs, threshold=threshold)
                .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("label", "containment")))
                                       .alias("notices")))  # at most one per template
     return (phrase_matches(docs).join(notices, "doc_id", "left")
