@@ -18,11 +18,13 @@ from gridmargin.sources.files import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter; give those without a language the predicted one."""
+    """Drop documents without any letter; give those without a language the predicted one.
+
+    Where no document has a language there is none to learn, and all stay without.
+    """
     model = language_id.train(docs)
-    found = docs.withColumn("predicted", language_id.predict(docs, "text", model)["lang_pred"])
-    return (found.where(F.col("predicted") != language_id.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "predicted")).drop("predicted"))
+    predicted = F.nullif(language_id.predict(docs, "text", model)["lang_pred"], F.lit(language_id.UNDETERMINED))
+    return docs.where(language_id.has_letter(docs["text"])).withColumn("lang", F.coalesce("lang", predicted))
 
 
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:

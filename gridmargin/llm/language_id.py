@@ -156,6 +156,11 @@ def train(labelled: DataFrame, rows_per_language: int = 1000, least: int = 8) ->
                         grams.column("n").to_numpy().astype(np.float64), least)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has any letter; null has none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(docs: DataFrame, text: str | Column, model: ContextTrees) -> Column:
     """Column of (lang_pred, score) for whole texts of ``docs``.
 
@@ -182,4 +187,4 @@ def predict(docs: DataFrame, text: str | Column, model: ContextTrees) -> Column:
                 [pa.array(names[bits.argmin(axis=1)], pa.string()), pa.array(score)],
                 ["lang_pred", "score"])
 
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), best(text)).otherwise(nothing)
+    return F.when(has_letter(text), best(text)).otherwise(nothing)
