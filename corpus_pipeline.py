@@ -8,6 +8,8 @@ wrote and returns a DataFrame; all but the last keep the columns of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,19 +29,29 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return docs.where(language_id.has_letter(docs["text"])).withColumn("lang", F.coalesce("lang", predicted))
 
 
-def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Rows of ``docs`` but for those found not to be kept; rows that repeat an id share its fate."""
-    return docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """A table of ``docs`` with ``row_id``: unique, and in the order of ``doc_id``, which may repeat or be null."""
+    number = F.monotonically_increasing_id()
+    ordered = docs.withColumn("row_id", number).orderBy("doc_id", "row_id")
+    return stage(ordered.withColumn("row_id", number), "numbered-documents")
+
+
+def _kept(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of ``docs`` that ``find`` keeps; it sees the number of each row as its ``doc_id``."""
+    rows = _numbered(docs)
+    found = find(rows.drop("doc_id").withColumnRenamed("row_id", "doc_id"))
+    gone = found.where("not kept").select(F.col("doc_id").alias("row_id"))
+    return rows.join(gone, "row_id", "left_anti").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return _without(docs, exact_duplicates.find_duplicates(docs))
+    """Keep one row of each text."""
+    return _kept(docs, exact_duplicates.find_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
-    return _without(docs, near_duplicates.near_duplicates(docs))
+    """Keep one row of each group that shares 80% of its five-word shingles."""
+    return _kept(docs, near_duplicates.near_duplicates)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

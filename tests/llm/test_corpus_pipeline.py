@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -16,3 +18,13 @@ def test_documents_stay_when_no_language_is_known(spark):
     found = corpus_pipeline.identify_language(spark, docs, "")
     assert found.columns == docs.columns
     assert sorted((r.doc_id, r.lang) for r in found.collect()) == [(1, None), (4, None)]
+
+
+@pytest.mark.parametrize("drop", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
+def test_one_row_of_each_text_stays_whatever_its_id(spark, drop):
+    twice, no_id, copied, own = (f"{x} stands in this text of a few words" for x in ("wind", "solar", "grid", "price"))
+    docs = documents(spark, [(1, twice, "en"), (1, twice, "en"), (None, no_id, "en"), (None, no_id, "en"),
+                             (2, copied, "en"), (3, copied, "en"), (2, own, "en"), (3, copied, "en")])
+    found = drop(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(r.text for r in found.collect()) == sorted([twice, no_id, copied, own])
