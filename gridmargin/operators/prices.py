@@ -20,6 +20,7 @@ from gridmargin.functions.columns import (
     require_columns,
     trim_zone,
 )
+from gridmargin.sources.text_files import file_rows
 
 # Convergence rules: assessed zone -> zones whose prices must all be equal.
 DEFAULT_CONVERGENCE_RULES = {"DK1": ("DK1", "DK2"), "DK2": ("DK1", "DK2", "SE4")}
@@ -40,15 +41,18 @@ PUBLISHED_NAMES = {
     "UpdateTime(UTC)": "UpdateTimeUTC",
 }
 
+# The columns of published price files that are parsed.
+PUBLISHED_PRICE_COLUMNS = ("DateTime(UTC)", "MapCode", "Price[Currency/MWh]", "UpdateTime(UTC)", "Sequence")
 
-def parse_spot_prices(raw: DataFrame) -> DataFrame:
+
+def parse_spot_prices(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed spot rows from raw text lines; no line is dropped.
 
     ``mtu`` and ``update_time`` parse ``DateTimeUTC`` and ``UpdateTimeUTC``
     (text without an offset is UTC).  ``price`` and ``sequence`` accept a
     decimal comma; anything but a plain number is NULL.  ``MapCode`` stays
     untrimmed.  Columns may carry their published names, such as
-    ``DateTime(UTC)``.
+    ``DateTime(UTC)``.  ``keep`` names raw columns to carry along as text.
     """
     raw = raw.withColumnsRenamed(PUBLISHED_NAMES)
     require_columns(raw, ["source_file", "line_no", "DateTimeUTC", "MapCode", "PricePerMWh"])
@@ -64,9 +68,20 @@ def parse_spot_prices(raw: DataFrame) -> DataFrame:
         decimal_comma_number("PricePerMWh").alias("price"),
         optional("UpdateTimeUTC", coerce_timestamp).cast("timestamp").alias("update_time"),
         optional("Sequence", decimal_comma_number).cast("double").alias("sequence"),
+        *keep,
     )
 
 
+def spot_file_prices(files: DataFrame) -> DataFrame:
+    """Typed spot prices of published price files held as rows (``file_name``, ``content``).
+
+    Each file is read by its own header; a row is known by ``file_name`` and
+    ``line_no``.  A file may lack the sequence and the update time.
+    """
+    lines = file_rows(files, PUBLISHED_PRICE_COLUMNS).withColumnRenamed("file_name", "source_file")
+    return parse_spot_prices(lines).withColumnRenamed("source_file", "file_name")
+
+
 def with_clean_zone(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("zone", trim_zone("MapCode"))
 
@@ -98,13 +113,11 @@ def quarantine_reason(zone_col: str = "zone") -> Column:
     )
 
 
-def spot_price_quarantine(parsed_with_raw: DataFrame) -> DataFrame:
-    """Lines that cannot be used, with the first failing rule as the reason."""
-    checked = parsed_with_raw.withColumn("zone", trim_zone("MapCode"))
-    return checked.select(
-        "source_file", "line_no", quarantine_reason().alias("reason"),
-        F.col("DateTimeUTC").alias("raw_time"), F.col("PricePerMWh").alias("raw_price"),
-    ).where(F.col("reason").isNotNull())
+def check_spot_lines(raw: DataFrame) -> DataFrame:
+    """Parsed lines with their trimmed zone, raw texts, first failing rule (``reason``) and ``status``."""
+    parsed = with_clean_zone(parse_spot_prices(raw, keep=("DateTimeUTC", "PricePerMWh")))
+    return parsed.withColumn("reason", quarantine_reason()).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")))
 
 
 def spot_price_conflicts(parsed: DataFrame) -> DataFrame:
@@ -177,7 +190,7 @@ def exclude_converged(rows: DataFrame, converged: DataFrame, zone_col: str = "bi
     return trimmed.join(keys, cond, "left_anti")
 
 
-def _zone_price_maps(dedup: DataFrame) -> DataFrame:
+def zone_price_maps(dedup: DataFrame) -> DataFrame:
     """One row per MTU with a map zone -> price (at most one entry per bidding zone)."""
     return dedup.groupBy("mtu").agg(
         F.map_from_entries(F.collect_list(F.struct("zone", "price"))).alias("prices")
@@ -200,6 +213,7 @@ def price_convergence_share(dedup: DataFrame, zones: Sequence[str] | None = None
         F.count("*").alias("both_priced"), F.count_if(F.col("_a.price") == F.col("_b.price")).alias("equal_mtus"),
     ).withColumn("share", F.col("equal_mtus") / F.col("both_priced"))
 
+
 def price_coupling_clusters(dedup: DataFrame,
                             borders: Sequence[tuple[str, str]] = DEFAULT_BORDERS) -> DataFrame:
     """Price regions per MTU: connected components of zones over borders with equal prices.
@@ -214,7 +228,7 @@ def price_coupling_clusters(dedup: DataFrame,
         F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"))
         for x, y in borders for a, b in ((x, y), (y, x))
     ])
-    per_mtu = _zone_price_maps(dedup).withColumn("zs", F.array_sort(F.map_keys("prices")))
+    per_mtu = zone_price_maps(dedup).withColumn("zs", F.array_sort(F.map_keys("prices")))
     zs, prices = F.col("zs"), F.col("prices")
 
     def open_border(e: Column) -> Column:

@@ -23,6 +23,12 @@ DEFAULT_ZONES = ("DK1", "DK2")
 DEFAULT_THRESHOLD = 0.7
 
 
+def in_study_scope(tso: str = STUDY_TSO, cnec_type: str = STUDY_CNEC_TYPE) -> Column:
+    """Whether a domain row is a branch constraint of the study operator with a usable ``fmax``."""
+    return ((F.col("tso") == F.lit(tso)) & (F.col("cnecType") == F.lit(cnec_type))
+            & ~F.col("fmax").eqNullSafe(F.lit(0.0)))
+
+
 def study_scope(domain: DataFrame, tso: str = STUDY_TSO, cnec_type: str = STUDY_CNEC_TYPE,
                 ratio_col: str = "ratio") -> DataFrame:
     """Keep the study operator's branch constraints with a usable ``fmax`` and add the ratio.
@@ -32,12 +38,7 @@ def study_scope(domain: DataFrame, tso: str = STUDY_TSO, cnec_type: str = STUDY_
     are kept.  ``ratio = (ram + aac) / fmax`` with NaN as NULL.
     """
     require_columns(domain, ["tso", "cnecType", "fmax", "ram", "aac"], "domain")
-    scoped = domain.where(
-        (F.col("tso") == F.lit(tso))
-        & (F.col("cnecType") == F.lit(cnec_type))
-        & ~F.col("fmax").eqNullSafe(F.lit(0.0))
-    )
-    return scoped.withColumn(ratio_col, margin_ratio("ram", "aac", "fmax"))
+    return domain.where(in_study_scope(tso, cnec_type)).withColumn(ratio_col, margin_ratio("ram", "aac", "fmax"))
 
 
 def non_redundant(rows: DataFrame) -> DataFrame:

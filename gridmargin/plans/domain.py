@@ -21,7 +21,7 @@ from gridmargin.operators.reports import compliance_rate, day_of
 from gridmargin.operators.scope import DEFAULT_ZONES, study_scope
 from gridmargin.plans.compliance import DAILY_COMPLIANCE_SQL, load_domain
 from gridmargin.session import fresh_table_path, use_utc
-from gridmargin.sources.files import read_table, scan_domain, table_path, write_table
+from gridmargin.sources.files import DOMAIN_TYPES, read_table, scan_domain, table_path, write_table
 from gridmargin.sources.sinks import add_batch, read_batches, read_or_empty
 
 NATURAL_KEY = ("dateTimeUtc", "tso", "cnecName", "contName", "direction")
@@ -81,6 +81,13 @@ FROM ({UPSERT_FLOW_DOMAIN_LATEST_SQL}) u
 
 LOAD_FLOW_DOMAIN_SQL = "SELECT * FROM flow_domain"
 
+FLOW_DOMAIN_DRIFT_INGEST_SQL = f"""
+SELECT {', '.join(f'"{c}"' for c in DOMAIN_TYPES)}, iva, justification FROM (
+  SELECT * FROM flow_domain_early UNION ALL BY NAME SELECT * FROM flow_domain
+  UNION ALL BY NAME SELECT * FROM flow_domain_late
+) d
+"""
+
 LATE_PUBLICATION_REPORT_SQL = """
 SELECT CAST(dateTimeUtc AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows,
   count(*) FILTER (WHERE publicationTimeUtc > dateTimeUtc) AS late_rows,

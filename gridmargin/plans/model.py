@@ -8,8 +8,8 @@ It is a histogram classifier.  The margin ratio is cut into bins of fixed
 width; each bin's binding rate over the training rows is shrunk toward the
 overall training rate by ``smoothing`` pseudo-rows (empirical Bayes).  Rows
 in bins unseen in training get the overall rate.  Training is one grouped
-aggregation and scoring one join against a table of one row per bin, so
-the model's size does not grow with the data and its cost is one scan.
+aggregation; scoring looks the bin up in a literal map, without a join.  The
+model has one number per bin, so its size does not grow with the data.
 
 Gradient-boosted trees on the ratio and the RAM and AAC shares of fmax
 scored about the same on large samples but overfit small ones; distribution
@@ -47,23 +47,24 @@ def ratio_bin(width: float = BIN_WIDTH):
 
 
 def fit_binding_rates(train: DataFrame, width: float = BIN_WIDTH,
-                      smoothing: float = SMOOTHING) -> tuple[DataFrame, float]:
-    """Smoothed binding rate per ratio bin, and the overall training rate."""
-    prior = train.agg(F.avg("label").alias("p")).first().p
-    prior = float(prior) if prior is not None else 0.0
-    rates = train.groupBy(ratio_bin(width).alias("bin")).agg(
-        ((F.sum("label") + F.lit(prior * smoothing)) / (F.count("*") + F.lit(smoothing))).alias("rate")
-    )
-    return rates, prior
+                      smoothing: float = SMOOTHING) -> tuple[dict[int, float], float]:
+    """Smoothed binding rate per ratio bin, and the overall training rate, from one aggregation.
 
+    Only one row per bin reaches the driver; an infinite ratio has the bin of
+    the largest or smallest whole number.
+    """
+    bins = train.groupBy(ratio_bin(width).alias("bin")).agg(F.sum("label").alias("k"), F.count("*").alias("n")).collect()
+    rows = sum(b.n for b in bins)
+    prior = sum(b.k for b in bins) / rows if rows else 0.0
+    return {b.bin: (b.k + prior * smoothing) / (b.n + smoothing) for b in bins}, prior
 
-def score_binding(rows: DataFrame, rates: DataFrame, prior: float,
+
+def score_binding(rows: DataFrame, rates: dict[int, float], prior: float,
                   width: float = BIN_WIDTH) -> DataFrame:
-    """``id, p_binding`` for each row from the rate of its ratio bin."""
-    binned = rows.withColumn("bin", ratio_bin(width))
-    return binned.join(rates, "bin", "left").select(
-        "id", F.coalesce("rate", F.lit(prior)).cast("double").alias("p_binding")
-    )
+    """``id, p_binding`` for each row: the rate of its ratio bin, looked up in a literal map."""
+    known = F.create_map(*(F.lit(x) for pair in sorted(rates.items()) for x in pair)).cast("map<bigint,double>")
+    return rows.select("id", F.coalesce(F.try_element_at(known, ratio_bin(width)), F.lit(prior))
+                       .cast("double").alias("p_binding"))
 
 
 def train_and_score(domain: DataFrame, train_until: datetime = TRAIN_UNTIL,

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmargin.functions.columns import trim_zone
 from gridmargin.operators.methods import worst_constraint_scores
 from gridmargin.operators.prices import (
     DEFAULT_BORDERS,
     DEFAULT_CONVERGENCE_RULES,
+    check_spot_lines,
     converged_mtus,
     exclude_converged,
     parse_spot_prices,
     price_convergence_share,
     price_coupling_clusters,
-    quarantine_reason,
+    spot_file_prices,
     spot_price_conflicts,
     spot_price_daily_stats,
     spot_price_dedup,
@@ -31,7 +31,7 @@ from gridmargin.plans.compliance import (
     rate_sql,
 )
 from gridmargin.session import fresh_table_path, use_utc
-from gridmargin.sources.files import read_table, write_table
+from gridmargin.sources.files import read_table, read_text_files, write_table
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
@@ -60,6 +60,26 @@ SELECT source_file, line_no, {_TIME_SQL.format(c='DateTimeUTC')} AS mtu, MapCode
 FROM day_ahead_price_raw
 """
 
+# Tab-separated files held as rows: numbered lines, columns by trimmed header name.
+SPOT_FOLDER_INGEST_SQL = r"""
+WITH lines AS (
+  SELECT file_name, string_split(regexp_replace(replace(content, chr(13), ''), '\n$', ''), chr(10)) AS l
+  FROM spot_price_file
+), split AS (
+  SELECT file_name, unnest(range(2, len(l) + 1)) AS line_no, [trim(x) FOR x IN string_split(l[1], chr(9))] AS h, l
+  FROM lines
+), raw AS (
+  SELECT file_name, line_no, string_split(l[line_no], chr(9)) AS v, v[list_position(h, 'DateTime(UTC)')] AS t,
+    v[list_position(h, 'MapCode')] AS MapCode, v[list_position(h, 'Price[Currency/MWh]')] AS p,
+    v[list_position(h, 'UpdateTime(UTC)')] AS u, v[list_position(h, 'Sequence')] AS s
+  FROM split
+)
+""" + f"""
+SELECT file_name, line_no, {_TIME_SQL.format(c='t')} AS mtu, MapCode, {_NUM_SQL.format(c='p')} AS price,
+  {_TIME_SQL.format(c='u')} AS update_time, {_NUM_SQL.format(c='s')} AS sequence
+FROM raw
+"""
+
 _VALID_PRICES_SQL = f"""
 SELECT * FROM (
   SELECT *, {ZONE_TRIM_SQL.format(c='MapCode')} AS zone FROM ({PARSE_SPOT_PRICES_SQL}) p
@@ -124,6 +144,9 @@ SELECT dateTimeUtc, biddingZoneFrom, cnecName, cnecName AS worst_cnec, ratio FRO
 
 PRICE_CONVERGENCE_COMPLIANCE_RATE_SQL = rate_sql(PRICE_CONVERGENCE_SCORES_SQL)
 
+PRICE_CONVERGENCE_FROM_FILES_SQL = PRICE_CONVERGENCE_COMPLIANCE_RATE_SQL.replace(
+    PARSE_SPOT_PRICES_SQL, f"SELECT file_name AS source_file, * FROM ({SPOT_FOLDER_INGEST_SQL}) f")
+
 _BORDER_VALUES_SQL = ", ".join(
     f"('{a}', '{b}'), ('{b}', '{a}')" for a, b in DEFAULT_BORDERS
 )
@@ -212,18 +235,8 @@ def spot_price_quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame
     the typed valid lines, ``status=quarantine`` the failing ones with their
     reason and raw text.  Returns the quarantine rows.
     """
-    raw = load_spot_raw(spark, data_dir)
-    parsed = parse_spot_prices(raw).join(
-        raw.select("source_file", "line_no", "DateTimeUTC", "PricePerMWh"),
-        ["source_file", "line_no"],
-    )
-    checked = parsed.withColumn("zone", trim_zone("MapCode")).withColumn(
-        "reason", quarantine_reason()
-    ).withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
-    )
-    written = write_table(checked, fresh_table_path(spark, "spot_prices_checked"),
-                          partition_by=["status"])
+    checked = check_spot_lines(load_spot_raw(spark, data_dir))
+    written = write_table(checked, fresh_table_path(spark, "spot_prices_checked"), partition_by=["status"])
     return written.where(F.col("status") == "quarantine").select(
         "source_file", "line_no", "reason",
         F.col("DateTimeUTC").alias("raw_time"), F.col("PricePerMWh").alias("raw_price"),
@@ -282,16 +295,34 @@ def price_convergence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclude_converged_scores(non_redundant_scores(spark, data_dir), converged(spark, data_dir))
 
 
+def _rate_outside_convergence(spark: SparkSession, data_dir: str, prices: DataFrame, name: str) -> DataFrame:
+    """Write the converged MTUs of typed prices (partitioned by assessed zone) and the rate without them."""
+    known = write_table(converged_mtus(spot_price_dedup(prices)), fresh_table_path(spark, "converged_mtus"),
+                        partition_by=["assessed_zone"])
+    scores = exclude_converged_scores(non_redundant_scores(spark, data_dir), known)
+    return write_table(compliance_rate(scores), fresh_table_path(spark, name))
+
+
 def price_convergence_compliance_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """ACER compliance over non-redundant constraints, ignoring price-converged MTUs.
 
     Writes the converged MTU table of every assessed zone (partitioned by
     zone) and the per-zone rate table.
     """
-    conv_path = fresh_table_path(spark, "converged_mtus")
-    known = write_table(converged(spark, data_dir), conv_path, partition_by=["assessed_zone"])
-    scores = exclude_converged_scores(non_redundant_scores(spark, data_dir), known)
-    return write_table(compliance_rate(scores), fresh_table_path(spark, "price_convergence_rate"))
+    return _rate_outside_convergence(spark, data_dir, parsed_spot(spark, data_dir), "price_convergence_rate")
+
+
+def price_convergence_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole price-convergence study from published price files and the domain.
+
+    Writes the typed spot table, the converged MTUs and the rate per zone, and
+    returns the last.  Without converged MTUs nothing is left out.
+    """
+    use_utc(spark)
+    prices = write_table(spot_file_prices(read_text_files(spark, data_dir, "spot_price_file")),
+                         fresh_table_path(spark, "spot_prices_from_files"))
+    return _rate_outside_convergence(spark, data_dir, prices.withColumnRenamed("file_name", "source_file"),
+                                     "price_convergence_rate_from_files")
 
 
 def price_convergence_share_table(spark: SparkSession, data_dir: str) -> DataFrame:

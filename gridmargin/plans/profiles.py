@@ -385,10 +385,8 @@ def heavy_hitters(scores: DataFrame, min_share: float = 0.05) -> DataFrame:
     sketch; the estimate is therefore the exact share.
     """
     per_name = scores.groupBy("biddingZoneFrom", "worst_cnec").agg(F.count("*").alias("_k"))
-    totals = scores.groupBy("biddingZoneFrom").agg(F.count("*").alias("_n"))
-    shares = per_name.join(totals, "biddingZoneFrom").withColumn(
-        "est_share", F.col("_k") / F.col("_n")
-    )
+    zone = Window.partitionBy("biddingZoneFrom")  # one row per constraint name
+    shares = per_name.withColumn("est_share", F.col("_k") / F.sum("_k").over(zone))
     return shares.where(F.col("est_share") >= F.lit(min_share)).select(
         "biddingZoneFrom", "worst_cnec", "est_share"
     )
@@ -456,8 +454,13 @@ def capacity_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def noncompliance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of consecutive non-compliant MTUs per zone."""
-    return episodes(C.acer_scores(spark, data_dir))
+    """Runs of consecutive non-compliant MTUs per zone.
+
+    The scores are needed twice, so they are written first and the domain is
+    scanned once.
+    """
+    scores = C.acer_scores(spark, data_dir).select("biddingZoneFrom", "dateTimeUtc", "ratio")
+    return episodes(write_table(scores, fresh_table_path(spark, "acer_scores")))
 
 
 def mtu_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

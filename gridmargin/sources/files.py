@@ -15,6 +15,7 @@ headers or footers.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -37,6 +38,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# A table of delivered text files, one row per file.
+TEXT_FILE_SCHEMA = "file_name string, content string"
+
+
+def read_text_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The text files held as rows of a table; ``FileNotFoundError`` when there is none."""
+    files = spark.read.schema(TEXT_FILE_SCHEMA).parquet(table_path(data_dir, name))
+    if files.isEmpty():
+        raise FileNotFoundError(f"No text files in {table_path(data_dir, name)}")
+    return files
+
+
 def _list_files(spark: SparkSession, path: str | list[str], glob: str) -> list[str]:
     """Top-level files of a folder (or the file itself) matching a glob.
 
@@ -59,9 +72,35 @@ def _list_files(spark: SparkSession, path: str | list[str], glob: str) -> list[s
     return files
 
 
+def require_files(spark: SparkSession, path: str, glob: str = "*.parquet") -> None:
+    """Raise ``FileNotFoundError`` unless ``path``, which may be a glob, holds a matching file."""
+    try:
+        found = not (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+                     .select("path").isEmpty())
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"No {glob} files under {path}") from exc
+    if not found:
+        raise FileNotFoundError(f"No {glob} files under {path}")
+
+
 # Timestamp columns of the flow-based domain.
 DOMAIN_TIMESTAMP_COLUMNS = ("dateTimeUtc", "publicationTimeUtc")
 
+# Columns of the flow-based domain that the jobs use, with their types.
+DOMAIN_TYPES = {
+    "id": "bigint", "dateTimeUtc": "timestamp", "tso": "string", "cnecName": "string", "cnecType": "string",
+    "contName": "string", "direction": "string", "biddingZoneFrom": "string", "biddingZoneTo": "string",
+    "fmax": "double", "imax": "double", "frm": "double", "fref": "double", "ram": "double", "aac": "double",
+    "shadowPrice": "double", "nonRedundant": "boolean", "ptdf_DK1": "double", "ptdf_DK2": "double",
+    "ptdf_SE4": "double", "ptdf_DE_LU": "double", "publicationTimeUtc": "timestamp",
+}
+
+
+def with_types(rows: DataFrame, types: Mapping[str, str] = DOMAIN_TYPES) -> DataFrame:
+    """Rows whose named columns have the given types; missing ones are added as NULL, others stay."""
+    present = set(rows.columns)
+    return rows.withColumns({c: (F.col(f"`{c}`") if c in present else F.lit(None)).cast(t) for c, t in types.items()})
+
 NANOS_AS_LONG_CONF = "spark.sql.legacy.parquet.nanosAsLong"
 
 

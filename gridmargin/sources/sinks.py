@@ -8,6 +8,10 @@ folder, and a batch costs the same however large the table is.
 Readers combine all folders with the table's rule (keep one copy, keep the
 latest version, keep the lowest ratio).  The rule must give the same result
 for batches in any order and applied any number of times.
+
+The schema of every batch is stored beside the table.  Columns may come, go
+and widen from batch to batch: each batch is read with its own schema and
+aligned with the others by column name, and no data file is opened to plan.
 """
 
 from __future__ import annotations
@@ -15,9 +19,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Reducer = Callable[[DataFrame], DataFrame]
@@ -28,25 +34,48 @@ def query_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first().value)["id"]
 
 
+# Folder of the stored schemas; Spark's readers skip names that start with an underscore.
+SCHEMAS = "_schemas"
+
+
 def add_batch(rows: DataFrame, path: str, source: str | None = None, number: int = 0) -> None:
-    """Write a batch's rows to its folder of the table at ``path``.
+    """Write a batch's rows to its folder of the table at ``path``, then its schema.
 
     A batch without a ``source`` is a new one each time.  Rows are spread over
-    a few well-sized files.
+    a few well-sized files.  A batch counts once its schema is stored.
     """
-    (rows.hint("rebalance").write.mode("overwrite")
-     .parquet(f"{path.rstrip('/')}/source={source or uuid.uuid4().hex}/batch={number}"))
+    folder = f"source={source or uuid.uuid4().hex}/batch={number}"
+    rows.hint("rebalance").write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+    stored = json.dumps({"folder": folder, "schema": rows.schema.json()})
+    (rows.sparkSession.range(0, 1, 1, 1).select(F.lit(stored)).write.mode("overwrite")
+     .text(f"{path.rstrip('/')}/{SCHEMAS}/{folder}"))
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows of all batches; none when nothing was written yet."""
-    return read_or_empty(spark, path, schema, recursiveFileLookup="true")
+    """Rows of all batches, aligned by column name; none, with ``schema``, when nothing was written yet.
+
+    A column that a batch lacks is NULL in its rows.  A number that is whole in
+    one batch and a double in another is a double.
+    """
+    root = path.rstrip("/")
+    stored = read_or_empty(spark, f"{root}/{SCHEMAS}", T.StructType().add("value", "string"), "text",
+                           recursiveFileLookup="true")
+    folders: dict[str, list[str]] = {}
+    for row in stored.collect():  # one row per batch
+        batch = json.loads(row.value)
+        folders.setdefault(batch["schema"], []).append(f"{root}/{batch['folder']}")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    parts = [spark.read.schema(T.StructType.fromJson(json.loads(own))).parquet(*sorted(folders[own]))
+             for own in sorted(folders)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, kind: str = "parquet",
+                  **options: str) -> DataFrame:
     """The table at ``path``, without rows when nothing was written there yet."""
     try:
-        return spark.read.schema(schema).options(**options).parquet(path)
+        return spark.read.format(kind).schema(schema).options(**options).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

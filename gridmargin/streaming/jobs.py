@@ -26,12 +26,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmargin.operators.methods import worst_constraint_scores
-from gridmargin.operators.prices import converged_mtus, parse_spot_prices, valid_prices
+from gridmargin.operators.prices import converged_mtus, parse_spot_prices, spot_file_prices, valid_prices
 from gridmargin.operators.reports import compliance_rate
 from gridmargin.operators.scope import DEFAULT_ZONES, study_scope
 from gridmargin.plans.domain import DEDUPED_COLUMNS, dedupe_records, latest_versions
 from gridmargin.session import checkpoint_dir, fresh_table_path, use_utc
-from gridmargin.sources.files import scan_domain, scan_spot_folder, table_path
+from gridmargin.sources.files import (
+    DOMAIN_TYPES,
+    TEXT_FILE_SCHEMA,
+    require_files,
+    scan_domain,
+    scan_spot_folder,
+    table_path,
+    with_types,
+)
 from gridmargin.sources.sinks import Reducer, add_batch, query_id, read_batches
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -48,10 +56,10 @@ def run_until_caught_up(stream: DataFrame, handler: BatchHandler, checkpoint: st
     query.awaitTermination()
 
 
-def stream_glob(path: str) -> str:
-    """A glob for a table location, so one file or a folder can be streamed alike."""
+def stream_glob(path: str, *others: str) -> str:
+    """A glob for table locations of one folder, so single files and folders can be streamed alike."""
     head, _, last = path.rstrip("/").rpartition("/")
-    return f"{head}/{{{last}}}"
+    return f"{head}/{{{','.join([last, *(o.rstrip('/').rpartition('/')[2] for o in others)])}}}"
 
 
 LISTING = T.StructType([
@@ -60,13 +68,6 @@ LISTING = T.StructType([
 ])
 
 
-def aligned(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Rows with the columns of ``schema``: missing ones are NULL, others take its types."""
-    return rows.select(*(
-        (F.col(f"`{f.name}`") if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema))
-
-
 def batch_adder(spark: SparkSession, table: str, read: Callable[[list[str]], DataFrame], rule: Reducer,
                 source: Callable[[], str]) -> BatchHandler:
     """Read the files of a micro-batch, reduce their rows by the table's rule and add them to it."""
@@ -127,14 +128,18 @@ def _locations(spark: SparkSession, name: str, table: str | None, checkpoint: st
 def _domain_job(spark: SparkSession, data_dir: str, source: str | None, name: str, table: str | None,
                 checkpoint: str | None, limit: int | None, rule: Reducer,
                 prepare: Reducer = lambda rows: rows) -> DataFrame:
-    """A table over domain files, which may lack columns or differ in numeric types."""
+    """A table over domain files, which may lack columns or differ in numeric types.
+
+    Only the files of a batch are opened, and each takes the domain's types,
+    so what landed earlier or lands later does not matter.
+    """
     use_utc(spark)
     path = source or stream_glob(table_path(data_dir, "flow_domain"))
-    schema = scan_domain(spark, path).schema
+    require_files(spark, path)
     table, checkpoint = _locations(spark, name, table, checkpoint)
-    return maintain(spark, path, table, checkpoint,
-                    lambda files: prepare(aligned(scan_domain(spark, files), schema)), rule,
-                    prepare(spark.createDataFrame([], schema)).schema, limit)
+    nothing = spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in DOMAIN_TYPES.items()))
+    return maintain(spark, path, table, checkpoint, lambda files: prepare(with_types(scan_domain(spark, files))),
+                    rule, prepare(nothing).schema, limit)
 
 
 def _spot_job(spark: SparkSession, data_dir: str, source: str | None, name: str, table: str | None,
@@ -165,6 +170,29 @@ def incremental_spot_price_ingest(spark: SparkSession, data_dir: str, source: st
                      max_files_per_trigger, one_line_each, parse_spot_prices).select(*SPOT_COLUMNS)
 
 
+# Files of three periods whose columns and types differ.
+DOMAIN_PERIODS = ("flow_domain_early", "flow_domain", "flow_domain_late")
+
+
+def flow_domain_drift_ingest(spark: SparkSession, data_dir: str, source: str | None = None,
+                             table: str | None = None, checkpoint: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load domain files whose schemas changed over the years into one table, aligned by column name.
+
+    Every row of every file is kept, repeats included, with all columns found
+    in any file.  Files may land one by one, in any order; each is taken once.
+    A folder without Parquet files raises ``FileNotFoundError``.
+    """
+    use_utc(spark)
+    path = source or stream_glob(*(table_path(data_dir, name) for name in DOMAIN_PERIODS))
+    require_files(spark, path)
+    table, checkpoint = _locations(spark, "flow_domain_periods", table, checkpoint)
+    rows = maintain(spark, path, table, checkpoint, lambda files: scan_domain(spark, files), lambda rows: rows,
+                    T.StructType(), max_files_per_trigger)
+    known = [c for c in DOMAIN_TYPES if c in rows.columns]
+    return rows.select(*known, *sorted(set(rows.columns) - set(known)))
+
+
 def _scored_domain(rows: DataFrame) -> DataFrame:
     return worst_constraint_scores(study_scope(rows), zones=DEFAULT_ZONES, carry=("id",))
 
@@ -221,3 +249,21 @@ def incremental_spot_file_ingest(spark: SparkSession, folder: str, table: str,
                     lambda files: parse_spot_prices(scan_spot_folder(spark, files)), one_line_each,
                     parse_spot_prices(spark.createDataFrame([], raw)).schema, max_files_per_trigger,
                     "*.csv").select(*SPOT_COLUMNS)
+
+
+def spot_folder_ingest(spark: SparkSession, data_dir: str, source: str | None = None, table: str | None = None,
+                       checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest published spot price files as they land into the typed spot table, one row per line.
+
+    The price files arrive as rows of the ``spot_price_file`` table.  What was
+    taken is recorded in the checkpoint, and a price file that is delivered
+    again contributes its lines once.
+    """
+    use_utc(spark)
+    path = source or stream_glob(table_path(data_dir, "spot_price_file"))
+    require_files(spark, path)
+    table, checkpoint = _locations(spark, "spot_prices_from_files", table, checkpoint)
+    return maintain(spark, path, table, checkpoint,
+                    lambda files: spot_file_prices(spark.read.schema(TEXT_FILE_SCHEMA).parquet(*files)),
+                    lambda lines: lines.dropDuplicates(["file_name", "line_no"]),
+                    spot_file_prices(spark.createDataFrame([], TEXT_FILE_SCHEMA)).schema, max_files_per_trigger)

@@ -11,7 +11,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("flow_domain", "day_ahead_price_raw", "link_domain_raw")
+TABLES = ("flow_domain", "day_ahead_price_raw", "link_domain_raw", "flow_domain_early", "flow_domain_late",
+          "spot_price_file", "link_study_file")
 
 
 def data_root() -> str:

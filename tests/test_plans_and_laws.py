@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridmargin.operators.methods import worst_constraint_scores
 from gridmargin.operators.reports import band_distribution, compliance_rate, threshold_sensitivity
 from gridmargin.operators.scope import study_scope
+from gridmargin.plans import causes as K
 from gridmargin.plans import compliance as C
 from gridmargin.plans import domain as D
 from gridmargin.plans import link as L
@@ -36,6 +37,10 @@ def sf(spark):
 
 
 PLAN_JOBS = {
+    "sole_blockers": K.sole_blocking_cnecs,
+    "corrections": K.correction_impact_on_compliance,
+    "gap_to_target": K.compliance_gap_to_target,
+    "disagreements": K.method_disagreement_mtus,
     "acer": lambda s, d: compliance_rate(C.acer_scores(s, d)),
     "cnec_hours": lambda s, d: compliance_rate(C.cnec_hours(s, d)),
     "market_weighted": lambda s, d: compliance_rate(C.market_weighted(s, d)),
@@ -209,3 +214,14 @@ def test_reports_reuse_the_score_partitioning(spark, sf):
 def test_converged_mtus_are_broadcast_into_the_row_filter(spark, sf):
     tree = plan_tree(P.price_convergence_filtered_rows(spark, sf))
     assert "BroadcastHashJoin LeftAnti" in tree
+
+
+@pytest.mark.parametrize("job", [R.approx_limiting_heavy_hitters, K.sole_blocking_cnecs, K.compliance_gap_to_target,
+                                 K.correction_impact_on_compliance, K.method_disagreement_mtus, M.binding_risk_model,
+                                 R.noncompliance_episodes])
+def test_domain_is_scanned_at_most_once(spark, sf, job):
+    plan = plan_of(job(spark, sf))
+    scans = [line for line in plan.splitlines() if line.startswith("Location:") and "flow_domain.parquet" in line]
+    assert len(scans) <= 1  # none where the scores were written first
+    if job is M.binding_risk_model:
+        assert "Join" not in plan

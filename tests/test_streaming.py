@@ -223,3 +223,42 @@ def test_spot_text_files_land_in_steps(spark):
     rows = {(r.source_file, r.line_no): (r.MapCode, r.price) for r in out.collect()}
     assert rows == {("p_00.csv", 2): ("DK1", 50.5), ("p_00.csv", 3): ("DK2", 50.5),
                     ("p_01.csv", 2): ("DK1", 30.0), ("p_01.csv", 3): ("DK2", None)}
+
+
+def test_whole_numbers_then_doubles_over_a_restart(spark, small):
+    work = tempfile.mkdtemp(prefix="gridmargin-widening-")
+    domain = spark.read.parquet(os.path.join(small, "flow_domain.parquet"))
+    whole = domain.where("id % 2 = 0").withColumn("ram", F.col("ram").cast("long"))
+    os.makedirs(work + "/landing")
+    for job in (S.incremental_flow_domain_ingest, S.streaming_latest_domain):
+        name = work + "/" + job.__name__
+        run = lambda: job(spark, "", source=work + "/landing", table=name, checkpoint=name + "-checkpoint")
+        pq.write_table(whole.toArrow(), work + "/landing/a.parquet", coerce_timestamps="us")
+        assert dict(run().dtypes)["ram"] == "double"
+        pq.write_table(domain.where("id % 2 = 1").toArrow(), work + "/landing/b.parquet", coerce_timestamps="us")
+        want = domain.dropDuplicates(["id"]) if job is S.incremental_flow_domain_ingest else latest_versions(domain)
+        out = run()
+        assert rows_of(out, out.columns) == rows_of(want, out.columns)
+
+
+def test_drifting_files_give_one_table_in_any_order(spark, small):
+    periods = [pq.read_table(os.path.join(small, f"{name}.parquet")) for name in S.DOMAIN_PERIODS]
+    want = None
+    for order in ((0, 1, 2), (2, 0, 1)):
+        work = tempfile.mkdtemp(prefix="gridmargin-periods-")
+        os.makedirs(work + "/landing")
+        for i in order:  # one by one, with a restart after each
+            pq.write_table(periods[i], f"{work}/landing/{i}.parquet")
+            out = S.flow_domain_drift_ingest(spark, "", source=work + "/landing", table=work + "/table",
+                                             checkpoint=work + "/checkpoint")
+        assert out.count() == sum(p.num_rows for p in periods)
+        types = dict(out.dtypes)
+        assert (types["fmax"], types["shadowPrice"], types["iva"]) == ("double",) * 3
+        got = rows_of(out, sorted(out.columns))
+        want = want or (types, got)
+        assert (types, got) == want
+
+
+def test_ingest_without_files_fails(spark):
+    with pytest.raises(FileNotFoundError):
+        S.flow_domain_drift_ingest(spark, "", source=tempfile.mkdtemp(prefix="gridmargin-empty-"))
