@@ -30,6 +30,14 @@ _LATIN_SPLIT = re.compile(
     r"""'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
 _NOT_LATIN = re.compile("[^\t-\r -\u007e\u00a1-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u024f\u2010-\u2027]")
 
+_SPLIT = regex.compile(SPLIT_PATTERN)
+
+
+def split_pieces(text: str) -> list[str]:
+    """The pieces of a text that are merged on their own."""
+    return (_SPLIT if _NOT_LATIN.search(text) else _LATIN_SPLIT).findall(text)
+
+
 _NONE = np.iinfo(np.int64).max
 _CACHED_PIECES = 500_000  # a worker forgets its merged pieces beyond this many
 _CELLS = 1 << 16  # leaves of the trees built at once, few enough for the processor's cache
@@ -50,7 +58,6 @@ class Vocabulary:
                     pairs[left << 32 | right] = rank
         self.pairs = np.array(sorted(pairs), np.int64)
         self.pair_ranks = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
-        self.split = regex.compile(SPLIT_PATTERN)
         self.merged: dict[str, bytes] = {}
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -131,7 +138,7 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
-        split = [(self.split if _NOT_LATIN.search(text) else _LATIN_SPLIT).findall(text) for text in texts]
+        split = [split_pieces(text) for text in texts]
         new = list(set().union(*split) - self.merged.keys())
         if len(self.merged) + len(new) > _CACHED_PIECES:
             self.merged.clear()

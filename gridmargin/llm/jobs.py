@@ -18,9 +18,11 @@ from gridmargin.llm import (
     license_scan,
     near_duplicates,
     personal_data,
+    ranked_search,
     repeated_passages,
     sequence_packing,
     vector_search,
+    word_table_bpe,
 )
 from gridmargin.sources.files import read_table
 
@@ -55,6 +57,20 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def word_table_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BPE of every document through distinct words, and back: token count and digests of ids and text."""
+    encoder, pieces = word_table_bpe.read_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    ids = word_table_bpe.encode(read_table(spark, data_dir, "documents"), encoder)
+    return word_table_bpe.decode(ids, word_table_bpe.piece_table(spark, pieces)).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranked_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents cut and packed into training sequences of 1,024 tokens."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
