@@ -60,8 +60,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_table_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """BPE of every document through distinct words, and back: token count and digests of ids and text."""
     encoder, pieces = word_table_bpe.read_tokenizer(tokenizer_file("byte_bpe_50k.json"))
-    ids = word_table_bpe.encode(read_table(spark, data_dir, "documents"), encoder)
-    return word_table_bpe.decode(ids, word_table_bpe.piece_table(spark, pieces)).select(
+    return word_table_bpe.encode_and_decode(read_table(spark, data_dir, "documents"), encoder, pieces).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

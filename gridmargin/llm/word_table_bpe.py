@@ -2,33 +2,35 @@
 
 Texts repeat their words, so each distinct word is encoded only once.  Texts
 are split in large blocks; a block keeps its distinct words and, as numbers,
-the order in which they stand.  All blocks' words make one table of distinct
-words with their token ids.  A join brings the ids back to the blocks, where
-they are put in the places of their words.
+the order in which they stand.  The table of distinct words is spread over the
+tasks: every word has one that owns it, where the words of all blocks meet and
+get their token ids.  The ids return to the blocks and are put in the places of
+their words.
 
-Decoding goes the other way: the distinct ids of a block are joined with the
-table of pieces, which then take the places of their ids.
+Decoding goes the other way: ids are joined with the table of pieces, which
+then take their places.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmargin.llm.byte_bpe import split_pieces
-from gridmargin.llm.staging import stage
 
-BLOCK = 1 << 23  # characters of text, or token ids, in a block; a longer text is a block of its own
+BLOCK = 1 << 24  # characters of text in a block; a longer text is a block of its own
 _PART = 1 << 20  # characters split at once
 _LONG_WORD = 256  # symbols from which a heap finds the next merge
 _NO_MERGE = 1 << 60
@@ -90,8 +92,8 @@ def _byte_characters() -> list[str]:
     return [chr(b if b in shown else next(others)) for b in range(256)]
 
 
-def read_tokenizer(path: str) -> tuple[WordEncoder, dict[int, bytes]]:
-    """The encoder and the bytes of every id, from a tokenizer file in JSON with a byte-level vocabulary."""
+def read_tokenizer(path: str) -> tuple[WordEncoder, pa.Array]:
+    """The encoder and the table of pieces (the bytes of every id, null where there is none), from a tokenizer file in JSON with a byte-level vocabulary."""
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     vocabulary, characters = content["model"]["vocab"], _byte_characters()
@@ -101,30 +103,46 @@ def read_tokenizer(path: str) -> tuple[WordEncoder, dict[int, bytes]]:
     whole = {t["content"]: t["id"] for t in content["added_tokens"]}
     byte_of = {c: b for b, c in enumerate(characters)}
     pieces = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items() if token not in whole}
+    pieces |= {i: token.encode() for token, i in whole.items()}
     return (WordEncoder([vocabulary[c] for c in characters], ranks, tokens, whole),
-            pieces | {i: token.encode() for token, i in whole.items()})
-
-
-def piece_table(spark: SparkSession, pieces: dict[int, bytes]) -> DataFrame:
-    """Rows (id, piece) of a vocabulary."""
-    return spark.createDataFrame(pa.table({"id": pa.array(list(pieces), pa.int32()),
-                                           "piece": pa.array(list(pieces.values()), pa.binary())}))
+            pa.array([pieces.get(i) for i in range(max(pieces) + 1)], pa.large_binary()))
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers as all their lowest bytes, then the next ones: small numbers compress well."""
-    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+    """Numbers, compressed as all their lowest bytes, then the next ones."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return zstandard.ZstdCompressor(1).compress(planes.tobytes())
 
 
 def _numbers(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    flat = np.frombuffer(zstandard.ZstdDecompressor().decompress(planes), np.uint8)
+    return np.ascontiguousarray(flat.reshape(4, -1).T).view("<u4").ravel()
+
+
+def _packed(values: list[bytes]) -> tuple[bytes, bytes]:
+    sizes = np.fromiter(map(len, values), np.int64, len(values))
+    return _planes(sizes), zstandard.ZstdCompressor(1).compress(b"".join(values))
+
+
+def _unpacked(sizes: bytes, data: bytes) -> list[bytes]:
+    ends, data = np.cumsum(_numbers(sizes), dtype=np.int64).tolist(), zstandard.ZstdDecompressor().decompress(data)
+    return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+
+# Rows of blocks: either the block itself with its documents, or those of its words that one task owns.
+_BLOCKS = T.StructType([
+    T.StructField("home", T.LongType()), T.StructField("owner", T.IntegerType()), T.StructField("steps", T.BinaryType()),
+    T.StructField("sizes", T.BinaryType()), T.StructField("data", T.BinaryType()),
+    T.StructField("doc_ids", T.ArrayType(T.LongType())), T.StructField("ends", T.ArrayType(T.LongType()))])
 
 
-def _block_number(count: int) -> int:
-    return TaskContext.get().partitionId() << 32 | count
+def _rows(rows: list[dict]) -> pa.RecordBatch:
+    kinds = {"home": pa.int64(), "owner": pa.int32(), "steps": pa.binary(), "sizes": pa.binary(), "data": pa.binary(),
+             "doc_ids": pa.list_(pa.int64()), "ends": pa.list_(pa.int64())}
+    return pa.RecordBatch.from_pydict({c: pa.array([r.get(c) for r in rows], kind) for c, kind in kinds.items()})
 
 
-def _split_blocks(whole: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _split_blocks(whole: list[str], owners: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Blocks of documents: their distinct words, the most frequent first, and the order of all words."""
     special = regex.compile("(" + "|".join(map(regex.escape, sorted(whole, key=len, reverse=True))) + ")") if whole else None
 
@@ -149,10 +167,15 @@ def _split_blocks(whole: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iter
             order = np.argsort(-np.bincount(numbers, minlength=len(coded.dictionary)), kind="stable")
             place = np.empty(len(order), np.int64)
             place[order] = np.arange(len(order))
-            return pa.RecordBatch.from_pydict({
-                "block": pa.array([_block_number(done)], pa.int64()), "doc_ids": pa.array([ids], pa.list_(pa.int64())),
-                "ends": pa.array([ends], pa.list_(pa.int64())), "places": pa.array([_planes(place[numbers])], pa.binary()),
-                "words": pa.ListArray.from_arrays(pa.array([0, len(order)], pa.int32()), coded.dictionary.take(pa.array(order)))})
+            words = coded.dictionary.take(pa.array(order)).cast(pa.binary()).to_pylist()
+            owner = np.fromiter((zlib.crc32(w) % owners for w in words), np.int64, len(words))
+            home = TaskContext.get().partitionId() << 32 | done
+            rows = [{"home": home, "owner": home % owners, "data": _planes(place[numbers]), "doc_ids": ids, "ends": ends}]
+            for one in np.unique(owner).tolist():
+                own = np.flatnonzero(owner == one)
+                sizes, data = _packed([words[i] for i in own])
+                rows.append({"home": home, "owner": one, "steps": _planes(np.diff(own, prepend=0)), "sizes": sizes, "data": data})
+            return _rows(rows)
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -185,12 +208,47 @@ def _in_places(values: pa.Array, places: np.ndarray, ends: np.ndarray) -> pa.Arr
     return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(cuts), data or pa.py_buffer(b"")])
 
 
-def _join_back(block: pa.Table, words: pa.Table) -> pa.Table:
+def _encode_words(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Put the token ids of words in their place; each distinct word of a task is encoded once."""
+    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table: dict[bytes, np.ndarray] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["doc_ids"] is None:
+                    words = _unpacked(row["sizes"], row["data"])
+                    table.update((w, np.array(shared.value.encode(w.decode()), "<u4")) for w in set(words) - table.keys())
+                    ids = [table[w] for w in words]
+                    row["sizes"] = _planes(np.fromiter(map(len, ids), np.int64, len(ids)))
+                    row["data"] = _planes(np.concatenate(ids))
+                yield _rows([row])
+
+    return encode_words
+
+
+def _join_back(rows: pa.Table) -> pa.Table:
     """Token ids of a block's documents from those of its distinct words."""
-    ids = words.column("ids").combine_chunks().take(pa.array(np.argsort(words.column("number").to_numpy())))
-    ends = block.column("ends").combine_chunks().flatten().to_numpy()
-    found = _in_places(ids, _numbers(block.column("places")[0].as_py()), ends)
-    return pa.table({"doc_id": block.column("doc_ids").combine_chunks().flatten(), "ids": found.cast(pa.binary())})
+    block, numbers, sizes, data = None, [np.empty(0, np.int64)], [np.empty(0, np.int64)], [b""]
+    for row in rows.to_pylist():
+        if row["doc_ids"] is not None:
+            block = row
+        else:
+            numbers.append(np.cumsum(_numbers(row["steps"]), dtype=np.int64))
+            sizes.append(_numbers(row["sizes"]).astype(np.int64))
+            data.append(_numbers(row["data"]).tobytes())
+    offsets = np.append(0, np.cumsum(np.concatenate(sizes)) * 4)
+    ids = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(data))])
+    at = np.argsort(np.concatenate(numbers))
+    found = _in_places(ids, at[_numbers(block["data"])], np.array(block["ends"]))
+    return pa.table({"doc_id": pa.array(block["doc_ids"], pa.int64()), "ids": found.cast(pa.binary())})
+
+
+def _encoded_blocks(docs: DataFrame, encoder: WordEncoder) -> DataFrame:
+    """Blocks of documents and their encoded words, to be joined by ``home``."""
+    owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)  # bounded by the vocabulary
+    return (texts.mapInArrow(_split_blocks(list(encoder.whole), owners), _BLOCKS).repartition(owners, "owner")
+            .mapInArrow(_encode_words(shared), _BLOCKS))
 
 
 def encode(docs: DataFrame, encoder: WordEncoder) -> DataFrame:
@@ -198,93 +256,46 @@ def encode(docs: DataFrame, encoder: WordEncoder) -> DataFrame:
 
     One row per input row, whatever its ``doc_id``.  Null and empty texts have
     no tokens.  Where a text holds the string of an added token, that token
-    stands for it.
+    stands for it.  ``docs`` must come in the same order when a lost task is
+    repeated, as rows read from files do; write computed ones to a table first.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    blocks = stage(texts.mapInArrow(
-        _split_blocks(list(encoder.whole)),
-        "block long, doc_ids array<bigint>, ends array<bigint>, places binary, words array<string>"), "word-blocks")
-    words = blocks.select(F.col("block").alias("home"), F.posexplode("words").alias("number", "word"))
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)  # bounded by the vocabulary
+    return _encoded_blocks(docs, encoder).groupBy("home").applyInArrow(_join_back, "doc_id bigint, ids binary")
 
-    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.array(shared.value.encode(w), "<u4").tobytes() for w in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.binary())], ["word", "ids"])
-
-    # Encoding takes time, not room: as many tasks as the session has, however small the words are.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = words.select("word").repartition(tasks, "word").distinct()
-    table = stage(distinct.mapInArrow(encode_words, "word string, ids binary"), "distinct-words")
-    found = words.join(table, "word").select("home", "number", "ids")
-    return blocks.drop("words").groupBy("block").cogroup(found.groupBy("home")).applyInArrow(
-        _join_back, "doc_id bigint, ids binary")
-
-
-_ROW = T.StructType([T.StructField("block", T.LongType()), T.StructField("n", T.IntegerType()),
-                     T.StructField("id", T.IntegerType()), T.StructField("doc_ids", T.ArrayType(T.LongType())),
-                     T.StructField("ids", T.ArrayType(T.BinaryType()))])
-
-
-def _distinct_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per distinct id of a block of documents; the first also holds the documents."""
-    done = 0
-    for batch in batches:
-        sizes = np.cumsum([len(x.as_buffer()) // 4 if x.is_valid else 0 for x in batch.column("ids")])
-        cuts = np.flatnonzero(np.diff(sizes // BLOCK)) + 1
-        for lo, hi in zip([0, *cuts], [*cuts, len(batch)]):
-            part = batch.slice(lo, hi - lo)
-            known = np.unique(np.frombuffer(b"".join(x.as_py() or b"" for x in part.column("ids")), "<u4"))
-            n = max(1, len(known))
-            rest = [None] * (n - 1)
-            yield pa.RecordBatch.from_pydict({
-                "block": pa.array([_block_number(done)] * n, pa.int64()), "n": pa.array([n] * n, pa.int32()),
-                "id": pa.array(known if len(known) else [None], pa.int32()),
-                "doc_ids": pa.array([part.column("doc_id").to_pylist(), *rest], pa.list_(pa.int64())),
-                "ids": pa.array([part.column("ids").to_pylist(), *rest], pa.list_(pa.binary()))})
-            done += 1
-
-
-def _lay_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of a block once all its pieces have come."""
-    held: dict[int, list[pa.RecordBatch]] = {}
-    for batch in batches:
-        blocks = batch.column("block").to_numpy()
-        cuts = np.flatnonzero(np.diff(blocks)) + 1
-        for lo, hi in zip([0, *cuts], [*cuts, len(batch)]):
-            if lo == hi:
-                continue
-            rows = held.setdefault(int(blocks[lo]), [])
-            rows.append(batch.slice(lo, hi - lo))
-            if sum(r.num_rows for r in rows) == rows[0].column("n")[0].as_py():
-                table = pa.Table.from_batches(held.pop(int(blocks[lo])))
-                yield _decoded(table)
-    if held:
-        raise RuntimeError("pieces of a block were lost")
-
-
-def _decoded(table: pa.Table) -> pa.RecordBatch:
-    first = table.filter(table.column("doc_ids").is_valid())
-    packed = first.column("ids").combine_chunks().flatten()
-    ids = np.frombuffer(b"".join(x.as_py() or b"" for x in packed), "<u4")
-    ends = np.cumsum([len(x.as_buffer()) // 4 if x.is_valid else 0 for x in packed])
-    order = np.argsort(table.column("id").to_numpy(), kind="stable")
-    known = table.column("id").to_numpy()[order]
-    pieces = table.column("piece").combine_chunks().take(pa.array(order))
-    if len(ids) and pieces.null_count:
-        raise ValueError(f"unknown token ids: {known[pieces.is_null().to_numpy(zero_copy_only=False)][:5].tolist()}")
-    text = _in_places(pieces, np.searchsorted(known, ids), ends)
-    return pa.RecordBatch.from_arrays(
-        [first.column("doc_ids").combine_chunks().flatten(), packed, text.cast(pa.binary())], ["doc_id", "ids", "decoded"])
-
-
-def decode(tokens: DataFrame, pieces: DataFrame) -> DataFrame:
+
+def _laid_pieces(packed: pa.Array, pieces: pa.Array) -> pa.Array:
+    """The pieces that packed ids join with, put together for each document."""
+    filled = packed.fill_null(b"").cast(pa.large_binary())
+    bounds = np.frombuffer(filled.buffers()[1], np.int64)[filled.offset:filled.offset + len(filled) + 1]
+    data = np.frombuffer(filled.buffers()[2] or b"", "<u4")[bounds[0] // 4:bounds[-1] // 4]
+    if len(data) and (data.max() >= len(pieces) or pieces.take(pa.array(np.unique(data))).null_count):
+        raise ValueError("unknown token ids")
+    return _in_places(pieces, data, (bounds[1:] - bounds[0]) // 4).cast(pa.binary())
+
+
+def decode(tokens: DataFrame, pieces: pa.Array) -> DataFrame:
     """Rows (doc_id, ids, decoded) with the bytes that packed token ids stand for.
 
-    ``pieces`` has one row (id, piece) per token and is as small as the
-    vocabulary, so it is sent to every task and no text is shuffled.  An id
-    without a piece is an error.  Null ids decode to nothing.
+    Ids are joined with ``pieces``, the table of pieces by id, which is as
+    small as the vocabulary and sent to every task.  An id without a piece is
+    an error.  Null ids decode to nothing.
     """
-    return (tokens.select("doc_id", "ids").mapInArrow(_distinct_ids, _ROW)
-            .join(F.broadcast(pieces), "id", "left")
-            .mapInArrow(_lay_pieces, "doc_id bigint, ids binary, decoded binary"))
+    shared = tokens.sparkSession.sparkContext.broadcast(pieces)
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, _laid_pieces(batch.column("ids"), shared.value)],
+                                             ["doc_id", "ids", "decoded"])
+
+    return tokens.select("doc_id", "ids").mapInArrow(joined, "doc_id bigint, ids binary, decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, encoder: WordEncoder, pieces: pa.Array) -> DataFrame:
+    """``decode`` of ``encode``, with one Python process less in each task."""
+    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+
+    def joined(rows: pa.Table) -> pa.Table:
+        tokens = _join_back(rows)
+        return tokens.append_column("decoded", _laid_pieces(tokens.column("ids").combine_chunks(), shared.value))
+
+    return _encoded_blocks(docs, encoder).groupBy("home").applyInArrow(
+        joined, "doc_id bigint, ids binary, decoded binary")

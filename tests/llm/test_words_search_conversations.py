@@ -40,8 +40,9 @@ def test_word_table_equals_the_library(spark, monkeypatch, block):
     monkeypatch.setattr(word_table_bpe, "BLOCK", block)
     encoder, pieces = word_table_bpe.read_tokenizer(JSON)
     known, texts = Tokenizer.from_file(JSON), odd_texts()
-    found = word_table_bpe.decode(word_table_bpe.encode(documents(spark, texts), encoder),
-                                  word_table_bpe.piece_table(spark, pieces)).collect()
+    docs = documents(spark, texts)
+    found = word_table_bpe.decode(word_table_bpe.encode(docs, encoder), pieces).collect()
+    assert sorted(found) == sorted(word_table_bpe.encode_and_decode(docs, encoder, pieces).collect())
     assert sorted(r.doc_id for r in found) == list(range(len(texts)))
     for r in found:
         text = texts[r.doc_id] or ""
@@ -51,15 +52,14 @@ def test_word_table_equals_the_library(spark, monkeypatch, block):
 
 def test_word_table_on_empty_tables_repeated_and_missing_ids(spark):
     encoder, pieces = word_table_bpe.read_tokenizer(JSON)
-    table = word_table_bpe.piece_table(spark, pieces)
     odd = spark.createDataFrame([(None, "one", 1, "", ""), (3, None, 1, "", ""), (3, "two", 1, "", "")], DOCS)
     for rows in (odd, odd.where("false")):
-        found = word_table_bpe.decode(word_table_bpe.encode(rows, encoder), table).collect()
+        found = word_table_bpe.decode(word_table_bpe.encode(rows, encoder), pieces).collect()
         assert sorted(bytes(r.decoded) for r in found) == ([b"", b"one", b"two"] if found else [])
         assert len(found) == rows.count()
     unknown = spark.createDataFrame([(1, bytearray(np.array([1 << 20], "<u4").tobytes()))], "doc_id long, ids binary")
     with pytest.raises(Exception, match="unknown token ids"):
-        word_table_bpe.decode(unknown, table).collect()
+        word_table_bpe.decode(unknown, pieces).collect()
 
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
