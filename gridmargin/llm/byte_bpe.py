@@ -39,7 +39,8 @@ def split_pieces(text: str) -> list[str]:
 
 
 _NONE = np.iinfo(np.int64).max
-_CACHED_PIECES = 500_000  # a worker forgets its merged pieces beyond this many
+_CACHED_BYTES = 1 << 25  # a worker forgets its merged pieces beyond this size
+_ENTRY = 200  # bytes of a cached piece beside its characters and ids
 _CELLS = 1 << 16  # leaves of the trees built at once, few enough for the processor's cache
 
 
@@ -59,6 +60,7 @@ class Vocabulary:
         self.pairs = np.array(sorted(pairs), np.int64)
         self.pair_ranks = np.array([pairs[p] for p in self.pairs.tolist()], np.int64)
         self.merged: dict[str, bytes] = {}
+        self.held = 0
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair forms, or _NONE."""
@@ -139,11 +141,13 @@ class Vocabulary:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
         split = [split_pieces(text) for text in texts]
-        new = list(set().union(*split) - self.merged.keys())
-        if len(self.merged) + len(new) > _CACHED_PIECES:
+        if self.held > _CACHED_BYTES:
             self.merged.clear()
-            new = list(set().union(*split))
-        self.merged.update(zip(new, self.encode_pieces([piece.encode() for piece in new])))
+            self.held = 0
+        new = list(set().union(*split) - self.merged.keys())
+        ids = self.encode_pieces([piece.encode() for piece in new])
+        self.merged.update(zip(new, ids))
+        self.held += sum(map(len, new)) + sum(map(len, ids)) + _ENTRY * len(new)
         return [b"".join(map(self.merged.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: bytes) -> bytes:
@@ -173,7 +177,7 @@ def share_ranks(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(read_ranks(path))
 
 
-def _in_parts(texts: pa.Array, size: int = 1 << 22) -> Iterator[list[str]]:
+def _in_parts(texts: pa.Array, size: int = 1 << 20) -> Iterator[list[str]]:
     """Texts in lists of about ``size`` characters, to bound the pieces held at once."""
     part, held = [], 0
     for text in texts.fill_null("").to_pylist():
@@ -201,6 +205,19 @@ def encode(text: str | Column, ranks: Broadcast) -> Column:
     return packed(text)
 
 
+def encode_and_decode(text: str | Column, ranks: Broadcast) -> Column:
+    """Struct (ids, decoded): ``encode`` and ``decode`` of its ids, in one Python worker instead of two."""
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = _vocabulary(ranks)
+        for texts in batches:
+            ids = pa.array([x for part in _in_parts(texts) for x in vocabulary.encode(part)], pa.binary())
+            decoded = pa.array([vocabulary.decode(x.as_buffer()) for x in ids], pa.binary())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return both(text)
+
+
 def decode(ids: str | Column, ranks: Broadcast) -> Column:
     """Bytes that packed ids stand for; null stays null."""
     @F.arrow_udf("binary")

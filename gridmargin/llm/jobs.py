@@ -51,8 +51,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level BPE of every document and back: token count and digests of ids and decoded bytes."""
     ranks = byte_bpe.share_ranks(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    ids = read_table(spark, data_dir, "documents").select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
-    return ids.select("doc_id", "ids", byte_bpe.decode("ids", ranks).alias("decoded")).select(
+    both = byte_bpe.encode_and_decode("text", ranks)
+    return read_table(spark, data_dir, "documents").select("doc_id", both.alias("b")).select("doc_id", "b.*").select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

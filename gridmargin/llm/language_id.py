@@ -24,7 +24,8 @@ from gridmargin.llm.staging import text_bytes
 
 ORDER = 3
 UNDETERMINED = "und"
-_BLOCK = 1 << 20  # bytes scored at once
+_PART = 1 << 20  # bytes scored at once, but for longer texts
+_UNIT = 2048  # code lengths are kept as whole multiples of 1/2048 bit
 
 
 def _previous(flat: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -59,7 +60,7 @@ class ContextTrees:
     """Frozen PPM statistics of all languages.
 
     ``follow[state, byte]`` is the state of the longest known context after
-    another byte; ``bits[state * 256 + byte, language]`` its code length.
+    another byte; ``bits[language, state * 256 + byte]`` its code length.
     """
 
     def __init__(self, languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.ndarray,
@@ -94,8 +95,9 @@ class ContextTrees:
                 here = np.where(counts > 0, counts, kinds * shorter) / (together + kinds)
             here = np.where(together > 0, here, shorter)
             probability = [*probability[1 if length == 0 else 0:], here]
-        self.bits = -np.log2(np.concatenate(probability)).reshape(-1, size).astype(np.float32)
-        self.follow = np.zeros((total, 256), np.int32)
+        bits = -np.log2(np.concatenate(probability)).reshape(-1, size)
+        self.bits = np.ascontiguousarray(np.minimum(np.rint(bits * _UNIT), 65535).astype(np.uint16).T)
+        self.follow = np.zeros((total, 256), np.uint16 if total <= 65536 else np.int32)
         for length, states in enumerate(contexts):
             for context, state in states.items():
                 longer = (context << 8) | np.arange(256)
@@ -115,20 +117,19 @@ class ContextTrees:
     def score(self, flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits that each language needs for each text."""
         total = np.zeros((len(offsets) - 1, len(self.languages)))
-        before = _previous(flat, offsets)
-        for lo in range(0, len(flat), _BLOCK):
-            part = slice(lo, min(lo + _BLOCK, len(flat)))
-            state = np.zeros(part.stop - lo, np.int32)
-            for byte in before:
-                state = self.follow[state, byte[part]]
-            at = state * 256 + flat[part]
-            first = np.searchsorted(offsets, lo, "right") - 1
-            last = np.searchsorted(offsets, part.stop, "left")
-            texts = np.arange(first, last)
-            texts = texts[offsets[texts + 1] > offsets[texts]]
-            starts = np.maximum(offsets[texts] - lo, 0)
-            for k in range(len(self.languages)):
-                total[texts, k] += np.add.reduceat(self.bits[:, k][at], starts, dtype=np.float64)
+        lo = 0
+        while lo < len(total):
+            hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + _PART, "right")) - 1)
+            some, own = flat[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
+            state = np.zeros(len(some), self.follow.dtype)
+            for byte in _previous(some, own):
+                state = self.follow[state, byte]
+            at = state.astype(np.int32) * 256 + some
+            texts = np.flatnonzero(np.diff(own))  # those with bytes
+            if len(texts):
+                for k, bits in enumerate(self.bits):
+                    total[lo + texts, k] = np.add.reduceat(bits[at], own[texts], dtype=np.int64) / _UNIT
+            lo = hi
         return total
 
 

@@ -8,9 +8,9 @@ rarest posting lists of each (prefix), and the other, longer lists are only
 looked up for pairs that met (skip).  Pairs with enough agreements are
 confirmed on their full shingle sets.
 
-Large groups of near copies are not compared pair by pair.  First, documents
-that agree in several coordinates at once are linked to one of their kind;
-afterwards only pairs that are not yet connected are compared.
+Large groups of near copies are not compared pair by pair.  First, documents are
+paired only with a few heads of their posting lists, and collisions are counted
+per pair; afterwards only pairs that are not yet connected are compared.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ COORDINATES = 32
 # 13 with a probability below one in a million.
 LEAST_MATCHES = 13
 
+HEADS = 6  # documents of a posting list that the others are paired with first
 LONG_LIST = 64  # longer posting lists are compared in blocks
 BLOCK = 256  # documents in a block
 
@@ -146,37 +147,46 @@ def _agreeing(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
 
 
-def _rarest_lists(signed: DataFrame, least_matches: int) -> DataFrame:
+def _postings(signed: DataFrame) -> DataFrame:
+    """Documents under each coordinate-value pair (``token``) that several hold, and how many (``n``).
+
+    Lists are counted before any document is posted, so those of a single
+    document, by far the most, need not be moved.
+    """
+    tokens = signed.select("doc_id", F.posexplode("signature").alias("at", "value")).select(
+        "doc_id", (F.col("value").cast("long") * COORDINATES + F.col("at")).alias("token"))
+    shared = stage(tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1"), "shared-values")
+    return stage(tokens.join(shared, "token"), "postings")
+
+
+def _rarest_lists(postings: DataFrame, least_matches: int) -> DataFrame:
     """Postings (token, doc_id) of the lists in which a pair with enough agreements must meet.
 
     A document that shares n tokens with others can agree with one of them in
     enough coordinates only if they meet among its n - least_matches + 1
     rarest shared tokens.
     """
-    tokens = signed.select("doc_id", F.posexplode("signature").alias("at", "value")).select(
-        "doc_id", (F.col("value").cast("long") * COORDINATES + F.col("at")).alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    own = tokens.join(shared, "token").groupBy("doc_id").agg(
+    own = postings.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("n", "token"))).alias("tokens"))  # at most one per coordinate
     room = F.size("tokens") - least_matches + 1
     return own.where(room > 0).select(F.explode(F.slice("tokens", 1, room)).alias("t"), "doc_id").select(
         "t.token", "doc_id")
 
 
-def _stars(signed: DataFrame, together: int = 4, groupings: int = 3) -> DataFrame:
-    """Pairs (a, b) of each document with one of those that agree with it in ``together`` coordinates.
+def _colliding(postings: DataFrame, least_matches: int) -> DataFrame:
+    """Pairs (a, b, best) of documents with heads they meet in enough lists; ``best`` marks one per document.
 
-    The coordinates are grouped in several ways, and every group of documents
-    picks its own centre, so that a document gets many chances to be linked.
+    A head is one document of a list, the first in one of several orders.
     """
-    turns = np.random.default_rng(4).permuted(np.tile(np.arange(COORDINATES), (groupings, 1)), axis=1)
-    keys = [F.xxhash64(F.lit(i), *(F.element_at("signature", int(c) + 1) for c in group))
-            for i, group in enumerate(turns.reshape(-1, together))]
-    met = signed.select("doc_id", F.explode(F.array(*keys)).alias("key"))
-    centres = met.groupBy("key").agg(
-        F.min_by("doc_id", F.xxhash64("doc_id", "key")).alias("centre"), F.count("*").alias("n")).where("n > 1")
-    return met.join(centres, "key").where("doc_id <> centre").select(
-        F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+    heads = postings.groupBy("token").agg(
+        F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in range(HEADS))).alias("heads"))
+    met = postings.join(heads, "token").select("doc_id", F.posexplode("heads").alias("order", "head")).where(
+        "doc_id <> head")
+    counted = met.groupBy("doc_id", "head", "order").agg(F.count("*").alias("n")).where(F.col("n") >= least_matches)
+    most = counted.groupBy("doc_id").agg(F.max(F.struct("n", "head")).alias("most"))
+    return counted.join(most, "doc_id").groupBy(
+        F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).agg(
+        F.bool_or(F.col("head") == F.col("most.head")).alias("best"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
@@ -193,14 +203,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     signed = stage(signatures(docs.select("doc_id", "text"), words), "signatures")
     # Equal sets are one document from here on.
     classes = signed.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.any_value("signature").alias("signature"))
+        F.min("doc_id").alias("first_id"), F.any_value("signature").alias("signature"),
+        F.any_value("n_shingles").alias("n_shingles"))
     classes = stage(classes, "signature-classes")
-    single = classes.select(F.col("first_id").alias("doc_id"), "signature")
-    postings = stage(_rarest_lists(single, least_matches), "signature-postings")
-
-    starred = stage(_stars(single), "starred-pairs")
-    links = _confirmed(docs, starred, single, words, percent, least_matches)
+    single = classes.select(F.col("first_id").alias("doc_id"), "signature", "n_shingles")
+    met = _postings(single)
+    postings = stage(_rarest_lists(met, least_matches), "signature-postings")
 
+    # One partner of each document first; others only where that left them apart.
+    likely = stage(_colliding(met, least_matches), "colliding-pairs")
+    links = _confirmed(docs, likely.where("best"), single, words, percent, least_matches)
+    joined = components(links)
+    links = links.unionByName(_confirmed(docs, _apart(likely.where("not best"), joined), single, words, percent,
+                                         least_matches))
     joined = components(links)
     placed = stage(postings.join(joined, F.col("doc_id") == F.col("node"), "left").select(
         "token", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-postings")
@@ -211,7 +226,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     pairs = (few.join(few.toDF("token", "other_id", "other_component"), "token")
              .where("doc_id < other_id and component <> other_component")
              .select(F.col("doc_id").alias("a"), F.col("other_id").alias("b")).distinct())
-    late = _confirmed(docs, pairs.join(starred, ["a", "b"], "left_anti"), single, words, percent, least_matches)
+    late = _confirmed(docs, pairs.join(likely, ["a", "b"], "left_anti"), single, words, percent, least_matches)
     late = late.unionByName(_long_list_links(docs, open_lists.where(F.col("n") > LONG_LIST), words, percent))
     groups = components(links.unionByName(late))
 
@@ -222,6 +237,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose documents are not in one component yet."""
+    side = lambda name: joined.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
+    placed = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
+    return placed.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
 def _long_list_links(docs: DataFrame, postings: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between components among documents that meet in long posting lists.
 
@@ -279,10 +301,14 @@ def _linked(left: list[bytes], right: list[bytes], percent: int) -> tuple[np.nda
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, single: DataFrame, words: int, percent: int,
                least_matches: int) -> DataFrame:
-    """Those pairs (a, b) whose signatures agree often enough and whose full sets are similar."""
-    left, right = single.toDF("a", "sign_a"), single.toDF("b", "sign_b")
+    """Those pairs (a, b) whose signatures agree often enough and whose full sets are similar.
+
+    Sets whose sizes alone rule the similarity out are not compared.
+    """
+    left, right = single.toDF("a", "sign_a", "size_a"), single.toDF("b", "sign_b", "size_b")
+    sizes = (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
     likely = stage(pairs.join(left, "a").join(right, "b")
-                   .where(_agreeing(F.col("sign_a"), F.col("sign_b")) >= least_matches).select("a", "b"),
+                   .where(sizes & (_agreeing(F.col("sign_a"), F.col("sign_b")) >= least_matches)).select("a", "b"),
                    "likely-pairs")
     needed = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
     sets = stage(_packed_sets(docs.select("doc_id", "text").join(needed, "doc_id"), words)

@@ -10,6 +10,9 @@ from gridmargin.session import fresh_table_path
 
 # Drops the shuffle files of a finished job, which are of no use once its table is written.
 SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Rows sent to a Python worker at once: few enough for whole texts.
+BATCH_ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = "1000"
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -21,12 +24,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_table_path(spark, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    before = {SHUFFLE_CLEANUP_CONF: spark.conf.get(SHUFFLE_CLEANUP_CONF, "false"),
+              BATCH_ROWS_CONF: spark.conf.get(BATCH_ROWS_CONF)}
     spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    spark.conf.set(BATCH_ROWS_CONF, BATCH_ROWS)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
