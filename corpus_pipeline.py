@@ -37,8 +37,13 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def _kept(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Rows of ``docs`` that ``find`` keeps; it sees the number of each row as its ``doc_id``."""
-    rows = _numbered(docs)
+    """Rows of ``docs`` that ``find`` keeps, one row at a time even where ids repeat or are missing.
+
+    Only then is every row numbered, which ``find`` sees as its ``doc_id``;
+    otherwise the ids tell the rows apart and no text is moved.
+    """
+    unclear = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    rows = docs.withColumn("row_id", F.col("doc_id")) if unclear.isEmpty() else _numbered(docs)
     found = find(rows.drop("doc_id").withColumnRenamed("row_id", "doc_id"))
     gone = found.where("not kept").select(F.col("doc_id").alias("row_id"))
     return rows.join(gone, "row_id", "left_anti").select(docs.columns)
