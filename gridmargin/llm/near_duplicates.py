@@ -174,7 +174,7 @@ def _rarest_lists(postings: DataFrame, least_matches: int) -> DataFrame:
 
 
 def _colliding(postings: DataFrame, least_matches: int) -> DataFrame:
-    """Pairs (a, b, best) of documents with heads they meet in enough lists; ``best`` marks one per document.
+    """Pairs (a, b) of each document with the head that it meets in most lists, if they are enough.
 
     A head is one document of a list, the first in one of several orders.
     """
@@ -184,9 +184,7 @@ def _colliding(postings: DataFrame, least_matches: int) -> DataFrame:
         "doc_id <> head")
     counted = met.groupBy("doc_id", "head", "order").agg(F.count("*").alias("n")).where(F.col("n") >= least_matches)
     most = counted.groupBy("doc_id").agg(F.max(F.struct("n", "head")).alias("most"))
-    return counted.join(most, "doc_id").groupBy(
-        F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).agg(
-        F.bool_or(F.col("head") == F.col("most.head")).alias("best"))
+    return most.select(F.least("doc_id", "most.head").alias("a"), F.greatest("doc_id", "most.head").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
@@ -210,12 +208,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     met = _postings(single)
     postings = stage(_rarest_lists(met, least_matches), "signature-postings")
 
-    # One partner of each document first; others only where that left them apart.
+    # One partner of each document first; others only where that leaves them apart.
     likely = stage(_colliding(met, least_matches), "colliding-pairs")
-    links = _confirmed(docs, likely.where("best"), single, words, percent, least_matches)
-    joined = components(links)
-    links = links.unionByName(_confirmed(docs, _apart(likely.where("not best"), joined), single, words, percent,
-                                         least_matches))
+    links = _confirmed(docs, likely, single, words, percent, least_matches)
     joined = components(links)
     placed = stage(postings.join(joined, F.col("doc_id") == F.col("node"), "left").select(
         "token", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-postings")
@@ -237,13 +232,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose documents are not in one component yet."""
-    side = lambda name: joined.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
-    placed = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
-    return placed.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-
-
 def _long_list_links(docs: DataFrame, postings: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between components among documents that meet in long posting lists.
 
@@ -310,7 +298,8 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, single: DataFrame, words: int,
     likely = stage(pairs.join(left, "a").join(right, "b")
                    .where(sizes & (_agreeing(F.col("sign_a"), F.col("sign_b")) >= least_matches)).select("a", "b"),
                    "likely-pairs")
-    needed = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
+    # Written first, so that a small list is known to be small and no text is moved for it.
+    needed = stage(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct(), "compared-documents")
     sets = stage(_packed_sets(docs.select("doc_id", "text").join(needed, "doc_id"), words)
                  .dropDuplicates(["doc_id"]), "shingle-sets")
     compared = (likely.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
