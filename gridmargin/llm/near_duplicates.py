@@ -32,6 +32,7 @@ COORDINATES = 32
 LEAST_MATCHES = 13
 
 HEADS = 6  # documents of a posting list that the others are paired with first
+SENT_IDS = 1_000_000
 LONG_LIST = 64  # longer posting lists are compared in blocks
 BLOCK = 256  # documents in a block
 
@@ -142,6 +143,16 @@ def _packed_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", packed(docs["text"]).alias("shingles"))
 
 
+def _texts_of(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """Those documents whose ids ``needed``, a written table, lists.
+
+    Up to ``SENT_IDS`` ids go to every task, so that no text is moved; longer
+    lists are joined like any table.
+    """
+    few = needed.count() <= SENT_IDS
+    return docs.select("doc_id", "text").join(F.broadcast(needed) if few else needed, "doc_id")
+
+
 def _agreeing(a: Column, b: Column) -> Column:
     """Number of coordinates in which two signatures agree."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
@@ -243,7 +254,8 @@ def _long_list_links(docs: DataFrame, postings: DataFrame, words: int, percent:
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = clusters.toDF("doc_id", "cluster").join(sizes.toDF("cluster", "blocks"), "cluster").join(
         postings.select("doc_id", "component").distinct(), "doc_id")
-    sets = _packed_sets(docs.select("doc_id", "text").join(members.select("doc_id"), "doc_id"), words)
+    needed = stage(members.select("doc_id").distinct(), "compared-documents")
+    sets = _packed_sets(_texts_of(docs, needed), words)
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     blocks = stage(
         members.join(sets.dropDuplicates(["doc_id"]), "doc_id").groupBy("cluster", "blocks", block.alias("block"))
@@ -298,9 +310,8 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, single: DataFrame, words: int,
     likely = stage(pairs.join(left, "a").join(right, "b")
                    .where(sizes & (_agreeing(F.col("sign_a"), F.col("sign_b")) >= least_matches)).select("a", "b"),
                    "likely-pairs")
-    # Written first, so that a small list is known to be small and no text is moved for it.
     needed = stage(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct(), "compared-documents")
-    sets = stage(_packed_sets(docs.select("doc_id", "text").join(needed, "doc_id"), words)
+    sets = stage(_packed_sets(_texts_of(docs, needed), words)
                  .dropDuplicates(["doc_id"]), "shingle-sets")
     compared = (likely.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
                 .where(_similar("set_a", "set_b", F.lit(percent))))
