@@ -10,6 +10,10 @@ contain a sampled position at the same offset, because the sample depends only
 on the bytes around it.  A suffix is filed under its sampled position's rank,
 which settles the comparison of the bytes it stands for; only the few bytes
 left on either side are compared themselves.
+
+A group of copies may hold any share of the table.  Copies within one part of
+the table are settled before the shuffle, and a rank with too many rows is
+sorted in runs whose first strings are compared afterwards.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +34,6 @@ LENGTH = 50
 RANKED = 25  # bytes a sampled position stands for
 CHOICE = LENGTH - RANKED + 1  # positions in a string that can be its sample
 _PART = 1 << 19  # bytes worked on at once
-_WINDOWS = 1 << 17  # suffixes sorted at once, but for larger groups
 
 _BYTE_CODES = np.random.default_rng(50).integers(1, 2 ** 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -87,12 +91,37 @@ def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
+def _held_before(flat: np.ndarray, ids: np.ndarray, first: np.ndarray, last: np.ndarray, before: np.ndarray,
+                 rank: np.ndarray) -> np.ndarray:
+    """Rows whose bytes a row with a smaller id holds too, as far as the first row of their kind shows it."""
+    again = np.zeros(len(ids), bool)
+    if not len(ids):
+        return again
+    order = np.lexsort((ids, last - first, before, rank))
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([np.diff(x[order]) != 0 for x in (last - first, before, rank.view(np.int64))], axis=0)
+    head = order[new][np.cumsum(new) - 1]
+    later = ids[order] > ids[head]
+    row, head = order[later], head[later]
+    if len(row):
+        sizes = (last - first)[row] + LENGTH
+        differs = flat[_runs(first[row], sizes)] != flat[_runs(first[head], sizes)]
+        again[row] = ~np.logical_or.reduceat(differs, np.cumsum(sizes) - sizes)
+    return again
+
+
 def _bucket(block: int, blocks: int):
-    """Strings of one bucket as rows (rank, doc_id, first, sampled, bytes)."""
+    """Strings of one bucket as rows (rank, doc_id, text_key, first, sampled, bytes).
+
+    Where an earlier document of the same part of the table holds a row's
+    bytes, the answer is known: the row goes on without bytes, ``sampled``
+    being its length.  So a passage that very many documents share meets
+    itself once per part, not once per document.
+    """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flat, offsets = text_bytes(batch.column("text"))
-            ids = batch.column("doc_id").to_numpy()
+            ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
             lo = 0
             while lo < len(ids):
                 hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + _PART, "right")) - 1)
@@ -100,25 +129,46 @@ def _bucket(block: int, blocks: int):
                 text, first, last, position, rank = sample(part, own)
                 here = rank % np.uint64(blocks) == block
                 text, first, last, position, rank = (x[here] for x in (text, first, last, position, rank))
-                sizes = last - first + LENGTH
-                held = part[_runs(first, sizes)]
-                ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+                doc, before, sizes = ids[lo:hi][text], position - first, last - first + LENGTH
+                known = _held_before(part, doc, first, last, before, rank)
+                held = part[_runs(first[~known], sizes[~known])]
+                ends = np.append(0, np.cumsum(np.where(known, 0, sizes))).astype(np.int32)
+                # Known answers are dealt out by document, as their ranks may be very frequent.
+                place = np.where(known, doc * np.int64(_BASE >> 1), rank.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rank.view(np.int64)), pa.array(ids[lo:hi][text]), pa.array(first - own[text]),
-                     pa.array((position - first).astype(np.int32)),
+                    [pa.array(place), pa.array(doc), pa.array(keys[lo:hi][text]), pa.array(first - own[text]),
+                     pa.array(np.where(known, sizes, before).astype(np.int32)),
                      pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(held)])],
-                    ["rank", "doc_id", "first", "sampled", "bytes"])
+                    ["rank", "doc_id", "text_key", "first", "sampled", "bytes"])
                 lo = hi
 
     return emit
 
 
-def _repeated(table: pa.Table) -> pa.RecordBatch:
-    """Rows (doc_id, start, end) of strings that also start in a document with a smaller id."""
-    rank, ids, first, sampled = (table.column(c).to_numpy() for c in ("rank", "doc_id", "first", "sampled"))
+def _stretches(ids, keys, start, end, content=None) -> pa.RecordBatch:
+    content = pa.nulls(len(ids), pa.binary()) if content is None else pa.array(content, pa.binary())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x, pa.int64()) for x in (ids, keys, start, end)] + [content],
+        ["doc_id", "text_key", "start", "end", "content"])
+
+
+def _repeated(table: pa.Table, unfinished: int | None) -> Iterator[pa.RecordBatch]:
+    """Stretches of strings that also start in a document with a smaller id.
+
+    Rows of the rank ``unfinished`` are not all in ``table``.  Their strings
+    without an earlier document here are returned with their bytes as
+    ``content``, to be compared with those of the other rows.
+    """
+    rank, ids, keys, first, sampled = (
+        table.column(c).to_numpy() for c in ("rank", "doc_id", "text_key", "first", "sampled"))
     held = table.column("bytes").combine_chunks().cast(pa.large_binary())
     offsets = np.frombuffer(held.buffers()[1], np.int64)[held.offset:held.offset + len(held) + 1]
     flat = np.frombuffer(held.buffers()[2], np.uint8)
+    open_rows = np.zeros(len(ids), bool) if unfinished is None else rank == unfinished
+    # Equal ranks stand for equal bytes; should two strings ever share one, the bytes are ranked instead.
+    core = flat[(offsets[:-1] + sampled)[:, None] + np.arange(RANKED)]
+    if np.any((rank[1:] == rank[:-1]) & np.any(core[1:] != core[:-1], axis=1)):
+        rank = np.unique(core, axis=0, return_inverse=True)[1].reshape(-1)
     counts = np.diff(offsets) - LENGTH + 1
     row = np.repeat(np.arange(len(ids)), counts)
     start = _runs(offsets[:-1], counts)
@@ -127,11 +177,11 @@ def _repeated(table: pa.Table) -> pa.RecordBatch:
     rest = np.zeros((len(row), 32), np.uint8)
     rest[:, :len(place)] = flat[start[:, None] + place + RANKED * (place >= before[:, None])]
     rest[:, -1] = before
-    keys = [*rest.view(np.uint64).T, rank[row]]
-    order = np.lexsort((ids[row], *keys))
+    order_by = [*rest.view(np.uint64).T, rank[row]]
+    order = np.lexsort((ids[row], *order_by))
     new = np.zeros(len(order), bool)
     new[:1] = True
-    for key in keys:
+    for key in order_by:
         key = key[order]
         new[1:] |= key[1:] != key[:-1]
     least = ids[row][order][new][np.cumsum(new) - 1]
@@ -141,41 +191,57 @@ def _repeated(table: pa.Table) -> pa.RecordBatch:
     found = np.flatnonzero(again)
     cut = np.flatnonzero((np.diff(found) > 1) | (np.diff(row[found]) > 0)) + 1
     a, b = found[np.append(0, cut)[:len(found)]], found[np.append(cut, len(found))[:len(found)] - 1]
-    shift = first[row[a]] - offsets[row[a]]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(ids[row[a]]), pa.array(start[a] + shift), pa.array(start[b] + shift + LENGTH)],
-        ["doc_id", "start", "end"])
-
-
-def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find repeated strings in rows that come ordered by rank, a limited number at once."""
-    held: list[pa.Table] = []
-
-    def shared(table: pa.Table) -> pa.Table:
-        """Rows whose rank occurs in several documents."""
-        rank, ids = table.column("rank").to_numpy(), table.column("doc_id").to_numpy()
-        cuts = np.append(0, np.flatnonzero(rank[1:] != rank[:-1]) + 1)
-        several = np.minimum.reduceat(ids, cuts) != np.maximum.reduceat(ids, cuts)
-        return table.filter(pa.array(np.repeat(several, np.diff(np.append(cuts, len(rank))))))
-
-    waiting = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        if not table.num_rows:
-            continue
-        waiting = pa.concat_tables([waiting, table]) if waiting is not None else table
-        rank = waiting.column("rank").to_numpy()
-        whole = int(np.searchsorted(rank, rank[-1]))  # the last rank may go on
-        if whole:
-            held.append(shared(waiting.slice(0, whole)))
-            waiting = waiting.slice(whole)
-        if sum(t.num_rows for t in held) * CHOICE >= _WINDOWS:
-            yield _repeated(pa.concat_tables(held))
-            held = []
-    if waiting is not None:
-        held.append(shared(waiting))
-    if sum(t.num_rows for t in held):
-        yield _repeated(pa.concat_tables(held))
+    shift = first - offsets[:-1]
+    yield _stretches(ids[row[a]], keys[row[a]], start[a] + shift[row[a]], start[b] + shift[row[a]] + LENGTH)
+    still = np.flatnonzero(~again & open_rows[row])
+    if len(still):
+        at, own = start[still], row[still]
+        yield _stretches(ids[own], keys[own], at + shift[own], at + shift[own] + LENGTH,
+                         [flat[i:i + LENGTH].tobytes() for i in at.tolist()])
+
+
+def _sort_bucket(at_once: int):
+    """Find repeated strings in rows that come ordered by rank, about ``at_once`` of them at a time."""
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.Table] = []
+        unfinished = None  # a rank with more rows than are sorted at once
+
+        def sort(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            """Sort the rows whose rank occurs in several documents."""
+            rank, ids = table.column("rank").to_numpy(), table.column("doc_id").to_numpy()
+            cuts = np.append(0, np.flatnonzero(rank[1:] != rank[:-1]) + 1)
+            several = np.minimum.reduceat(ids, cuts) != np.maximum.reduceat(ids, cuts)
+            if unfinished is not None:
+                several |= rank[cuts] == unfinished
+            table = table.filter(pa.array(np.repeat(several, np.diff(np.append(cuts, len(rank))))))
+            if table.num_rows:
+                yield from _repeated(table, unfinished)
+
+        for batch in batches:
+            known = pc.equal(pc.binary_length(batch.column("bytes")), 0)
+            answers = batch.filter(known)
+            if answers.num_rows:
+                ids, keys, first, size = (
+                    answers.column(c).to_numpy() for c in ("doc_id", "text_key", "first", "sampled"))
+                yield _stretches(ids, keys, first, first + size)
+            waiting.append(pa.Table.from_batches([batch.filter(pc.invert(known))]))
+            if sum(t.num_rows for t in waiting) * CHOICE < at_once:
+                continue
+            table = pa.concat_tables(waiting)
+            rank = table.column("rank").to_numpy()
+            whole = int(np.searchsorted(rank, rank[-1]))  # the last rank may go on
+            if whole:
+                yield from sort(table.slice(0, whole))
+                waiting = [table.slice(whole)]
+            else:
+                unfinished = int(rank[-1])
+                yield from sort(table)
+                waiting = []
+        table = pa.concat_tables(waiting) if waiting else None
+        if table is not None and table.num_rows:
+            yield from sort(table)
+
+    return settle
 
 
 @F.arrow_udf(T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
@@ -200,25 +266,31 @@ def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
             ["n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeated(docs: DataFrame, blocks: int = 4) -> DataFrame:
+def remove_repeated(docs: DataFrame, blocks: int = 4, at_once: int = 1 << 17) -> DataFrame:
     """Remove from each text what documents with a smaller ``doc_id`` hold too.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (stretches
     removed) and ``kept`` (the bytes left), one row per input row.  A null
-    text is empty.  Rows without an id are neither compared nor changed; rows
-    that share an id must share their text.  Texts are read once for each of
-    the ``blocks`` buckets of suffixes.
+    text is empty.  Rows without an id are neither compared nor changed.  Rows
+    that share an id take nothing from each other, whatever their texts.
+    Texts are read once for each of the ``blocks`` buckets of suffixes, and a
+    task sorts about ``at_once`` suffixes at a time.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     whole = texts.where("doc_id is not null and octet_length(text) >= " + str(LENGTH))
-    found = [
-        stage(whole.mapInArrow(_bucket(block, blocks),
-                               "rank bigint, doc_id bigint, first bigint, sampled int, bytes binary")
+    found = reduce(DataFrame.unionAll, [
+        stage(whole.mapInArrow(_bucket(block, blocks), "rank bigint, doc_id bigint, text_key bigint, "
+                                                       "first bigint, sampled int, bytes binary")
               .repartition("rank").sortWithinPartitions("rank")
-              .mapInArrow(_sort_bucket, "doc_id bigint, start bigint, end bigint"), "repeated-strings")
+              .mapInArrow(_sort_bucket(at_once), "doc_id bigint, text_key bigint, start bigint, end bigint, content binary"),
+              "repeated-strings")
         for block in range(blocks)
-    ]
-    stretches = reduce(DataFrame.unionAll, found).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("stretches"))  # of one text
-    return (texts.join(stretches, "doc_id", "left").select("doc_id", _cut_out("text", "stretches").alias("c"))
-            .select("doc_id", "c.*"))
+    ])
+    # Strings of very frequent ranks were sorted in several runs, each of which left its first ones.
+    leading = found.where("content is not null")
+    least = leading.groupBy("content").agg(F.min("doc_id").alias("least"))
+    later = leading.join(least, "content").where("doc_id > least").select("doc_id", "text_key", "start", "end")
+    stretches = (found.where("content is null").drop("content").unionAll(later).groupBy("doc_id", "text_key")
+                 .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("stretches")))  # of one text
+    return (texts.join(stretches, ["doc_id", "text_key"], "left")
+            .select("doc_id", _cut_out("text", "stretches").alias("c")).select("doc_id", "c.*"))
