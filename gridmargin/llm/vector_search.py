@@ -89,22 +89,34 @@ def quantised(vectors: DataFrame, vector: str = "embedding", scale: int = 256) -
 
     Vectors that are null, empty or hold null or non-finite components are
     left out, and so are rows without an id.  An id that occurs repeatedly
-    counts once.
+    counts once, with the greatest of its vectors in array order.
     """
     x = F.col(vector)
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     return (vectors.where(F.col("vec_id").isNotNull() & (F.size(x) > 0) & finite)
             .select(F.col("vec_id").cast("long"),
                     F.transform(x, lambda v: F.floor(v.cast("double") * scale).cast("long")).alias("values"))
-            .dropDuplicates(["vec_id"]))
+            .groupBy("vec_id").agg(F.max("values").alias("values")))
 
 
-def top_k(vectors: DataFrame, is_query: str, k: int = 5, block_rows: int = 8192) -> DataFrame:
+def meet(candidates: DataFrame, queries: DataFrame, buckets: int) -> DataFrame:
+    """Every block of candidates with every block of queries of the same vector length.
+
+    Candidate blocks are dealt over numbered buckets and each block of queries
+    goes to all of them, so that vectors of one length keep many tasks busy.
+    """
+    return (candidates.withColumn("bucket", F.pmod(F.xxhash64("ids"), F.lit(buckets)).cast("int"))
+            .join(queries.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))),
+                  ["size", "bucket"]).drop("bucket"))
+
+
+def top_k(vectors: DataFrame, is_query: str, k: int = 5, block_rows: int = 8192, buckets: int = 64) -> DataFrame:
     """Each query's ``k`` best candidates by inner product, out of all other rows.
 
     ``vectors`` has ``vec_id`` and whole-number ``values``; ``is_query`` is
     the condition that picks the queries.  Only vectors of equal length are
-    compared.  Blocks of queries meet blocks of candidates, never single rows.
+    compared.  Blocks of queries meet blocks of candidates, never single rows,
+    in up to ``buckets`` tasks for each length.  An empty table gives no rows.
     """
     as_blocks = lambda df: df.mapInArrow(lambda b: _blocks(b, block_rows), "size int, ids binary, vectors binary")
     queries = as_blocks(vectors.where(is_query)).toDF("size", "query_ids", "queries")
@@ -123,7 +135,7 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, block_rows: int = 8192)
                     ["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (as_blocks(vectors).join(queries, "size")
+    return (meet(as_blocks(vectors), queries, buckets)
             .mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

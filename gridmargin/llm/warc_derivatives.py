@@ -14,9 +14,11 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,16 +44,73 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
-def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, headers and payload of an HTTP response."""
-    head, _, payload = block.partition(b"\r\n\r\n")
-    status, *lines = head.decode("latin-1").split("\r\n")
-    headers = {name.strip(): value.strip() for name, found, value in (x.partition(":") for x in lines) if found}
-    return status, headers, payload
+Headers = list[tuple[str, str]]
 
 
-def _charset(headers: dict[str, str]) -> str:
-    kind = next((v for k, v in headers.items() if k.lower() == "content-type"), "")
+def split_response(block: bytes) -> tuple[str, Headers, bytes]:
+    """Status line, headers in their order, repeated ones included, and body of an HTTP response."""
+    head, _, body = block.partition(b"\r\n\r\n")
+    status, *lines = head.decode("latin-1").split("\r\n")
+    headers = [(name.strip(), value.strip()) for name, found, value in (x.partition(":") for x in lines) if found]
+    return status, headers, body
+
+
+def _values(headers: Headers, name: str) -> list[str]:
+    """The comma-separated values of all headers of one name, in lower case."""
+    return [v.strip().lower() for k, value in headers if k.lower() == name for v in value.split(",") if v.strip()]
+
+
+def join_chunks(body: bytes) -> bytes:
+    """Body of a chunked transfer; one that is not chunked after all stays as it is."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        size = body[at:end].partition(b";")[0].strip()
+        if not re.fullmatch(rb"[0-9a-fA-F]+", size):
+            return b"".join(parts) if parts else body
+        if not (length := int(size, 16)):
+            return b"".join(parts)
+        parts.append(body[end + 2:end + 2 + length])
+        at = end + 2 + length + 2
+    return b"".join(parts) if parts else body
+
+
+def _inflate(data: bytes, window: int) -> bytes:
+    """Unpack all members of a zlib or gzip stream; of a broken one, what comes before the fault."""
+    parts = []
+    while data:
+        member = zlib.decompressobj(window)
+        try:
+            parts.append(member.decompress(data))
+        except zlib.error:
+            break
+        data = member.unused_data
+    return b"".join(parts)
+
+
+def unpack(payload: bytes, encodings: list[str]) -> bytes | None:
+    """Undo content encodings, the last one first; None when one of them is unknown or broken.
+
+    Archives often store an unpacked body under its old headers, so data
+    without the mark of its encoding is taken as it is.
+    """
+    for encoding in reversed(encodings):
+        if encoding in ("gzip", "x-gzip"):
+            payload = _inflate(payload, 31) if payload[:2] == b"\x1f\x8b" else payload
+        elif encoding == "deflate":
+            payload = _inflate(payload, 15) or _inflate(payload, -15) or payload
+        elif encoding == "zstd":
+            if payload[:4] == b"\x28\xb5\x2f\xfd":
+                try:
+                    payload = zstandard.ZstdDecompressor().decompressobj().decompress(payload)
+                except zstandard.ZstdError:
+                    return None
+        elif encoding != "identity":
+            return None
+    return payload
+
+
+def _charset(headers: Headers) -> str:
+    kind = next((v for k, v in headers if k.lower() == "content-type"), "")
     found = re.search(r"charset=\"?([\w-]+)", kind, re.I)
     try:
         return "".encode(name := found[1] if found else "utf-8") and name or name
@@ -69,7 +128,9 @@ def derive(record_id: str | None, uri: str | None, date: str | None, block: byte
     """The metadata and the conversion record of one response."""
     block = block or b""
     status, headers, payload = split_response(block)
-    page = payload.decode(_charset(headers), "replace")
+    if "chunked" in _values(headers, "transfer-encoding"):
+        payload = join_chunks(payload)
+    page = (unpack(payload, _values(headers, "content-encoding")) or b"").decode(_charset(headers), "replace")
     payload_digest = digest(payload)
     title = _TITLE.search(page)
     about = {
@@ -78,11 +139,13 @@ def derive(record_id: str | None, uri: str | None, date: str | None, block: byte
         "title": _SPACE.sub(" ", html.unescape(title[1])).strip() if title else None,
         "links": [html.unescape(next(filter(None, x), "")) for x in _LINK.findall(page)],
     }
+    # Without an identifier, the response is known by where, when and what it was.
+    source = record_id if record_id is not None else f"{uri} {date} {about['block-digest']}"
     out = []
     for kind, mime, content in (
             ("metadata", "application/json", json.dumps(about, ensure_ascii=False).encode()),
             ("conversion", "text/plain", page_text(page).encode("utf-8", "replace"))):
-        own = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id}#{kind}').urn}>"
+        own = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{source}#{kind}').urn}>"
         fields = {
             "WARC-Type": kind, "WARC-Record-ID": own, "WARC-Refers-To": record_id,
             "WARC-Target-URI": uri, "WARC-Date": date, "WARC-Block-Digest": digest(content),
@@ -100,7 +163,9 @@ def build_derivatives(responses: DataFrame) -> DataFrame:
 
     ``block`` is the HTTP response as archived.  Other columns of
     ``responses`` are ignored.  A null block counts as empty: its records have
-    empty text.  A null id, target or date is left out of the record.
+    empty text, and so have those of a body whose encoding is unknown.  A null
+    id, target or date is left out of the record; equal responses without an
+    id give equal records.  An empty table gives none.
     """
     names = ["record_id", "target_uri", "date", "block"]
     fields = pa.schema([(x.split()[0], pa.binary() if x.endswith("binary") else pa.string())

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import zlib
 
 import numpy as np
+import pytest
 
 from gridmargin.llm import vector_search
-from gridmargin.llm.warc_derivatives import build_derivatives, digest
+from gridmargin.llm.warc_derivatives import build_derivatives, derive, digest
 
 
 def test_top_k_matches_brute_force(spark):
@@ -42,3 +45,52 @@ def test_derived_records_refer_to_their_response(spark):
     about = json.loads(bytes(first["metadata"].record).partition(b"\r\n\r\n")[2])
     assert about["title"] == "A & B" and about["links"] == ["/c"]
     assert about["payload-digest"] == digest(page) == first["conversion"].source_payload_digest
+    assert about["http-headers"] == [["Content-Type", "text/html"]]
+
+
+PAGE = "<title>Größe</title><p>Ein Satz mit Umlauten: äöü".encode()  # a made-up page
+
+
+def chunked(body: bytes, size: int = 7) -> bytes:
+    parts = [body[i:i + size] for i in range(0, len(body), size)]
+    return b"".join(b"%x;note=1\r\n%s\r\n" % (len(p), p) for p in parts) + b"0\r\n\r\n"
+
+
+@pytest.mark.parametrize("headers, body", [
+    ("Content-Encoding: gzip", gzip.compress(PAGE)),
+    ("Content-Encoding: gzip", gzip.compress(PAGE[:20]) + gzip.compress(PAGE[20:])),
+    ("Content-Encoding: gzip", PAGE),  # unpacked by the archive
+    ("Content-Encoding: deflate", zlib.compress(PAGE)),
+    ("Content-Encoding: deflate", zlib.compress(PAGE, wbits=-15)),
+    ("Transfer-Encoding: chunked", chunked(PAGE)),
+    ("Transfer-Encoding: chunked\r\nContent-Encoding: GZIP", chunked(gzip.compress(PAGE))),
+])
+def test_packed_bodies_give_their_text_and_repeated_headers_stay(headers, body):
+    head = f"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n{headers}\r\n\r\n"
+    about, text = derive("<urn:x:1>", None, None, head.encode() + body)
+    assert "Ein Satz mit Umlauten: äöü".encode() in text["record"]
+    about = json.loads(about["record"].partition(b"\r\n\r\n")[2])
+    assert about["http-headers"][:2] == [["Set-Cookie", "a=1"], ["Set-Cookie", "b=2"]]
+
+
+def test_unknown_encodings_give_no_text_and_missing_ids_differ():
+    head = b"HTTP/1.1 200 OK\r\nContent-Encoding: br\r\n\r\n"
+    assert derive("<urn:x:1>", None, None, head + b"\x8b\x02")[1]["record"].endswith(b"\r\n\r\n\r\n\r\n")
+    ids = {r["record_id"] for block in (b"a", b"b") for r in derive(None, "http://a.example/", None, block)}
+    assert len(ids) == 4
+
+
+def test_vectors_of_one_length_are_searched_in_several_tasks(spark):
+    blocks = spark.createDataFrame([(4, bytes([i])) for i in range(40)], "size int, ids binary")
+    queries = spark.createDataFrame([(4, b"q"), (5, b"r")], "size int, query_ids binary")
+    met = vector_search.meet(blocks, queries.hint("shuffle_hash"), 16)
+    assert met.count() == 40
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(size" in plan and "bucket" in plan.split("hashpartitioning(size")[1][:40]
+
+
+def test_empty_tables_give_no_rows(spark):
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert vector_search.top_k(vector_search.quantised(vectors), "vec_id % 50 = 0").count() == 0
+    rows = spark.createDataFrame([], "record_id string, target_uri string, date string, block binary")
+    assert build_derivatives(rows).count() == 0
