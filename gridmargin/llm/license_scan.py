@@ -1,9 +1,9 @@
 """License notices in text: fixed phrases, and a similarity join against notice templates.
 
 The join finds every block of text that holds at least a given share of a
-template's distinct words.  A block is a line, or the words around a line
-break, because notices are often wrapped.  Words are ordered by how rare they
-are in the whole corpus.  A block that reaches the threshold must hold one of
+template's distinct words, within one and a half times as many words.  A block
+is a line, or the words around a line break, because notices are often
+wrapped.  Words are ordered by how rare they are in the whole corpus.  A block that reaches the threshold must hold one of
 the template's few rarest words (prefix), must be long enough (length), and
 must still have enough words left after the first match (position); only
 blocks that pass are compared in full.
@@ -45,6 +45,8 @@ TEMPLATES = {
     "all rights reserved no part of this publication may be reproduced": "proprietary",
 }
 
+LOOSENESS = 1.5  # length of a stretch that can be a notice, in distinct words of its template
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -90,7 +92,7 @@ def word_frequencies(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]:
 
 
 def around_breaks(docs: DataFrame, reach: int) -> DataFrame:
-    """Blocks (doc_id, block) of up to ``reach`` words, in any order, on either side of every line break.
+    """Blocks (doc_id, block) of up to ``reach`` words on either side of every line break.
 
     They go on over further breaks, so a notice of up to ``reach`` + 1 words
     is whole in one of them however it is wrapped.
@@ -102,14 +104,17 @@ def around_breaks(docs: DataFrame, reach: int) -> DataFrame:
     before = lambda i: F.reverse(some(F.greatest(i + 1 - 2 * reach, F.lit(1)), F.least(i, F.lit(2 * reach))))
     after = lambda i: some(i + 2, F.lit(2 * reach))
     blocks = F.filter(F.transform("tokens", lambda w, i: F.when(
-        w == "\n", F.concat(F.slice(before(i), 1, reach), F.slice(after(i), 1, reach)))),
+        w == "\n", F.concat(F.reverse(F.slice(before(i), 1, reach)), F.slice(after(i), 1, reach)))),
         lambda block: block.isNotNull())
     return (docs.where(F.contains("text", F.lit("\n"))).select("doc_id", tokens.alias("tokens"))
             .select("doc_id", single.alias("tokens")).select("doc_id", F.explode(blocks).alias("block")))
 
 
 def similar_blocks(docs: DataFrame, templates: dict[str, str] = TEMPLATES, threshold: float = 0.9) -> DataFrame:
-    """Templates of which a block holds at least ``threshold`` of the words: (doc_id, label, containment)."""
+    """Templates of which a block holds at least ``threshold`` of the words close together.
+
+    Returns (doc_id, label, containment).
+    """
     spark = docs.sparkSession
     vocabulary = sorted({w for t in templates for w in t.split()})
     frequency = word_frequencies(docs, vocabulary)
@@ -130,19 +135,26 @@ def similar_blocks(docs: DataFrame, templates: dict[str, str] = TEMPLATES, thres
     lines = (texts.select("doc_id", F.explode(F.split("text", "\n")).alias("block"))
              .where(F.col("block").rlike(first_words)).select("doc_id", words(F.col("block")).alias("block")))
     wrapped = around_breaks(texts, max(len(t.split()) for t in templates) - 1)
-    blocks = (lines.unionAll(wrapped.where(F.arrays_overlap("block", F.array(*map(F.lit, rare)).cast("array<string>"))))
-              .select("doc_id", F.array_distinct("block").alias("block")))
-    # Only words of the templates can match; the rarest come first.
-    known = F.array_sort(F.transform(
-        F.filter("block", lambda w: w.isin(vocabulary)),
-        lambda w: F.struct(rank[w].alias("rank"), w.alias("word"))))
-    tokens = blocks.select("doc_id", known.alias("known"))
+    blocks = lines.unionAll(wrapped.where(F.arrays_overlap("block", F.array(*map(F.lit, rare)).cast("array<string>"))))
+    # Only words of the templates can match, each with its place in the block; the rarest come first.
+    places = F.filter(F.transform("block", lambda w, i: F.when(
+        w.isin(vocabulary), F.struct(i.alias("place"), w.alias("word")))), lambda x: x.isNotNull())
+    known = F.array_sort(F.transform(F.array_distinct("places.word"), lambda w: F.struct(
+        rank[w].alias("rank"), w.alias("word"))))
+    tokens = blocks.select("doc_id", places.alias("places")).select("doc_id", "places", known.alias("known"))
     met = (tokens.select("*", F.posexplode("known").alias("at", "token"))
            .join(F.broadcast(starts), F.col("token.word") == F.col("word"))  # as small as the templates
            .where((F.size("known") >= F.col("needed"))
-                  & (F.size("known") - F.col("at") >= F.col("needed") - F.col("place"))))
-    shared = F.size(F.array_intersect(F.col("known.word"), F.col("template")))
-    return (met.withColumn("containment", shared / F.size("template")).where(shared >= F.col("needed"))
+                  & (F.size("known") - F.col("at") >= F.col("needed") - F.col("place")))
+           .where(F.size(F.array_intersect(F.col("known.word"), F.col("template"))) >= F.col("needed")))
+    # The words must stand close together: within a stretch somewhat longer than the template.
+    own = F.filter("places", lambda x: F.array_contains("template", x["word"]))
+    reach = F.ceil(F.size("template") * LOOSENESS)
+    shared = F.array_max(F.transform("own", lambda x: F.size(F.array_distinct(F.transform(
+        F.filter("own", lambda y: (y["place"] >= x["place"]) & (y["place"] < x["place"] + reach)),
+        lambda y: y["word"])))))
+    return (met.withColumn("own", own).withColumn("shared", shared).where(F.col("shared") >= F.col("needed"))
+            .withColumn("containment", F.col("shared") / F.size("template"))
             .groupBy("doc_id", "label").agg(F.max("containment").alias("containment")))
 
 
