@@ -95,9 +95,13 @@ def _held_before(flat: np.ndarray, ids: np.ndarray, first: np.ndarray, last: np.
                  rank: np.ndarray) -> np.ndarray:
     """Rows whose bytes a row with a smaller id holds too, as far as the first row of their kind shows it."""
     again = np.zeros(len(ids), bool)
-    if not len(ids):
+    # Few ranks occur twice in a part; only those are sorted in full.
+    order = np.argsort(rank)
+    same = rank[order[1:]] == rank[order[:-1]]
+    some = order[np.append(same, False) | np.append(False, same)] if len(ids) > 1 else order[:0]
+    if not len(some):
         return again
-    order = np.lexsort((ids, last - first, before, rank))
+    order = some[np.lexsort((ids[some], (last - first)[some], before[some], rank[some]))]
     new = np.ones(len(order), bool)
     new[1:] = np.any([np.diff(x[order]) != 0 for x in (last - first, before, rank.view(np.int64))], axis=0)
     head = order[new][np.cumsum(new) - 1]
