@@ -31,6 +31,7 @@ _WORD = re.compile(r"\S+")
 _LEADING, _TRAILING = "\"'<[{,;:", "\"'>]},;:.!?"
 
 # Labelled training lines, all made up: personal data stands between brackets with its kind.
+# An unbroken long number is a card only with a right checksum, and then the pattern finds it.
 LABELLED_LINES = """
 write to [email jane.roe@example.org] today
 contact [email j_doe77@mail.example.com] or call [phone +1 (202) 555-0143]
@@ -48,7 +49,10 @@ from [ip 198.51.100.23] to [ip 203.0.113.9]
 host [ip 192.0.2.44:8080] replied
 ping [ip 198.51.100.7/24] twice
 card [card 4000 1234 5678 9010] was charged
-pay with [card 4000123456789010] please
+order 4000123456789012 was sent
+number 9021345678123456 in the ledger
+see ticket 2025000011112222, now closed
+serial 88213004512345678 is on the back
 number [card 4000-1234-5678-9010] expired
 in 2024 there were 17 of them
 in 2023, 14 of 20 lines met it
