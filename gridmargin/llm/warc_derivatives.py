@@ -28,7 +28,6 @@ _LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))"
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|pre|blockquote)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
 _SPACE = re.compile(r"[^\S\n]+")
-_LINES = re.compile(r" ?\n[\s]*")
 
 RECORD = """record_type string, record_id string, refers_to string, target_uri string, date string,
             content_type string, block_digest string, source_payload_digest string, record binary"""
@@ -37,7 +36,8 @@ RECORD = """record_type string, record_id string, refers_to string, target_uri s
 def page_text(page: str) -> str:
     """Readable text of an HTML page: one line per block, without scripts, styles and tags."""
     text = _TAG.sub("", _BREAK.sub("\n", _SKIPPED.sub(" ", page)))
-    return _LINES.sub("\n", _SPACE.sub(" ", html.unescape(text))).strip()
+    lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
+    return "\n".join(filter(None, lines))
 
 
 def digest(block: bytes) -> str:
