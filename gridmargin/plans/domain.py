@@ -17,12 +17,13 @@ from pyspark.sql import types as T
 
 from gridmargin.functions.columns import nan_to_null, strip_space, trim_zone, zone_list
 from gridmargin.operators.methods import worst_constraint_scores
+from gridmargin.operators.repeats import reduce_shared
 from gridmargin.operators.reports import compliance_rate, day_of
 from gridmargin.operators.scope import DEFAULT_ZONES, study_scope
 from gridmargin.plans.compliance import DAILY_COMPLIANCE_SQL, load_domain
 from gridmargin.session import fresh_table_path, use_utc
 from gridmargin.sources.files import DOMAIN_TYPES, read_table, scan_domain, table_path, write_table
-from gridmargin.sources.sinks import add_batch, read_batches, read_or_empty
+from gridmargin.sources.sinks import FILE_ROWS, add_batch, read_batches, read_or_empty
 
 NATURAL_KEY = ("dateTimeUtc", "tso", "cnecName", "contName", "direction")
 
@@ -146,7 +147,7 @@ def validation_reason(zone_col: str = "biddingZoneFrom") -> Column:
 
 def dedupe_records(domain: DataFrame) -> DataFrame:
     """One row per record id; rows sharing an id are exact copies of one delivery."""
-    return domain.dropDuplicates(["id"])
+    return reduce_shared(domain, ["id"], lambda rows: rows.dropDuplicates(["id"]))
 
 
 def latest_versions(rows: DataFrame, key: Sequence[str] = NATURAL_KEY) -> DataFrame:
@@ -170,7 +171,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     table: keeping the latest version is idempotent and order-free.
     """
     incoming = latest_versions(batch)
-    add_batch(incoming, path)
+    add_batch(incoming.coalesce(1 + batch.count() // FILE_ROWS), path)
     return latest_versions(read_batches(spark, path, incoming.schema))
 
 

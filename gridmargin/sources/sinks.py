@@ -38,14 +38,19 @@ def query_id(spark: SparkSession, checkpoint: str) -> str:
 SCHEMAS = "_schemas"
 
 
+# Rows of input for one file of a batch, at least.
+FILE_ROWS = 500_000
+
+
 def add_batch(rows: DataFrame, path: str, source: str | None = None, number: int = 0) -> None:
     """Write a batch's rows to its folder of the table at ``path``, then its schema.
 
-    A batch without a ``source`` is a new one each time.  Rows are spread over
-    a few well-sized files.  A batch counts once its schema is stored.
+    A batch without a ``source`` is a new one each time.  Rows are written
+    where they are, without a shuffle: one file for each partition of ``rows``.
+    A batch counts once its schema is stored.
     """
     folder = f"source={source or uuid.uuid4().hex}/batch={number}"
-    rows.hint("rebalance").write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
     stored = json.dumps({"folder": folder, "schema": rows.schema.json()})
     (rows.sparkSession.range(0, 1, 1, 1).select(F.lit(stored)).write.mode("overwrite")
      .text(f"{path.rstrip('/')}/{SCHEMAS}/{folder}"))
@@ -88,4 +93,5 @@ def compact(spark: SparkSession, path: str, new_path: str, schema: T.StructType,
     The old table stays as it is; readers and streams move to the new one
     when this returns.
     """
-    add_batch(reduce(read_batches(spark, path, schema)), new_path, "compacted")
+    rows = read_batches(spark, path, schema)
+    add_batch(reduce(rows).coalesce(1 + rows.count() // FILE_ROWS), new_path, "compacted")

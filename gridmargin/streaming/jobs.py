@@ -68,13 +68,18 @@ LISTING = T.StructType([
 ])
 
 
+# Bytes of landed files for one file of a batch, at least.
+FILE_BYTES = 8 << 20
+
+
 def batch_adder(spark: SparkSession, table: str, read: Callable[[list[str]], DataFrame], rule: Reducer,
                 source: Callable[[], str]) -> BatchHandler:
     """Read the files of a micro-batch, reduce their rows by the table's rule and add them to it."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = [r.path for r in batch.select("path").collect()]  # paths of this batch only
         if files:
-            add_batch(rule(read(files)), table, source(), batch_id)
+            size = spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0]  # no file is opened
+            add_batch(rule(read(files)).coalesce(1 + size // FILE_BYTES), table, source(), batch_id)
     return handle
 
 
