@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from gridmargin.functions.columns import nan_to_null, strip_space, trim_zone, zone_list
 from gridmargin.operators.methods import worst_constraint_scores
-from gridmargin.operators.repeats import reduce_shared
+from gridmargin.operators.repeats import reduce_shared, split_shared
 from gridmargin.operators.reports import compliance_rate, day_of
 from gridmargin.operators.scope import DEFAULT_ZONES, study_scope
 from gridmargin.plans.compliance import DAILY_COMPLIANCE_SQL, load_domain
@@ -308,8 +308,10 @@ def dedupe_flow_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constraint keys published under several ids, with the number of distinct margins."""
-    rows = load_domain(spark, data_dir).where(F.col("dateTimeUtc").isNotNull())
-    grouped = rows.groupBy(*NATURAL_KEY).agg(
+    rows = load_domain(spark, data_dir).where(F.col("dateTimeUtc").isNotNull()).select(
+        *NATURAL_KEY, "id", "ram", "publicationTimeUtc")
+    _, several = split_shared(rows, NATURAL_KEY, F.min("id") < F.max("id"))
+    grouped = several.groupBy(*NATURAL_KEY).agg(
         F.count_distinct("id").alias("versions"),
         F.count_distinct("ram").alias("ram_values"),
         F.min("publicationTimeUtc").alias("first_publication"),

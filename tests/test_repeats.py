@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridmargin.operators.repeats import split_shared
 from gridmargin.plans.domain import dedupe_records
@@ -19,6 +20,12 @@ def test_each_row_is_in_one_part_and_shared_keys_in_the_second(spark):
     assert Counter(several) == Counter(r for r in ROWS if r[0] is None or r[0] % 7 == 0)
 
 
+def test_a_condition_picks_the_keys(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1), ("b", 2), ("c", None)], "name string, id long")
+    _, several = split_shared(rows, ["name"], F.min("id") < F.max("id"))
+    assert {tuple(r) for r in several.collect()} == {("b", 1), ("b", 2)}
+
+
 @pytest.mark.parametrize("full", [64 * 16, 1 << 27])
 def test_a_full_filter_costs_no_row(spark, monkeypatch, full):
     monkeypatch.setattr("gridmargin.operators.repeats.FILTER_BITS", full)
