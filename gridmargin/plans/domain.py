@@ -155,13 +155,14 @@ def latest_versions(rows: DataFrame, key: Sequence[str] = NATURAL_KEY) -> DataFr
 
     ``max(struct(publication, id, ...))`` is associative and idempotent, so
     it can be applied to any split of the input, in any order, any number of
-    times, with the same result; it also aggregates map-side.
+    times, with the same result.  Only rows whose key repeats are moved.
     """
-    others = [c for c in rows.columns if c not in key and c not in ("publicationTimeUtc", "id")]
-    best = rows.where(F.col("dateTimeUtc").isNotNull()).groupBy(*key).agg(
-        F.max(F.struct("publicationTimeUtc", "id", *others)).alias("_v")
-    )
-    return best.select(*key, "_v.*")
+    version = ["publicationTimeUtc", "id", *(c for c in rows.columns if c not in (*key, "publicationTimeUtc", "id"))]
+
+    def latest(several: DataFrame) -> DataFrame:
+        return several.groupBy(*key).agg(F.max(F.struct(*version)).alias("_v")).select(*key, "_v.*")
+
+    return reduce_shared(rows.where(F.col("dateTimeUtc").isNotNull()).select(*key, *version), key, latest)
 
 
 def merge_latest(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:

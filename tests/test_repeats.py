@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridmargin.operators.repeats import split_shared
-from gridmargin.plans.domain import dedupe_records
+from gridmargin.plans.domain import dedupe_records, latest_versions
 
 ROWS = [(i, f"k{i}") for i in range(1000)] + [(i, f"k{i}") for i in range(0, 1000, 7)] + [(None, None), (None, "k")]
 
@@ -32,3 +33,23 @@ def test_a_full_filter_costs_no_row(spark, monkeypatch, full):
     rows = spark.createDataFrame(ROWS, "id long, name string")
     assert {r.id for r in dedupe_records(rows).collect()} == {*range(1000), None}
     assert dedupe_records(rows).count() == 1001
+
+
+def shuffled_columns(df):
+    """First columns by which the executed plan deals out rows."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"Exchange hashpartitioning\((\w+)", plan.partition("Initial Plan")[0])
+
+
+def test_versions_are_found_through_a_filter_of_keys(spark):
+    columns = "dateTimeUtc timestamp, tso string, cnecName string, contName string, direction string, id long, " \
+              "publicationTimeUtc timestamp, ram double"
+    rows = spark.sql("SELECT timestamp'2025-01-01' + make_dt_interval(0, id) AS dateTimeUtc, 't' AS tso, 'c' AS cnecName, "
+                     "'n' AS contName, 'd' AS direction, id, timestamp'2024-12-31' AS publicationTimeUtc, 1D AS ram "
+                     "FROM range(500)").to(spark.createDataFrame([], columns).schema)
+    again = rows.where("id < 5").withColumns({"id": F.col("id") + 1000, "ram": F.lit(2.0)})
+    latest = latest_versions(rows.unionByName(again))
+    assert "_block" in shuffled_columns(latest)
+    assert latest.count() == 500
+    assert {r.id for r in latest.where("ram = 2").collect()} == set(range(1000, 1005))
