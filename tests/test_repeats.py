@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridmargin.operators.repeats import split_shared
 from gridmargin.plans.domain import dedupe_records, latest_versions
+from gridmargin.sources import sinks
 
 ROWS = [(i, f"k{i}") for i in range(1000)] + [(i, f"k{i}") for i in range(0, 1000, 7)] + [(None, None), (None, "k")]
 
@@ -53,3 +54,10 @@ def test_versions_are_found_through_a_filter_of_keys(spark):
     assert "_block" in shuffled_columns(latest)
     assert latest.count() == 500
     assert {r.id for r in latest.where("ram = 2").collect()} == set(range(1000, 1005))
+
+
+def test_tables_are_written_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id", "if(id % 10 = 0, 'quarantine', 'clean') AS status")
+    sinks.add_batch(rows, str(tmp_path / "batches"))
+    # Each of the four tasks wrote its own rows.
+    assert len(list(tmp_path.glob("batches/source=*/batch=0/*.parquet"))) == 4
