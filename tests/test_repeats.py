@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridmargin.operators.repeats import split_shared
 from gridmargin.plans.domain import dedupe_records, latest_versions
-from gridmargin.sources import sinks
+from gridmargin.sources import files, sinks
 
 ROWS = [(i, f"k{i}") for i in range(1000)] + [(i, f"k{i}") for i in range(0, 1000, 7)] + [(None, None), (None, "k")]
 
@@ -58,6 +58,9 @@ def test_versions_are_found_through_a_filter_of_keys(spark):
 
 def test_tables_are_written_without_a_shuffle(spark, tmp_path):
     rows = spark.range(0, 1000, 1, 4).selectExpr("id", "if(id % 10 = 0, 'quarantine', 'clean') AS status")
+    parted = files.write_table(rows, str(tmp_path / "parted"), ["status"])
     sinks.add_batch(rows, str(tmp_path / "batches"))
+    assert parted.groupBy("status").count().orderBy("status").collect() == [("clean", 900), ("quarantine", 100)]
     # Each of the four tasks wrote its own rows.
+    assert len(list(tmp_path.glob("parted/status=clean/*.parquet"))) == 4
     assert len(list(tmp_path.glob("batches/source=*/batch=0/*.parquet"))) == 4
