@@ -115,7 +115,8 @@ def exchange_limits(latest: DataFrame, zones: Sequence[str] = FACTOR_ZONES) -> D
     """
     ways = list(permutations(zones, 2))
     ram = nan_to_null("ram")
-    found = latest.groupBy("dateTimeUtc").agg(*(
+    # Dealt out first: the least struct of a group needs sorted rows, and whole input files are too much to sort.
+    found = latest.repartition("dateTimeUtc").groupBy("dateTimeUtc").agg(*(
         F.min(F.when(_limit(ram, a, b).isNotNull(), F.struct(_limit(ram, a, b).alias("mw"), "id", "cnecName")))
         .alias(f"_{i}") for i, (a, b) in enumerate(ways)))
     rows = found.select("dateTimeUtc", F.explode(F.array(*(
