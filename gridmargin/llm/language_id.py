@@ -24,7 +24,7 @@ from gridmargin.llm.staging import text_bytes
 
 ORDER = 3
 UNDETERMINED = "und"
-_PART = 1 << 20  # bytes scored at once, but for longer texts
+_PART = 1 << 18  # bytes scored at once, but for longer texts
 _UNIT = 2048  # code lengths are kept as whole multiples of 1/2048 bit
 
 

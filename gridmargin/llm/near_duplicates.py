@@ -42,7 +42,7 @@ _BYTE_CODES[65:91] = _BYTE_CODES[97:123]  # A-Z count as a-z
 _FACTORS = _RANDOM.integers(1, 2 ** 62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2 ** 64)
-_PART = 1 << 21  # bytes worked on at once
+_PART = 1 << 18  # bytes worked on at once: each takes some 50 bytes of memory
 
 
 def _powers(base: int, n: int) -> np.ndarray:
