@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridmargin.llm import exact_duplicates, language_id, near_duplicates, personal_data, sequence_packing
 from gridmargin.llm.jobs import END_OF_TEXT, tokenizer_file
-from gridmargin.llm.staging import stage
+from gridmargin.llm.staging import small_batches, stage
 from gridmargin.sources.files import read_table
 
 
@@ -24,6 +24,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     Where no document has a language there is none to learn, and all stay without.
     """
+    small_batches(spark)
     model = language_id.train(docs)
     predicted = F.nullif(language_id.predict(docs, "text", model)["lang_pred"], F.lit(language_id.UNDETERMINED))
     return docs.where(language_id.has_letter(docs["text"])).withColumn("lang", F.coalesce("lang", predicted))
@@ -61,6 +62,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind; every document stays."""
+    small_batches(spark)
     text = personal_data.redact(docs["text"], personal_data.personal_data(spark, docs["text"]))
     return docs.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridmargin.llm.staging import stage
+from gridmargin.llm.staging import small_batches, stage
 from gridmargin.session import fresh_table_path
 
 @F.arrow_udf(T.StringType())
@@ -84,6 +84,7 @@ def find_duplicates(docs: DataFrame, digest_length: int = 64) -> DataFrame:
     that key the state.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     rows = fingerprints(docs, digest_length)
     log = fresh_table_path(spark, "fingerprints")
     rows.write.parquet(log)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gridmargin.llm.staging import BATCH_ROWS_CONF
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -28,3 +31,22 @@ def test_one_row_of_each_text_stays_whatever_its_id(spark, drop):
     found = drop(spark, docs, "")
     assert found.columns == docs.columns
     assert sorted(r.text for r in found.collect()) == sorted([twice, no_id, copied, own])
+
+
+def test_few_texts_are_sent_to_python_at_once(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "en", "s", 6) for i in range(3000)],
+                                 "doc_id long, text string, lang string, source string, n_chars long").coalesce(1)
+    before = spark.conf.get(BATCH_ROWS_CONF)
+
+    @F.arrow_udf("int")
+    def together(texts: pa.Array) -> pa.Array:
+        return pa.array([len(texts)] * len(texts), pa.int32())
+
+    try:
+        for step in (corpus_pipeline.identify_language, corpus_pipeline.drop_copies, corpus_pipeline.redact_personal_data):
+            spark.conf.set(BATCH_ROWS_CONF, "10000")
+            step(spark, docs, "")
+            # Results are computed after the step returned.
+            assert docs.select(together("text").alias("n")).agg(F.max("n")).first()[0] <= 1000
+    finally:
+        spark.conf.set(BATCH_ROWS_CONF, before)
