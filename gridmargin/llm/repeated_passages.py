@@ -8,8 +8,8 @@ of suffixes at a time, so that memory and disk hold only a fraction of it.
 A sample of positions covers the texts: any two equal strings of that length
 contain a sampled position at the same offset, because the sample depends only
 on the bytes around it.  A suffix is filed under its sampled position's rank,
-which settles the comparison of the bytes it stands for; only the few bytes
-left on either side are compared themselves.
+so equal strings meet there, and only those of a rank that occurs in several
+documents are sorted themselves.
 
 A group of copies may hold any share of the table.  Copies within one part of
 the table are settled before the shuffle, and a rank with too many rows is
@@ -34,26 +34,59 @@ LENGTH = 50
 RANKED = 25  # bytes a sampled position stands for
 CHOICE = LENGTH - RANKED + 1  # positions in a string that can be its sample
 _PART = 1 << 19  # bytes worked on at once
+_STEP = 1 << 14  # positions ranked at once
 
 _BYTE_CODES = np.random.default_rng(50).integers(1, 2 ** 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
 
-def _ranks(flat: np.ndarray) -> np.ndarray:
-    """A 64-bit rank of the ``RANKED`` bytes from every position on."""
+def _ranks(flat: np.ndarray, length: int = RANKED) -> np.ndarray:
+    """A 64-bit rank of the ``length`` bytes from every position on."""
     out, size, power, power_size = None, 0, _BYTE_CODES[flat], 1
-    for bit in bin(RANKED)[:1:-1]:
-        if bit == "1":
+    while True:
+        if length & power_size:
             if out is None:
                 out = power
             else:
                 n = len(power) - size
-                out = out[:n] * np.uint64(pow(_BASE, power_size, 2 ** 64)) + power[size:]
+                out = out[:n] * np.uint64(pow(_BASE, power_size, 2 ** 64))
+                out += power[size:]
             size += power_size
-        power = power[:-power_size] * np.uint64(pow(_BASE, power_size, 2 ** 64)) + power[power_size:]
-        power_size *= 2
-    out = (out ^ (out >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return out ^ (out >> np.uint64(29))
+        if size == length:
+            break
+        longer = power[:-power_size] * np.uint64(pow(_BASE, power_size, 2 ** 64))
+        longer += power[power_size:]
+        power, power_size = longer, 2 * power_size
+    out = out ^ (out >> np.uint64(31))
+    out *= np.uint64(0xBF58476D1CE4E5B9)
+    out ^= out >> np.uint64(29)
+    return out
+
+
+def _lowest(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every string of ``LENGTH`` bytes its lowest-ranked position, and the rank of every position.
+
+    Worked out in steps that stay in the processor's cache.
+    """
+    n = len(flat) - LENGTH + 1
+    at, ranks = np.empty(n, np.int32), np.empty(n + CHOICE - 1, np.uint64)
+    places, half = np.arange(min(n, _STEP) + CHOICE - 1, dtype=np.uint64), np.uint64(32)
+    for lo in range(0, n, _STEP):
+        hi = min(lo + _STEP, n)
+        rank = _ranks(flat[lo:hi + LENGTH - 1])
+        ranks[lo:lo + len(rank)] = rank
+        # The upper half of the rank decides, then the place; both in one number.
+        rank >>= half
+        rank <<= half
+        rank |= places[:len(rank)]
+        width = 1
+        while width < CHOICE:
+            step = min(width, CHOICE - width)
+            rank = np.minimum(rank[:-step], rank[step:])
+            width += step
+        at[lo:hi] = rank.astype(np.uint32)
+        at[lo:hi] += lo
+    return at, ranks
 
 
 def sample(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -65,24 +98,18 @@ def sample(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """
     if len(flat) < LENGTH:
         return tuple(np.empty(0, np.int64) for _ in range(4)) + (np.empty(0, np.uint64),)
-    rank = _ranks(flat)
-    # The upper half of the rank decides, then the place; both in one number.
-    half = np.uint64(32)
-    low, width = (rank >> half << half) | np.arange(len(rank), dtype=np.uint64), 1
-    while width < CHOICE:
-        step = min(width, CHOICE - width)
-        low = np.minimum(low[:-step], low[step:])
-        width += step
-    at = (low & np.uint64(2 ** 32 - 1)).astype(np.int64)
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(at)]
-    starts = np.flatnonzero(np.arange(len(at)) + LENGTH <= offsets[1:][text])
-    if not len(starts):
-        return sample(flat[:0], offsets)
-    text, at = text[starts], at[starts]
-    change = np.flatnonzero((at[1:] != at[:-1]) | (text[1:] != text[:-1])) + 1
-    first, last = np.append(0, change), np.append(change, len(starts)) - 1
-    position = at[first]
-    return text[first], starts[first], starts[last], position, rank[position]
+    at, rank = _lowest(flat)
+    # A new stretch begins with every text and where its last whole string has begun.
+    new = np.append(True, at[1:] != at[:-1])
+    for edge in (offsets[:-1], np.maximum(offsets[1:] - LENGTH + 1, offsets[:-1])):
+        new[edge[edge < len(new)]] = True
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(new)) - 1
+    text = np.searchsorted(offsets, first, "right") - 1
+    whole = first + LENGTH <= offsets[text + 1]
+    text, first, last = text[whole], first[whole], last[whole]
+    position = at[first].astype(np.int64)
+    return text, first, last, position, rank[position]
 
 
 def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -115,11 +142,11 @@ def _held_before(flat: np.ndarray, ids: np.ndarray, first: np.ndarray, last: np.
 
 
 def _bucket(block: int, blocks: int):
-    """Strings of one bucket as rows (rank, doc_id, text_key, first, sampled, bytes).
+    """Strings of one bucket as rows (rank, doc_id, text_key, first, known, bytes).
 
     Where an earlier document of the same part of the table holds a row's
-    bytes, the answer is known: the row goes on without bytes, ``sampled``
-    being its length.  So a passage that very many documents share meets
+    bytes, the answer is known: the row goes on without bytes, ``known``
+    being their number; it is 0 in other rows.  So a passage that very many documents share meets
     itself once per part, not once per document.
     """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,17 +160,17 @@ def _bucket(block: int, blocks: int):
                 text, first, last, position, rank = sample(part, own)
                 here = rank % np.uint64(blocks) == block
                 text, first, last, position, rank = (x[here] for x in (text, first, last, position, rank))
-                doc, before, sizes = ids[lo:hi][text], position - first, last - first + LENGTH
-                known = _held_before(part, doc, first, last, before, rank)
+                doc, sizes = ids[lo:hi][text], last - first + LENGTH
+                known = _held_before(part, doc, first, last, position - first, rank)
                 held = part[_runs(first[~known], sizes[~known])]
                 ends = np.append(0, np.cumsum(np.where(known, 0, sizes))).astype(np.int32)
                 # Known answers are dealt out by document, as their ranks may be very frequent.
                 place = np.where(known, doc * np.int64(_BASE >> 1), rank.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(place), pa.array(doc), pa.array(keys[lo:hi][text]), pa.array(first - own[text]),
-                     pa.array(np.where(known, sizes, before).astype(np.int32)),
+                     pa.array(np.where(known, sizes, 0).astype(np.int32)),
                      pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(held)])],
-                    ["rank", "doc_id", "text_key", "first", "sampled", "bytes"])
+                    ["rank", "doc_id", "text_key", "first", "known", "bytes"])
                 lo = hi
 
     return emit
@@ -156,6 +183,21 @@ def _stretches(ids, keys, start, end, content=None) -> pa.RecordBatch:
         ["doc_id", "text_key", "start", "end", "content"])
 
 
+def _groups(flat: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the strings of ``LENGTH`` bytes at ``start`` with equal ones together, and where each group begins."""
+    strings = np.lib.stride_tricks.sliding_window_view(flat, LENGTH)
+    key = _ranks(flat, LENGTH)[start]
+    order = np.argsort(key)
+    new = np.append(True, np.diff(key[order]) != 0)
+    again = np.flatnonzero(~new)
+    # Equal keys stand for equal strings; should two strings ever share one, the strings are sorted instead.
+    if np.any(strings[start[order[again]]] != strings[start[order[again - 1]]]):
+        key = np.unique(strings[start], axis=0, return_inverse=True)[1].reshape(-1)
+        order = np.argsort(key)
+        new = np.append(True, np.diff(key[order]) != 0)
+    return order, new
+
+
 def _repeated(table: pa.Table, unfinished: int | None) -> Iterator[pa.RecordBatch]:
     """Stretches of strings that also start in a document with a smaller id.
 
@@ -163,34 +205,19 @@ def _repeated(table: pa.Table, unfinished: int | None) -> Iterator[pa.RecordBatc
     without an earlier document here are returned with their bytes as
     ``content``, to be compared with those of the other rows.
     """
-    rank, ids, keys, first, sampled = (
-        table.column(c).to_numpy() for c in ("rank", "doc_id", "text_key", "first", "sampled"))
+    rank, ids, keys, first = (table.column(c).to_numpy() for c in ("rank", "doc_id", "text_key", "first"))
     held = table.column("bytes").combine_chunks().cast(pa.large_binary())
     offsets = np.frombuffer(held.buffers()[1], np.int64)[held.offset:held.offset + len(held) + 1]
     flat = np.frombuffer(held.buffers()[2], np.uint8)
     open_rows = np.zeros(len(ids), bool) if unfinished is None else rank == unfinished
-    # Equal ranks stand for equal bytes; should two strings ever share one, the bytes are ranked instead.
-    core = flat[(offsets[:-1] + sampled)[:, None] + np.arange(RANKED)]
-    if np.any((rank[1:] == rank[:-1]) & np.any(core[1:] != core[:-1], axis=1)):
-        rank = np.unique(core, axis=0, return_inverse=True)[1].reshape(-1)
     counts = np.diff(offsets) - LENGTH + 1
     row = np.repeat(np.arange(len(ids)), counts)
     start = _runs(offsets[:-1], counts)
-    before = (sampled[row] - (start - offsets[row])).astype(np.int8)  # bytes ahead of the sampled position
-    place = np.arange(LENGTH - RANKED)
-    rest = np.zeros((len(row), 32), np.uint8)
-    rest[:, :len(place)] = flat[start[:, None] + place + RANKED * (place >= before[:, None])]
-    rest[:, -1] = before
-    order_by = [*rest.view(np.uint64).T, rank[row]]
-    order = np.lexsort((ids[row], *order_by))
-    new = np.zeros(len(order), bool)
-    new[:1] = True
-    for key in order_by:
-        key = key[order]
-        new[1:] |= key[1:] != key[:-1]
-    least = ids[row][order][new][np.cumsum(new) - 1]
+    order, new = _groups(flat, start)
+    own = ids[row[order]]
+    least = np.minimum.reduceat(own, np.flatnonzero(new))[np.cumsum(new) - 1]
     again = np.zeros(len(order), bool)
-    again[order] = ids[row][order] > least
+    again[order] = own > least
     # Neighbouring strings of a row become one stretch.
     found = np.flatnonzero(again)
     cut = np.flatnonzero((np.diff(found) > 1) | (np.diff(row[found]) > 0)) + 1
@@ -222,11 +249,11 @@ def _sort_bucket(at_once: int):
                 yield from _repeated(table, unfinished)
 
         for batch in batches:
-            known = pc.equal(pc.binary_length(batch.column("bytes")), 0)
+            known = pc.greater(batch.column("known"), 0)
             answers = batch.filter(known)
             if answers.num_rows:
                 ids, keys, first, size = (
-                    answers.column(c).to_numpy() for c in ("doc_id", "text_key", "first", "sampled"))
+                    answers.column(c).to_numpy() for c in ("doc_id", "text_key", "first", "known"))
                 yield _stretches(ids, keys, first, first + size)
             waiting.append(pa.Table.from_batches([batch.filter(pc.invert(known))]))
             if sum(t.num_rows for t in waiting) * CHOICE < at_once:
@@ -284,7 +311,7 @@ def remove_repeated(docs: DataFrame, blocks: int = 4, at_once: int = 1 << 17) ->
     whole = texts.where("doc_id is not null and octet_length(text) >= " + str(LENGTH))
     found = reduce(DataFrame.unionAll, [
         stage(whole.mapInArrow(_bucket(block, blocks), "rank bigint, doc_id bigint, text_key bigint, "
-                                                       "first bigint, sampled int, bytes binary")
+                                                       "first bigint, known int, bytes binary")
               .repartition("rank").sortWithinPartitions("rank")
               .mapInArrow(_sort_bucket(at_once), "doc_id bigint, text_key bigint, start bigint, end bigint, content binary"),
               "repeated-strings")
