@@ -25,6 +25,7 @@ from gridmargin.llm.staging import text_bytes
 ORDER = 3
 UNDETERMINED = "und"
 _PART = 1 << 18  # bytes scored at once, but for longer texts
+_STATES = 256  # states worked out at once in training
 _UNIT = 2048  # code lengths are kept as whole multiples of 1/2048 bit
 
 
@@ -69,50 +70,57 @@ class ContextTrees:
         if not languages:
             return
         size = len(languages)
-        contexts: list[dict[int, int]] = [{0: 0}]  # per length: context -> state
-        probability = [np.full((1, 256, size), 1 / 256, np.float32)]
-        total = 1
+        contexts: list[np.ndarray] = []  # known ones of each length, ascending; states are numbered in this order
+        bits: list[np.ndarray] = []
+        shorter = np.full((1, 256, size), 1 / 256, np.float32)
         for length in range(ORDER + 1):
             code = gram & ((1 << 8 * (length + 1)) - 1)
-            context, byte = code >> 8, code & 255
-            known, seen = np.unique(context, return_inverse=True)
+            known, seen = np.unique(code >> 8, return_inverse=True)
             enough = np.bincount(seen, n, len(known)) >= (least if length else 0)
-            keep = enough[seen]
-            row = (np.cumsum(enough) - 1)[seen[keep]]
-            counts = np.zeros((int(enough.sum()), 256, size), np.float32)
-            np.add.at(counts, (row, byte[keep], lang[keep]), n[keep])
             known = known[enough]
-            shorter = probability[-1]
-            if length:
-                suffix = known & ((1 << 8 * (length - 1)) - 1)
-                rows = np.fromiter((contexts[-1][int(s)] for s in suffix), np.int64, len(suffix))
-                shorter = shorter[rows - min(contexts[-1].values(), default=0)]
-                contexts.append(dict(zip(known.tolist(), range(total, total + len(known)))))
-                total += len(known)
-            together = counts.sum(1, keepdims=True)
-            kinds = (counts > 0).sum(1, keepdims=True, dtype=np.float32)
-            with np.errstate(invalid="ignore", divide="ignore"):
-                here = np.where(counts > 0, counts, kinds * shorter) / (together + kinds)
-            here = np.where(together > 0, here, shorter)
-            probability = [*probability[1 if length == 0 else 0:], here]
-        bits = -np.log2(np.concatenate(probability)).reshape(-1, size)
-        self.bits = np.ascontiguousarray(np.minimum(np.rint(bits * _UNIT), 65535).astype(np.uint16).T)
-        self.follow = np.zeros((total, 256), np.uint16 if total <= 65536 else np.int32)
-        for length, states in enumerate(contexts):
-            for context, state in states.items():
-                longer = (context << 8) | np.arange(256)
-                self.follow[state] = self._longest(contexts, longer, min(length + 1, ORDER))
+            suffix = np.searchsorted(contexts[-1], known & ((1 << 8 * (length - 1)) - 1)) if length else known
+            order = np.argsort(seen, kind="stable")
+            order = order[enough[seen[order]]]
+            row = (np.cumsum(enough) - 1)[seen[order]]
+            probability = []
+            for lo in range(0, len(known), _STATES):
+                some = slice(*np.searchsorted(row, (lo, lo + _STATES)))
+                counts = np.zeros((min(_STATES, len(known) - lo), 256, size), np.float32)
+                np.add.at(counts, (row[some] - lo, code[order[some]] & 255, lang[order[some]]), n[order[some]])
+                here = self._probability(counts, shorter[suffix[lo:lo + _STATES]])
+                cost = np.rint(-np.log2(here).reshape(-1, size) * _UNIT)
+                bits.append(np.minimum(cost, 65535).astype(np.uint16).T)
+                if length < ORDER:
+                    probability.append(here)
+            contexts.append(known)
+            shorter = np.concatenate(probability) if probability else shorter[:0]
+        self.bits = np.concatenate(bits, axis=1)
+        self.follow = self._longest(contexts)
 
     @staticmethod
-    def _longest(contexts: list[dict[int, int]], codes: np.ndarray, length: int) -> list[int]:
-        out = []
-        for code in codes.tolist():
-            for k in range(length, -1, -1):
-                state = contexts[k].get(code & ((1 << 8 * k) - 1))
-                if state is not None:
-                    out.append(state)
-                    break
-        return out
+    def _probability(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Of every byte after some contexts, from its counts there and its probability after their suffixes."""
+        together = counts.sum(1, keepdims=True)
+        kinds = (counts > 0).sum(1, keepdims=True, dtype=np.float32)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            here = np.where(counts > 0, counts, kinds * shorter) / (together + kinds)
+        return np.where(together > 0, here, shorter)
+
+    @staticmethod
+    def _longest(contexts: list[np.ndarray]) -> np.ndarray:
+        """For every state and next byte, the state of the longest known context that ends there."""
+        first = np.cumsum([0, *map(len, contexts)])
+        follow = np.zeros((first[-1], 256), np.uint16 if first[-1] <= 65536 else np.int32)
+        for length, known in enumerate(contexts):
+            for lo in range(0, len(known), _STATES):
+                longer = (known[lo:lo + _STATES, None] << 8) | np.arange(256)
+                into = follow[first[length] + lo:][:len(longer)]
+                for k in range(1, min(length + 1, ORDER) + 1):
+                    if len(contexts[k]):
+                        code = longer & ((1 << 8 * k) - 1)
+                        at = np.minimum(np.searchsorted(contexts[k], code), len(contexts[k]) - 1)
+                        np.copyto(into, first[k] + at, where=contexts[k][at] == code, casting="unsafe")
+        return follow
 
     def score(self, flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits that each language needs for each text."""
