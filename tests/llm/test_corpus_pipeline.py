@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gridmargin.llm.staging import BATCH_ROWS_CONF
+from gridmargin.llm.staging import BATCH_BYTES_CONF, BATCH_ROWS_CONF, stage
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -50,3 +50,26 @@ def test_few_texts_are_sent_to_python_at_once(spark):
             assert docs.select(together("text").alias("n")).agg(F.max("n")).first()[0] <= 1000
     finally:
         spark.conf.set(BATCH_ROWS_CONF, before)
+
+
+def test_long_texts_are_sent_to_python_in_small_batches(spark):
+    docs = spark.range(200).coalesce(1).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("wind "), 20_000).alias("text"), F.lit("en").alias("lang"),
+        F.lit("made up").alias("source"), F.lit(100_000).cast("long").alias("n_chars"))
+
+    @F.arrow_udf("int")
+    def together(texts: pa.Array) -> pa.Array:
+        return pa.array([len(texts)] * len(texts), pa.int32())
+
+    sizes = docs.select(together("text").alias("n"))
+    try:
+        spark.conf.unset(BATCH_BYTES_CONF)
+        assert stage(sizes, "batch-sizes").agg(F.max("n"), F.count("n")).first()[:] == (11, 200)
+        assert spark.conf.get(BATCH_BYTES_CONF, None) is None
+        for step in (corpus_pipeline.identify_language, corpus_pipeline.redact_personal_data):
+            spark.conf.unset(BATCH_BYTES_CONF)
+            step(spark, docs, "")
+            # Results are computed after the step returned.
+            assert docs.select(together("text").alias("n")).agg(F.max("n")).first()[0] <= 11
+    finally:
+        spark.conf.unset(BATCH_BYTES_CONF)
